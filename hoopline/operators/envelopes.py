@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from hoopline.functions.names import snake_case
 
@@ -365,23 +364,3 @@ def select_by_game_header(parsed: DataFrame) -> DataFrame:
     ).where(F.col("hit").isNotNull())
     return hits
 
-
-__all__ = [
-    "REQUEST_COLUMNS",
-    "parse_envelopes",
-    "with_validation",
-    "distinct_envelopes",
-    "read_summary",
-    "result_sets",
-    "set_name_table",
-    "table_names",
-    "uniquified",
-    "nested_cells",
-    "column_types",
-    "primary_sets",
-    "cell_value",
-    "bind_rows",
-    "latest_per_unit",
-    "select_by_game_header",
-    "Window",
-]
