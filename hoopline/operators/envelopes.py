@@ -24,20 +24,33 @@ REQUEST_COLUMNS = ["envelope_id", "endpoint", "season", "game_id", "params", "fe
 
 KIND_NULL, KIND_INT, KIND_NUMBER, KIND_BOOL, KIND_STRING, KIND_NESTED = range(6)
 
-_KIND_SQL = """
+# Cell kind from the cell's schema text, computed once per cell.
+_KIND_OF_SCHEMA = """
 CASE
-  WHEN {c} IS NULL THEN 0
-  WHEN schema_of_variant({c}) = 'VOID' THEN 0
-  WHEN schema_of_variant({c}) IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN 1
-  WHEN schema_of_variant({c}) IN ('DOUBLE', 'FLOAT') OR schema_of_variant({c}) LIKE 'DECIMAL%' THEN 2
-  WHEN schema_of_variant({c}) = 'BOOLEAN' THEN 3
-  WHEN schema_of_variant({c}) LIKE 'OBJECT%' OR schema_of_variant({c}) LIKE 'ARRAY%' THEN 5
+  WHEN {t} IS NULL OR {t} = 'VOID' THEN 0
+  WHEN {t} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN 1
+  WHEN {t} IN ('DOUBLE', 'FLOAT') OR {t} LIKE 'DECIMAL%' THEN 2
+  WHEN {t} = 'BOOLEAN' THEN 3
+  WHEN {t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%' THEN 5
   ELSE 4
 END"""
 
 
-def _kind(var: str) -> str:
-    return _KIND_SQL.format(c=var)
+def _kinds_of_rows(rows: str) -> str:
+    """SQL: per row, per cell, the kind code (tinyint)."""
+    kind = _KIND_OF_SCHEMA.format(t="t")
+    return f"transform({rows}, r -> transform(transform(r, c -> schema_of_variant(c)), t -> CAST({kind} AS TINYINT)))"
+
+
+def fence(df: DataFrame, names: list[str]) -> DataFrame:
+    """Re-emit computed columns through a one-row generator.
+
+    A later filter on these columns then stays above the generator instead
+    of being rewritten, with every alias inlined, beneath the projection
+    that computes them: the parse and the checks run once per row.
+    """
+    others = [c for c in df.columns if c not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
 
 
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -45,9 +58,9 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
 
     Adds ``parsed``, ``is_object``, ``resource``, ``source`` (the container
     member used), ``container_kind`` and ``sets``: an array of structs with
-    ``set_pos``, the raw ``name``, ``headers`` (variants), ``header_names``,
-    ``rows`` (each row an array of variants, null when not an array) and
-    ``kinds``. The body text itself is dropped.
+    ``set_pos``, the raw ``name``, ``headers`` (variants), ``header_names``
+    and ``rows`` (each row an array of variants, null when not an array).
+    The body text itself is dropped. ``with_kinds`` adds the cell kinds.
     """
     doc = envelopes.withColumn("doc", F.expr("try_parse_json(body)"))
     doc = doc.withColumn("parsed", F.col("doc").isNotNull()).withColumn(
@@ -116,11 +129,24 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
                  'headers', s.headers,
                  'header_names', transform(s.headers, h -> CASE WHEN schema_of_variant(h) = 'STRING'
                                                             THEN variant_get(h, '$', 'string') END),
-                 'rows', s.rows,
-                 'kinds', transform(s.rows, r -> transform(r, c -> CAST({_kind('c')} AS TINYINT)))))"""
+                 'rows', s.rows))"""
+        ),
+    )
+    return fence(doc, ["doc", "parsed", "is_object", "resource", "source", "container_kind", "sets"])
+
+
+def with_kinds(parsed: DataFrame) -> DataFrame:
+    """Add ``kinds`` to every set: the kind code of each cell, one schema lookup per cell."""
+    if "kinds" in parsed.select("sets").schema["sets"].dataType.elementType.fieldNames():
+        return parsed
+    return parsed.withColumn(
+        "sets",
+        F.expr(
+            f"""transform(sets, s -> named_struct('set_pos', s.set_pos, 'name', s.name, 'name_text', s.name_text,
+                 'headers', s.headers, 'header_names', s.header_names, 'rows', s.rows,
+                 'kinds', {_kinds_of_rows('s.rows')}))"""
         ),
     )
-    return doc
 
 
 def _set_fault() -> str:
@@ -142,7 +168,7 @@ def with_validation(parsed: DataFrame) -> DataFrame:
     then set by set: bad_name, bad_headers, bad_row_set, non_string_header,
     bad_row (with the first bad row's index), nested_cell.
     """
-    df = parsed.withColumn(
+    df = with_kinds(parsed).withColumn(
         "set_faults",
         F.expr(f"transform(sets, s -> {_set_fault()})"),
     )
@@ -175,12 +201,30 @@ def with_validation(parsed: DataFrame) -> DataFrame:
         ).cast("bigint"),
     )
     df = df.withColumn("valid", F.col("fault").isNull()).drop("set_faults", "first_bad_set")
-    return df
+    return fence(df, ["sets", "fault", "fault_set", "fault_row", "valid"])
+
+
+def spread_count(df: DataFrame) -> int:
+    """Partitions for CPU-heavy body work: the session's shuffle partitions or its cores, whichever is more."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin into more partitions only when the scan yields too few for the cores."""
+    n = spread_count(df)
+    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
 
 
 def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
-    """One row per envelope_id; rows sharing an envelope_id are exact copies."""
-    return envelopes.dropDuplicates(["envelope_id"])
+    """One row per envelope_id; rows sharing an envelope_id are exact copies.
+
+    Hash-partitions by envelope_id into an explicit number of partitions
+    (which adaptive execution keeps), so the de-duplication needs no further
+    exchange and parsing runs in parallel even when the archive arrives as
+    a few large files.
+    """
+    return envelopes.repartition(spread_count(envelopes), "envelope_id").dropDuplicates(["envelope_id"])
 
 
 # ---------------------------------------------------------------- read side
@@ -241,7 +285,7 @@ def uniquified(valid: DataFrame) -> DataFrame:
 
 def nested_cells(parsed: DataFrame) -> DataFrame:
     """Columns holding object or array cells in well-shaped sets, with counts."""
-    shaped = parsed.select(
+    shaped = with_kinds(parsed).select(
         "envelope_id",
         F.explode(
             F.filter(
@@ -275,7 +319,7 @@ def column_types(valid: DataFrame) -> DataFrame:
     Each set-header summarises its cells as a bit mask of kinds inside the
     row, so only one small row per column crosses the shuffle.
     """
-    per_header = valid.select(
+    per_header = with_kinds(valid).select(
         "endpoint",
         F.explode(
             F.expr(

@@ -24,9 +24,14 @@ CLUTCH_MARGIN = 5
 
 
 def clean_plays(plays: DataFrame) -> DataFrame:
-    """One event per (game_id, eventnum), game IDs padded, partitioned by game."""
+    """One event per (game_id, eventnum), game IDs padded, hash-partitioned by game.
+
+    Rows sharing (game_id, eventnum) are copies, so a hash ``distinct`` over
+    the (already narrowed) columns removes them; it needs no exchange beyond
+    the game partitioning that the per-game windows reuse.
+    """
     p = plays.withColumn("game_id", pad_game_id("game_id"))
-    return p.repartition("game_id").dropDuplicates(["game_id", "eventnum"])
+    return p.repartition("game_id").distinct()
 
 
 def _game_order(rows_before: bool = False):
@@ -46,7 +51,7 @@ def with_score(events: DataFrame) -> DataFrame:
 
 
 def running_score(plays: DataFrame) -> DataFrame:
-    ev = with_score(clean_plays(plays))
+    ev = with_score(clean_plays(plays.select("game_id", "eventnum", "period", "pctimestring", "is_home", "pts")))
     return ev.select(
         "game_id", "eventnum", "period", "pctimestring",
         F.col("home_score").cast("bigint"), F.col("away_score").cast("bigint"),
@@ -64,7 +69,8 @@ def clutch_flag(period="period", clock="pctimestring", margin_before="margin_bef
 
 def clutch_events(plays: DataFrame) -> DataFrame:
     """Regular-season events with the clutch flag (late, close play)."""
-    ev = clean_plays(plays)
+    ev = clean_plays(plays.select("season", "game_id", "eventnum", "period", "pctimestring", "team_id", "is_home",
+                                  "player_id", "kind", "pts"))
     ev = ev.where(season_type_digit("game_id") == "2")
     ev = with_score(ev)
     return ev.withColumn("is_clutch", F.coalesce(clutch_flag(), F.lit(False)))
@@ -117,38 +123,54 @@ def starters(box_scores: DataFrame) -> DataFrame:
     return s.where(F.size("starters") == 5)
 
 
+STINT_COLUMNS = ["season", "game_id", "eventnum", "period", "pctimestring", "team_id", "is_home", "player_id", "kind",
+                 "pts", "sub_in_id"]
+
+
 def _stint_events(plays: DataFrame, regular_only: bool = False) -> DataFrame:
-    ev = clean_plays(plays)
+    """Events with score, clutch flag, elapsed seconds and each side's substitutions before them.
+
+    One window specification (game, ordered by eventnum) serves the running
+    score and both substitution counts, so they share a single sort.
+    """
+    ev = clean_plays(plays.select(*STINT_COLUMNS))
     if regular_only:
         ev = ev.where(season_type_digit("game_id") == "2")
+    is_sub = (F.col("kind") == "substitution") & F.col("team_id").isNotNull()
+    before = _game_order(rows_before=True)
     ev = with_score(ev)
-    ev = ev.withColumn("is_clutch", F.coalesce(clutch_flag(), F.lit(False)))
+    ev = ev.withColumn("home_subs_before", F.coalesce(F.sum(F.when(is_sub & F.col("is_home"), 1).otherwise(0)).over(before), F.lit(0)))
+    ev = ev.withColumn("away_subs_before", F.coalesce(F.sum(F.when(is_sub & ~F.col("is_home"), 1).otherwise(0)).over(before), F.lit(0)))
+    whole_game = Window.partitionBy("game_id")
     ev = ev.withColumn("elapsed_s", elapsed_tenths("period", "pctimestring") / 10.0)
+    ev = ev.withColumn("first_ev", F.min_by(F.struct("eventnum", "elapsed_s"), "eventnum").over(whole_game))
+    ev = ev.withColumn("last_ev", F.max_by(F.struct("eventnum", "elapsed_s"), "eventnum").over(whole_game))
+    ev = ev.withColumn("first_eventnum", F.col("first_ev.eventnum"))
+    ev = ev.withColumn("is_clutch", F.coalesce(clutch_flag(), F.lit(False)))
     return ev
 
 
 def on_court_stints(plays: DataFrame, box_scores: DataFrame, regular_only: bool = False) -> DataFrame:
     """One row per (game, team, stint): the five on court, seconds, points for and against.
 
-    Also carries ``clutch_for`` and ``clutch_against``: points of clutch
-    events inside the stint.
+    A team's stint k runs from its (k-1)-th substitution (or the game's first
+    event) to its k-th substitution (or the game's last event). The five are
+    folded in-row from the starters over the team's substitution list, and an
+    event belongs to stint 1 + (that team's substitutions before it). Also
+    carries ``clutch_for`` and ``clutch_against``: points of clutch events
+    inside the stint.
     """
     ev = _stint_events(plays, regular_only)
-    game_span = ev.groupBy("game_id").agg(
-        F.first("season").alias("season"),
-        F.min_by(F.struct("eventnum", "elapsed_s"), "eventnum").alias("first_ev"),
-        F.max_by(F.struct("eventnum", "elapsed_s"), "eventnum").alias("last_ev"),
-    )
-    subs = ev.where((F.col("kind") == "substitution") & F.col("team_id").isNotNull())
-    # A team's substitutions in one game: a bounded list, folded in-row.
-    sub_lists = subs.groupBy("game_id", "team_id").agg(
-        F.array_sort(F.collect_list(F.struct("eventnum", "elapsed_s", F.col("player_id").alias("out_id"),
-                                             F.col("sub_in_id").alias("in_id")))).alias("subs")
-    )
-    teams = starters(box_scores).join(game_span, "game_id", "inner")
-    teams = teams.join(sub_lists, ["game_id", "team_id"], "left").withColumn(
-        "subs", F.coalesce("subs", F.array().cast("array<struct<eventnum:bigint,elapsed_s:double,out_id:bigint,in_id:bigint>>"))
+    # One aggregation per (game, team) over the game-partitioned events: the
+    # game's first and last event, the team's side and its substitution list
+    # (a bounded list, folded in-row below).
+    sub = F.when((F.col("kind") == "substitution"), F.struct("eventnum", "elapsed_s", F.col("player_id").alias("out_id"),
+                                                            F.col("sub_in_id").alias("in_id")))
+    per_team = ev.where(F.col("team_id").isNotNull()).groupBy("game_id", "team_id").agg(
+        F.first("season").alias("season"), F.first("first_ev").alias("first_ev"), F.first("last_ev").alias("last_ev"),
+        F.first("is_home", ignorenulls=True).alias("is_home"), F.array_sort(F.collect_list(sub)).alias("subs"),
     )
+    teams = starters(box_scores).join(per_team, ["game_id", "team_id"], "inner")
     lineups = F.expr(
         """aggregate(subs, array(starters),
              (acc, s) -> concat(acc, array(array_sort(array_union(
@@ -157,40 +179,35 @@ def on_court_stints(plays: DataFrame, box_scores: DataFrame, regular_only: bool
     bounds_start = F.concat(F.array(F.col("first_ev")), F.transform("subs", lambda s: F.struct(s["eventnum"], s["elapsed_s"])))
     bounds_end = F.concat(F.transform("subs", lambda s: F.struct(s["eventnum"], s["elapsed_s"])), F.array(F.col("last_ev")))
     stints = teams.select(
-        "season", "game_id", "team_id",
+        "season", "game_id", "team_id", "is_home",
         F.posexplode(F.arrays_zip(lineups.alias("players"), bounds_start.alias("s"), bounds_end.alias("e"))).alias("i", "z"),
     ).select(
-        "season", "game_id", "team_id", (F.col("i") + 1).cast("int").alias("stint"),
+        "season", "game_id", "team_id", "is_home", (F.col("i") + 1).cast("int").alias("stint"),
         F.col("z.players").alias("players"),
         (F.col("z.e.elapsed_s") - F.col("z.s.elapsed_s")).alias("seconds"),
     )
-    # Each scoring event falls in stint 1 + (team's substitutions before it) for each team of its game.
-    sides = teams.select("game_id", F.col("team_id").alias("side"))
-    scoring = ev.where(F.col("team_id").isNotNull() & (F.col("pts") != 0)).select(
-        "game_id", "eventnum", "team_id", "pts", "is_clutch")
-    first = game_span.select("game_id", F.col("first_ev.eventnum").alias("_first"))
-    scoring = scoring.join(first, "game_id").where(F.col("eventnum") > F.col("_first"))
-    sub_marks = subs.select("game_id", F.col("team_id").alias("side"), F.col("eventnum").alias("_sub_ev"))
-    per_side = scoring.join(sides, "game_id")
-    # Count the side's substitutions strictly before each scoring event with a
-    # running count over the union of both, ordered within the game; at equal
-    # eventnum a substitution sorts after the scoring row.
-    marks = sub_marks.select("game_id", "side", F.col("_sub_ev").alias("eventnum"), F.lit(1).alias("_is_sub"),
-                             F.lit(None).cast("bigint").alias("team_id"), F.lit(0).cast("bigint").alias("pts"),
-                             F.lit(False).alias("is_clutch"))
-    pts_rows = per_side.select("game_id", "side", "eventnum", F.lit(0).alias("_is_sub"), "team_id", "pts", "is_clutch")
-    both = marks.unionByName(pts_rows)
-    w = Window.partitionBy("game_id", "side").orderBy("eventnum", "_is_sub").rowsBetween(Window.unboundedPreceding, 0)
-    both = both.withColumn("_subs_before", F.sum("_is_sub").over(w))
-    pts_rows = both.where(F.col("_is_sub") == 0).withColumn("stint", (1 + F.col("_subs_before")).cast("int"))
-    own = F.col("team_id") == F.col("side")
-    stint_pts = pts_rows.groupBy("game_id", F.col("side").alias("team_id"), "stint").agg(
-        F.sum(F.when(own, F.col("pts")).otherwise(0)).alias("pts_for"),
-        F.sum(F.when(~own, F.col("pts")).otherwise(0)).alias("pts_against"),
-        F.sum(F.when(own & F.col("is_clutch"), F.col("pts")).otherwise(0)).alias("clutch_for"),
-        F.sum(F.when(~own & F.col("is_clutch"), F.col("pts")).otherwise(0)).alias("clutch_against"),
+    # Scoring events after the first event, attributed to both sides' current stints.
+    scoring = ev.where(F.col("team_id").isNotNull() & F.col("is_home").isNotNull() & (F.col("pts") != 0)
+                       & (F.col("eventnum") > F.col("first_eventnum")))
+    home_pts = F.when(F.col("is_home"), F.col("pts")).otherwise(0)
+    away_pts = F.when(~F.col("is_home"), F.col("pts")).otherwise(0)
+    clutch = F.col("is_clutch")
+    per_side = scoring.select(
+        "game_id",
+        F.explode(F.array(
+            F.struct(F.lit(True).alias("side_home"), (F.col("home_subs_before") + 1).alias("stint"),
+                     home_pts.alias("f"), away_pts.alias("a"),
+                     F.when(clutch, home_pts).otherwise(0).alias("cf"), F.when(clutch, away_pts).otherwise(0).alias("ca")),
+            F.struct(F.lit(False).alias("side_home"), (F.col("away_subs_before") + 1).alias("stint"),
+                     away_pts.alias("f"), home_pts.alias("a"),
+                     F.when(clutch, away_pts).otherwise(0).alias("cf"), F.when(clutch, home_pts).otherwise(0).alias("ca")),
+        )).alias("x"),
+    )
+    stint_pts = per_side.groupBy("game_id", F.col("x.side_home").alias("is_home"), F.col("x.stint").cast("int").alias("stint")).agg(
+        F.sum("x.f").alias("pts_for"), F.sum("x.a").alias("pts_against"),
+        F.sum("x.cf").alias("clutch_for"), F.sum("x.ca").alias("clutch_against"),
     )
-    out = stints.join(stint_pts, ["game_id", "team_id", "stint"], "left")
+    out = stints.join(stint_pts, ["game_id", "is_home", "stint"], "left")
     for c in ["pts_for", "pts_against", "clutch_for", "clutch_against"]:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
     return out.select("season", "game_id", "team_id", "stint", "players", "seconds", "pts_for", "pts_against",

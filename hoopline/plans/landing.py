@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.functions.columns import pad_game_id
 from hoopline.operators import envelopes as env
 from hoopline.sources.tables import load
 
@@ -34,7 +33,7 @@ def validated_envelopes(spark: SparkSession, root: str, endpoints: list[str] | N
 
 def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Every archived row with whether its body parses; bad bodies stay as rows."""
-    return env.read_summary(env.parse_envelopes(_envelopes(spark, root)))
+    return env.read_summary(env.parse_envelopes(env.spread(_envelopes(spark, root))))
 
 
 def extract_result_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -46,10 +45,9 @@ def snake_case_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_envelopes(spark: SparkSession, root: str) -> DataFrame:
-    """One row per envelope with its first fault, computed without a shuffle."""
-    checked = env.with_validation(env.parse_envelopes(_envelopes(spark, root)))
-    narrow = checked.select("envelope_id", "endpoint", "valid", "fault", "fault_set", "fault_row")
-    return narrow.dropDuplicates(["envelope_id"])
+    """One row per envelope with its first fault; checks run inside each row, after one exchange."""
+    checked = validated_envelopes(spark, root)
+    return checked.select("envelope_id", "endpoint", "valid", "fault", "fault_set", "fault_row")
 
 
 def uniquify_names(spark: SparkSession, root: str) -> DataFrame:
@@ -141,4 +139,12 @@ def game_listing(parsed: DataFrame) -> DataFrame:
     return ids.groupBy("envelope_id", "season", "game_id").agg(F.min("row_pos").cast("bigint").alias("first_row"))
 
 
-__all__ = ["pad_game_id"]
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+LATEST_ENVELOPES_SQL = """
+WITH e AS (SELECT DISTINCT envelope_id, endpoint, season, game_id, fetched_at FROM envelopes)
+SELECT endpoint, season, game_id, arg_max(envelope_id, (fetched_at, envelope_id)) AS envelope_id,
+  max(fetched_at) AS fetched_at, count(DISTINCT envelope_id) AS fetches
+FROM e GROUP BY endpoint, season, game_id
+"""

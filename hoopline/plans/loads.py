@@ -122,7 +122,7 @@ def _winners(envelopes: DataFrame, endpoint: str) -> DataFrame:
 
 
 def _checked_bodies(envelopes: DataFrame, winners: DataFrame) -> DataFrame:
-    bodies = envelopes.join(winners.select("envelope_id"), "envelope_id", "left_semi").dropDuplicates(["envelope_id"])
+    bodies = env.distinct_envelopes(envelopes.join(winners.select("envelope_id"), "envelope_id", "left_semi"))
     return env.with_validation(env.parse_envelopes(bodies))
 
 
@@ -225,7 +225,7 @@ def game_winners(envelopes: DataFrame, endpoint: str) -> DataFrame:
 def listed_games(envelopes: DataFrame) -> DataFrame:
     """Padded game IDs named by each season's winning schedule response, with its season."""
     winners = _winners(envelopes, SCHEDULE_ENDPOINT)
-    sched = envelopes.join(winners.select("envelope_id"), "envelope_id", "left_semi").dropDuplicates(["envelope_id"])
+    sched = env.distinct_envelopes(envelopes.join(winners.select("envelope_id"), "envelope_id", "left_semi"))
     ids = game_listing(env.parse_envelopes(sched))
     return ids.select("season", pad_game_id("game_id").alias("game_id")).groupBy("game_id").agg(F.min("season").alias("season"))
 
@@ -277,7 +277,7 @@ def plan_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse) ->
 
 def _game_rows(spark: SparkSession, envelopes: DataFrame, plan: DataFrame, env_col: str, endpoint: str) -> DataFrame:
     loaded = plan.where(F.col("status") == "loaded").select(F.col(env_col).alias("envelope_id"), "season")
-    bodies = envelopes.join(loaded.select("envelope_id"), "envelope_id", "left_semi").dropDuplicates(["envelope_id"])
+    bodies = env.distinct_envelopes(envelopes.join(loaded.select("envelope_id"), "envelope_id", "left_semi"))
     prim = env.primary_sets(env.parse_envelopes(bodies.drop("season")).join(loaded, "envelope_id"))
     columns = primary_schema(prim, endpoint)
     rows = env.bind_rows(prim, columns, ["season"]).drop("row_pos")
@@ -451,3 +451,21 @@ def audit_tables(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+
+def _audit_sql(table: str, keys: list[str]) -> str:
+    null_key = " OR ".join(f"{k} IS NULL" for k in keys)
+    key_list = ", ".join(keys)
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows, count(*) FILTER (WHERE {null_key}) AS null_key_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT {key_list} FROM {table} WHERE NOT ({null_key}))) AS distinct_keys,
+  count(*) - count(*) FILTER (WHERE {null_key})
+    - (SELECT count(*) FROM (SELECT DISTINCT {key_list} FROM {table} WHERE NOT ({null_key}))) AS repeated_key_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicate_rows
+FROM {table}"""
+
+
+AUDIT_TABLES_SQL = "SELECT *, rows > 0 AND null_key_rows = 0 AND repeated_key_rows = 0 AS passed FROM (\n" + \
+    "\nUNION ALL\n".join(_audit_sql(t, k) for t, k in AUDIT_KEYS.items()) + "\n)"

@@ -149,7 +149,7 @@ GAME_SECONDS = 48 * 60
 
 
 def ingame_features(plays: DataFrame) -> DataFrame:
-    ev = with_score(clean_plays(plays))
+    ev = with_score(clean_plays(plays.select("season", "game_id", "eventnum", "period", "pctimestring", "is_home", "pts")))
     elapsed = elapsed_tenths("period", "pctimestring") / 10.0
     left = F.greatest(F.lit(GAME_SECONDS) - elapsed, F.lit(0.0))
     ev = ev.withColumn("seconds_left", F.when(F.col("period") <= 4, left).otherwise(clock_seconds("pctimestring").cast("double")))

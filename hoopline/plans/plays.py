@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.functions import sql_text as sql
 from hoopline.operators import plays as ops
 from hoopline.sources.tables import load
 
@@ -45,3 +46,46 @@ def on_off_splits(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_lineups(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_distinct_lineups(stints(spark, root))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+_EVENTS = f"""SELECT * REPLACE ({sql.pad("game_id")} AS game_id) FROM (SELECT DISTINCT * FROM plays)
+  QUALIFY row_number() OVER (PARTITION BY {sql.pad("game_id")}, eventnum ORDER BY eventnum) = 1"""
+
+_SCORED_EVENTS = f"""SELECT *,
+  sum(CASE WHEN is_home THEN pts ELSE 0 END) OVER w AS home_score,
+  sum(CASE WHEN NOT is_home THEN pts ELSE 0 END) OVER w AS away_score
+  FROM ({_EVENTS}) WINDOW w AS (PARTITION BY game_id ORDER BY eventnum ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+RUNNING_SCORE_SQL = f"""
+SELECT game_id, eventnum, period, pctimestring, CAST(home_score AS BIGINT) AS home_score,
+  CAST(away_score AS BIGINT) AS away_score, CAST(home_score - away_score AS BIGINT) AS margin
+FROM ({_SCORED_EVENTS})
+"""
+
+PLAYER_CLUTCH_STATS_SQL = f"""
+WITH e AS (SELECT *, (home_score - CASE WHEN is_home THEN pts ELSE 0 END)
+    - (away_score - CASE WHEN NOT is_home THEN pts ELSE 0 END) AS margin_before
+  FROM ({_SCORED_EVENTS}) WHERE substr(game_id, 3, 1) = '2'),
+c AS (SELECT * FROM e WHERE period >= 4 AND {sql.clock_seconds("pctimestring")} <= 300 AND abs(margin_before) <= 5
+  AND player_id IS NOT NULL)
+SELECT season, player_id, team_id, count(DISTINCT game_id) AS GP, sum(pts) AS PTS,
+  count(*) FILTER (WHERE kind = 'made_shot') AS FGM, count(*) FILTER (WHERE kind IN ('made_shot', 'missed_shot')) AS FGA,
+  {sql.ratio("count(*) FILTER (WHERE kind = 'made_shot')", "count(*) FILTER (WHERE kind IN ('made_shot', 'missed_shot'))")} AS FG_PCT,
+  count(*) FILTER (WHERE kind = 'made_shot' AND pts = 3) AS FG3M, count(*) FILTER (WHERE kind = 'free_throw_made') AS FTM,
+  count(*) FILTER (WHERE kind IN ('free_throw_made', 'free_throw_missed')) AS FTA,
+  count(*) FILTER (WHERE kind = 'rebound') AS REB, count(*) FILTER (WHERE kind = 'turnover') AS TOV,
+  count(*) FILTER (WHERE kind = 'foul') AS PF
+FROM c GROUP BY season, player_id, team_id
+"""
+
+RANGED_BOX_POINTS_SQL = f"""
+WITH e AS (SELECT * REPLACE ({sql.pad("game_id")} AS game_id) FROM (SELECT DISTINCT * FROM plays)
+  WHERE period BETWEEN 1 AND 10 AND {sql.elapsed_tenths("period", "pctimestring")} BETWEEN 0 AND 14400
+  AND kind IN ('made_shot', 'missed_shot', 'free_throw_made', 'free_throw_missed') AND player_id IS NOT NULL)
+SELECT game_id, team_id, player_id, sum(pts) AS PTS, count(*) FILTER (WHERE kind = 'made_shot') AS FGM,
+  count(*) FILTER (WHERE kind IN ('made_shot', 'missed_shot')) AS FGA, count(*) FILTER (WHERE kind = 'free_throw_made') AS FTM,
+  count(*) FILTER (WHERE kind IN ('free_throw_made', 'free_throw_missed')) AS FTA
+FROM e GROUP BY GROUPING SETS ((game_id, team_id, player_id), (game_id, team_id))
+"""

@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.functions import sql_text as sql
 from hoopline.operators import ledger as L
 from hoopline.operators import tables as TB
 from hoopline.session import run_folder
@@ -109,3 +110,69 @@ def write_table(spark: SparkSession, root: str) -> DataFrame:
     sinks.write_table(plays.where(F.col("season") == "2023-24"), path)
     cols = plays.columns
     return sinks.read_table(spark, path, SCHEMAS["plays"]).select(*cols)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+PENDING_KEYS_SQL = """
+SELECT season, game_id, team_id FROM team_games
+WHERE game_id NOT IN (SELECT key FROM ledger WHERE domain = 'games')
+"""
+
+COMPLETED_KEYS_SQL = """
+SELECT g.game_id, max(l.completed_at) AS completed_at
+FROM (SELECT DISTINCT game_id FROM team_games) g JOIN ledger l ON l.domain = 'games' AND l.key = g.game_id
+GROUP BY g.game_id
+"""
+
+LEDGER_SNAPSHOT_SQL = """
+SELECT domain, key, max(completed_at) AS completed_at, count(*) AS marks FROM ledger GROUP BY domain, key
+"""
+
+RESET_LEDGER_SQL = """
+SELECT domain, key, completed_at FROM ledger WHERE domain != 'games'
+"""
+
+MARK_COMPLETED_SQL = """
+WITH marks AS (SELECT DISTINCT 'games' AS domain, game_id AS key, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS completed_at
+  FROM box_scores WHERE game_id IS NOT NULL AND length(game_id) > 0)
+SELECT domain, key, max(completed_at) AS completed_at
+FROM (SELECT * FROM ledger UNION ALL SELECT * FROM marks) GROUP BY domain, key
+"""
+
+DROP_PENDING_ROWS_SQL = f"""
+WITH pending AS (SELECT DISTINCT {sql.pad("game_id")} AS g FROM team_games
+  WHERE {sql.pad("game_id")} NOT IN (SELECT {sql.pad("key")} FROM ledger WHERE domain = 'games'))
+SELECT * REPLACE ({sql.pad("game_id")} AS game_id) FROM box_scores
+WHERE {sql.pad("game_id")} NOT IN (SELECT g FROM pending)
+"""
+
+UNION_TABLES_SQL = """
+SELECT * FROM team_games UNION ALL BY NAME SELECT * FROM box_scores
+"""
+
+ENSURE_SEASON_SQL = """
+SELECT '2024-25' AS season, * FROM teams
+"""
+
+ENSURE_GAME_COLUMNS_SQL = """
+SELECT '2024-25' AS season, '0022400001' AS game_id, * FROM players
+"""
+
+PAD_IDS_SQL = f"""
+SELECT DISTINCT game_id, {sql.pad("game_id")} AS padded FROM box_scores WHERE game_id IS NOT NULL
+"""
+
+MANIFEST_TO_LEDGER_SQL = r"""
+WITH m AS (SELECT path, TRY_CAST(body AS JSON) AS j FROM manifests),
+o AS (SELECT path, j FROM m WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'),
+d AS (SELECT path, unnest(json_keys(j)) AS domain, j FROM o),
+dv AS (SELECT path, domain, json_extract(j, '$."' || replace(domain, '"', '\"') || '"') AS v FROM d),
+k AS (SELECT path, domain, v, unnest(json_keys(v)) AS key FROM dv WHERE json_type(v) = 'OBJECT'),
+t AS (SELECT path, domain, key, json_extract(v, '$."' || replace(key, '"', '\"') || '"') AS tv FROM k)
+SELECT path, domain, key,
+  CASE WHEN json_type(tv) = 'VARCHAR'
+        AND regexp_matches(tv ->> '$', '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$')
+       THEN TRY_CAST(tv ->> '$' AS TIMESTAMPTZ) END AS completed_at
+FROM t
+"""
