@@ -128,86 +128,82 @@ STINT_COLUMNS = ["season", "game_id", "eventnum", "period", "pctimestring", "tea
 
 
 def _stint_events(plays: DataFrame, regular_only: bool = False) -> DataFrame:
-    """Events with score, clutch flag, elapsed seconds and each side's substitutions before them.
+    """Events with score, clutch flag, elapsed seconds and the game's first and last event.
 
     One window specification (game, ordered by eventnum) serves the running
-    score and both substitution counts, so they share a single sort.
+    score; the game-wide extremes share its partitioning and sort.
     """
     ev = clean_plays(plays.select(*STINT_COLUMNS))
     if regular_only:
         ev = ev.where(season_type_digit("game_id") == "2")
-    is_sub = (F.col("kind") == "substitution") & F.col("team_id").isNotNull()
-    before = _game_order(rows_before=True)
     ev = with_score(ev)
-    ev = ev.withColumn("home_subs_before", F.coalesce(F.sum(F.when(is_sub & F.col("is_home"), 1).otherwise(0)).over(before), F.lit(0)))
-    ev = ev.withColumn("away_subs_before", F.coalesce(F.sum(F.when(is_sub & ~F.col("is_home"), 1).otherwise(0)).over(before), F.lit(0)))
     whole_game = Window.partitionBy("game_id")
     ev = ev.withColumn("elapsed_s", elapsed_tenths("period", "pctimestring") / 10.0)
     ev = ev.withColumn("first_ev", F.min_by(F.struct("eventnum", "elapsed_s"), "eventnum").over(whole_game))
     ev = ev.withColumn("last_ev", F.max_by(F.struct("eventnum", "elapsed_s"), "eventnum").over(whole_game))
-    ev = ev.withColumn("first_eventnum", F.col("first_ev.eventnum"))
     ev = ev.withColumn("is_clutch", F.coalesce(clutch_flag(), F.lit(False)))
     return ev
 
 
+# Fold of a team's substitutions over its five: a substitution counts when the
+# player leaving is on court and the player entering is not; it closes the
+# current stint and opens the next with the new five.
+_FOLD = """aggregate(subs,
+    named_struct('fives', array(starters), 'cuts', CAST(array() AS array<struct<eventnum: bigint, elapsed_s: double>>)),
+    (acc, s) -> CASE
+      WHEN array_contains(element_at(acc.fives, -1), s.out_id) AND s.in_id IS NOT NULL
+           AND NOT array_contains(element_at(acc.fives, -1), s.in_id)
+      THEN named_struct(
+        'fives', concat(acc.fives, array(array_sort(concat(array_remove(element_at(acc.fives, -1), s.out_id), array(s.in_id))))),
+        'cuts', concat(acc.cuts, array(named_struct('eventnum', s.eventnum, 'elapsed_s', s.elapsed_s))))
+      ELSE acc END)"""
+
+
 def on_court_stints(plays: DataFrame, box_scores: DataFrame, regular_only: bool = False) -> DataFrame:
     """One row per (game, team, stint): the five on court, seconds, points for and against.
 
     A team's stint k runs from its (k-1)-th substitution (or the game's first
-    event) to its k-th substitution (or the game's last event). The five are
-    folded in-row from the starters over the team's substitution list, and an
-    event belongs to stint 1 + (that team's substitutions before it). Also
-    carries ``clutch_for`` and ``clutch_against``: points of clutch events
-    inside the stint.
+    event) to its k-th substitution (or the game's last event). The fives and
+    the stint boundaries are folded in-row from the starters over the team's
+    substitution list (bounded by one game), and an event belongs to stint
+    1 + (the team's substitutions before it). Also carries ``clutch_for`` and
+    ``clutch_against``: points of clutch events inside the stint.
     """
     ev = _stint_events(plays, regular_only)
-    # One aggregation per (game, team) over the game-partitioned events: the
-    # game's first and last event, the team's side and its substitution list
-    # (a bounded list, folded in-row below).
-    sub = F.when((F.col("kind") == "substitution"), F.struct("eventnum", "elapsed_s", F.col("player_id").alias("out_id"),
-                                                            F.col("sub_in_id").alias("in_id")))
+    sub = F.when(F.col("kind") == "substitution", F.struct("eventnum", "elapsed_s", F.col("player_id").alias("out_id"),
+                                                          F.col("sub_in_id").alias("in_id")))
     per_team = ev.where(F.col("team_id").isNotNull()).groupBy("game_id", "team_id").agg(
         F.first("season").alias("season"), F.first("first_ev").alias("first_ev"), F.first("last_ev").alias("last_ev"),
         F.first("is_home", ignorenulls=True).alias("is_home"), F.array_sort(F.collect_list(sub)).alias("subs"),
     )
-    teams = starters(box_scores).join(per_team, ["game_id", "team_id"], "inner")
-    lineups = F.expr(
-        """aggregate(subs, array(starters),
-             (acc, s) -> concat(acc, array(array_sort(array_union(
-                 array_remove(element_at(acc, -1), s.out_id), array(s.in_id))))))"""
-    )
-    bounds_start = F.concat(F.array(F.col("first_ev")), F.transform("subs", lambda s: F.struct(s["eventnum"], s["elapsed_s"])))
-    bounds_end = F.concat(F.transform("subs", lambda s: F.struct(s["eventnum"], s["elapsed_s"])), F.array(F.col("last_ev")))
+    teams = starters(box_scores).join(per_team, ["game_id", "team_id"], "inner").withColumn("fold", F.expr(_FOLD))
+    bounds_start = F.concat(F.array(F.col("first_ev")), F.col("fold.cuts"))
+    bounds_end = F.concat(F.col("fold.cuts"), F.array(F.col("last_ev")))
     stints = teams.select(
-        "season", "game_id", "team_id", "is_home",
-        F.posexplode(F.arrays_zip(lineups.alias("players"), bounds_start.alias("s"), bounds_end.alias("e"))).alias("i", "z"),
+        "season", "game_id", "team_id",
+        F.posexplode(F.arrays_zip(F.col("fold.fives").alias("players"), bounds_start.alias("s"), bounds_end.alias("e"))).alias("i", "z"),
     ).select(
-        "season", "game_id", "team_id", "is_home", (F.col("i") + 1).cast("int").alias("stint"),
+        "season", "game_id", "team_id", (F.col("i") + 1).cast("int").alias("stint"),
         F.col("z.players").alias("players"),
         (F.col("z.e.elapsed_s") - F.col("z.s.elapsed_s")).alias("seconds"),
     )
-    # Scoring events after the first event, attributed to both sides' current stints.
-    scoring = ev.where(F.col("team_id").isNotNull() & F.col("is_home").isNotNull() & (F.col("pts") != 0)
-                       & (F.col("eventnum") > F.col("first_eventnum")))
-    home_pts = F.when(F.col("is_home"), F.col("pts")).otherwise(0)
-    away_pts = F.when(~F.col("is_home"), F.col("pts")).otherwise(0)
-    clutch = F.col("is_clutch")
-    per_side = scoring.select(
-        "game_id",
-        F.explode(F.array(
-            F.struct(F.lit(True).alias("side_home"), (F.col("home_subs_before") + 1).alias("stint"),
-                     home_pts.alias("f"), away_pts.alias("a"),
-                     F.when(clutch, home_pts).otherwise(0).alias("cf"), F.when(clutch, away_pts).otherwise(0).alias("ca")),
-            F.struct(F.lit(False).alias("side_home"), (F.col("away_subs_before") + 1).alias("stint"),
-                     away_pts.alias("f"), home_pts.alias("a"),
-                     F.when(clutch, away_pts).otherwise(0).alias("cf"), F.when(clutch, home_pts).otherwise(0).alias("ca")),
-        )).alias("x"),
+    # Scoring events after the first event, paired with both teams of their game
+    # (two rows per event) and placed in each team's stint by counting its cuts.
+    cuts = teams.select("game_id", F.col("team_id").alias("side"), F.transform("fold.cuts", lambda c: c["eventnum"]).alias("cut_events"))
+    scoring = ev.where(F.col("team_id").isNotNull() & (F.col("pts") != 0)
+                       & (F.col("eventnum") > F.col("first_ev.eventnum"))).select("game_id", "eventnum", "team_id", "pts", "is_clutch")
+    per_side = scoring.join(cuts, "game_id").select(
+        "game_id", "side", "pts", "is_clutch", (F.col("team_id") == F.col("side")).alias("own"),
+        (1 + F.size(F.filter("cut_events", lambda x: x < F.col("eventnum")))).cast("int").alias("stint"),
     )
-    stint_pts = per_side.groupBy("game_id", F.col("x.side_home").alias("is_home"), F.col("x.stint").cast("int").alias("stint")).agg(
-        F.sum("x.f").alias("pts_for"), F.sum("x.a").alias("pts_against"),
-        F.sum("x.cf").alias("clutch_for"), F.sum("x.ca").alias("clutch_against"),
+    own, clutch = F.col("own"), F.col("is_clutch")
+    stint_pts = per_side.groupBy("game_id", F.col("side").alias("team_id"), "stint").agg(
+        F.sum(F.when(own, F.col("pts")).otherwise(0)).alias("pts_for"),
+        F.sum(F.when(~own, F.col("pts")).otherwise(0)).alias("pts_against"),
+        F.sum(F.when(own & clutch, F.col("pts")).otherwise(0)).alias("clutch_for"),
+        F.sum(F.when(~own & clutch, F.col("pts")).otherwise(0)).alias("clutch_against"),
     )
-    out = stints.join(stint_pts, ["game_id", "is_home", "stint"], "left")
+    out = stints.join(stint_pts, ["game_id", "team_id", "stint"], "left")
     for c in ["pts_for", "pts_against", "clutch_for", "clutch_against"]:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
     return out.select("season", "game_id", "team_id", "stint", "players", "seconds", "pts_for", "pts_against",
