@@ -31,29 +31,32 @@ def filter_games(team_games: DataFrame, season=None, season_type=None, location=
     Dates are month/day/year and inclusive; location is 'Home' or 'Road';
     outcome is 'W' or 'L'.
     """
-    cond = F.lit(True)
+    conds = []
     if not _off(season):
-        cond = cond & (F.col("season") == season)
+        conds.append(F.col("season") == season)
     if not _off(season_type):
-        cond = cond & (F.col("season_type") == season_type)
+        conds.append(F.col("season_type") == season_type)
     if not _off(location):
-        cond = cond & (is_road_matchup("matchup") if location == "Road" else is_home_matchup("matchup"))
+        conds.append(is_road_matchup("matchup") if location == "Road" else is_home_matchup("matchup"))
     if not _off(outcome):
-        cond = cond & (F.col("wl") == outcome)
+        conds.append(F.col("wl") == outcome)
     day = text_date("game_date")
     if not _off(date_from):
-        cond = cond & (day >= F.lit(_mdy(date_from)))
+        conds.append(day >= F.lit(_mdy(date_from)))
     if not _off(date_to):
-        cond = cond & (day <= F.lit(_mdy(date_to)))
+        conds.append(day <= F.lit(_mdy(date_to)))
     if not _off(team_id):
-        cond = cond & (F.col("team_id") == int(team_id))
+        conds.append(F.col("team_id") == int(team_id))
     if not _off(opponent_abbreviation):
-        cond = cond & F.col("matchup").endswith(" " + opponent_abbreviation)
+        conds.append(F.col("matchup").endswith(" " + opponent_abbreviation))
     if not _off(game_id):
-        cond = cond & (F.col("game_id") == game_id)
+        conds.append(F.col("game_id") == game_id)
     if not _off(month):
-        cond = cond & (F.month(day) == int(month))
-    return team_games.where(F.coalesce(cond, F.lit(False)))
+        conds.append(F.month(day) == int(month))
+    out = team_games
+    for c in conds:
+        out = out.where(c)
+    return out
 
 
 def last_n_games(team_games: DataFrame, n: int = 10) -> DataFrame:
@@ -79,4 +82,4 @@ def filter_plays(plays: DataFrame, start_period: int = 0, end_period: int = 10,
     cond = F.col("period").between(start_period, end_period)
     if range_type != 0:
         cond = cond & elapsed_tenths("period", "pctimestring").between(start_range, end_range)
-    return plays.where(F.coalesce(cond, F.lit(False)))
+    return plays.where(cond)
