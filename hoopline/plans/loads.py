@@ -396,6 +396,24 @@ def ingest_all(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- derived
 
 
+def archive_points_per_game(spark: SparkSession, root: str) -> DataFrame:
+    """Points per game by player and season from the latest valid box-score response of each game.
+
+    The path from raw responses to a statistic: winners per padded game,
+    validation, primary set, cells bound by header name, then a grouped sum.
+    A game whose latest box-score response is invalid contributes nothing.
+    """
+    envs = _envelopes(spark, root)
+    winners = game_winners(envs, BOX_ENDPOINT)
+    checked = _checked_bodies(envs, winners).where("valid")
+    rows = env.bind_rows(env.primary_sets(checked), [("PLAYER_ID", "bigint"), ("MIN", "string"), ("PTS", "bigint")],
+                         ["season"])
+    agg = rows.where(F.col("MIN").isNotNull()).groupBy("season", F.col("PLAYER_ID").alias("player_id")).agg(
+        F.count(F.lit(1)).alias("GP"), F.sum("PTS").alias("PTS"))
+    return agg.withColumn("PTS_PER_GAME", F.try_divide(F.col("PTS").cast("double"), F.col("GP").cast("double")))
+
+
+
 def lineup_members(spark: SparkSession, root: str) -> DataFrame:
     """Players of every lineup in each season's winning lineup response, with names and positions."""
     envs = _envelopes(spark, root)
