@@ -231,16 +231,22 @@ def listed_games(envelopes: DataFrame) -> DataFrame:
 
 
 def game_checks(envelopes: DataFrame) -> DataFrame:
-    """Per padded game ID of either per-game endpoint: winners, validity, first-set size."""
+    """Per padded game ID of either per-game endpoint: winners, validity, first-set size and set.
+
+    ``<tag>_set`` holds the winner's parsed first result set (cells as
+    VARIANT) when the winner is valid, so later steps never parse it again.
+    """
     parts = []
     for endpoint, tag in [(BOX_ENDPOINT, "box"), (PLAYS_ENDPOINT, "plays")]:
         w = game_winners(envelopes, endpoint)
         checked = _checked_bodies(envelopes, w)
+        first = F.try_element_at("sets", F.lit(1))
         summary = checked.select(
-            "envelope_id", "valid", F.size(F.try_element_at("sets", F.lit(1)).getField("rows")).cast("bigint").alias("n"))
+            "envelope_id", "valid", F.size(first.getField("rows")).cast("bigint").alias("n"),
+            F.when(F.col("valid"), first).alias("set"))
         part = w.join(summary, "envelope_id", "left").select(
             "game_id", F.col("envelope_id").alias(f"{tag}_envelope"), F.col("valid").alias(f"{tag}_valid"),
-            F.col("n").alias(f"{tag}_n"))
+            F.col("n").alias(f"{tag}_n"), F.col("set").alias(f"{tag}_set"))
         parts.append(part)
     return parts[0].join(parts[1], "game_id", "full")
 
@@ -269,16 +275,18 @@ def plan_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse) ->
         F.when(F.col("reason").isNull(), F.col("box_n")).alias("box_rows"),
         F.when(F.col("reason").isNull(), F.col("plays_n")).alias("play_rows"),
         "box_envelope", "plays_envelope",
+        F.when(F.col("reason").isNull(), F.col("box_set")).alias("box_set"),
+        F.when(F.col("reason").isNull(), F.col("plays_set")).alias("plays_set"),
     )
     path = wh.work("games-plan")
     plan.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _game_rows(spark: SparkSession, envelopes: DataFrame, plan: DataFrame, env_col: str, endpoint: str) -> DataFrame:
-    loaded = plan.where(F.col("status") == "loaded").select(F.col(env_col).alias("envelope_id"), "season")
-    bodies = env.distinct_envelopes(envelopes.join(loaded.select("envelope_id"), "envelope_id", "left_semi"))
-    prim = env.primary_sets(env.parse_envelopes(bodies.drop("season")).join(loaded, "envelope_id"))
+def _game_rows(spark: SparkSession, plan: DataFrame, tag: str, endpoint: str) -> DataFrame:
+    """Rows of the loaded games' first result sets, read from the materialised plan."""
+    prim = plan.where(F.col("status") == "loaded").select("season", F.lit(endpoint).alias("endpoint"),
+                                                          F.col(f"{tag}_set").alias("s"))
     columns = primary_schema(prim, endpoint)
     rows = env.bind_rows(prim, columns, ["season"]).drop("row_pos")
     if "GAME_ID" in rows.columns:
@@ -297,6 +305,9 @@ def merge_into_table(spark: SparkSession, wh: Warehouse, table: str, new_rows: D
     seasons = [r["season"] for r in new_rows.select("season").distinct().collect()]
     if not seasons:
         return
+    if not sinks.exists(spark, path):
+        sinks.write_table(new_rows, path)
+        return
     stored = sinks.read_table(spark, path, new_rows.schema)
     stored = stored.where(F.col("season").isin(seasons))
     kept = TB.drop_pending_rows(stored, reloaded, "game_id") if stored.columns else stored
@@ -309,9 +320,9 @@ def merge_into_table(spark: SparkSession, wh: Warehouse, table: str, new_rows: D
 def write_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, plan: DataFrame) -> None:
     """Write games and play_by_play rows of the loaded games of ``plan``; failed games to quarantine."""
     reloaded = plan.where(F.col("status") == "loaded").select("game_id")
-    box = _game_rows(spark, envelopes, plan, "box_envelope", BOX_ENDPOINT)
+    box = _game_rows(spark, plan, "box", BOX_ENDPOINT)
     merge_into_table(spark, wh, "games", box, reloaded)
-    pbp = _game_rows(spark, envelopes, plan, "plays_envelope", PLAYS_ENDPOINT)
+    pbp = _game_rows(spark, plan, "plays", PLAYS_ENDPOINT)
     merge_into_table(spark, wh, "play_by_play", pbp, reloaded)
     failed = plan.where(F.col("status") == "failed").select("season", "game_id", "reason", F.lit(now_utc()).alias("at"))
     failed.write.mode("append").parquet(wh.quarantine_path)

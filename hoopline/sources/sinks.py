@@ -105,6 +105,11 @@ def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _jvm_fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str = "season") -> None:
     """Write partitioned by season; only the seasons present in ``df`` are replaced."""
     (
