@@ -86,5 +86,7 @@ def manifest_rows(manifests: DataFrame) -> DataFrame:
     rows = doms.where(F.col("keys").isNotNull()).select("path", "domain", F.explode("keys").alias("key", "t"))
     text = F.expr("CASE WHEN schema_of_variant(t) = 'STRING' THEN variant_get(t, '$', 'string') END")
     iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-    ts = F.when(text.rlike(iso), F.try_to_timestamp(text))
+    # A time without a zone designator is UTC, whatever the session time zone.
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    ts = F.when(text.rlike(iso), F.try_to_timestamp(zoned))
     return rows.select("path", "domain", "key", ts.alias("completed_at"))

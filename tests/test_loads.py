@@ -86,3 +86,79 @@ def test_ingest_all_counts_match_tables(spark, small_dir):
 def test_lineup_ids_are_canonical(spark):
     df = spark.createDataFrame([("-205-11-7001-",), ("7001-11-205",)], "g string")
     assert [r[0] for r in df.select(loads.canonical_group_id(F.col("g"))).collect()] == ["-11-205-7001-"] * 2
+
+
+def _pd(folder, name):
+    import pandas as pd
+    return pd.read_parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("endpoint,job", [("leaguegamefinder", "ingest_schedule"), ("leaguedashteamstats", "ingest_teams")])
+def test_season_loads_match_python_reading(spark, request, which, endpoint, job):
+    import reading
+
+    small_dir = request.getfixturevalue(which)
+    env = _pd(small_dir, "envelopes")
+    led = _pd(small_dir, "ledger")
+    domain, _ = loads.SEASON_DATASETS[endpoint]
+    done = set(led[led.domain == domain].key)
+    expected = Counter()
+    for _, e in reading.winners(env[env.endpoint == endpoint], ["season"]).iterrows():
+        if f"{endpoint}:{e.season}" in done:
+            continue
+        s = reading.valid_primary(reading.parse(e.body))
+        if s is None:
+            continue
+        for row in s["rowSet"]:
+            cells = dict(zip(s["headers"], row))
+            expected[(e.season,) + tuple(str(cells.get(h)) if cells.get(h) is not None else None
+                                         for h in loads.HEADER_ORDER[endpoint])] += 1
+    out = getattr(loads, job)(spark, small_dir)
+    got = Counter(tuple(None if v is None else (str(v) if i else v) for i, v in enumerate(r)) for r in out.collect())
+    assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_games_statuses_match_python_reading(spark, request, which):
+    import reading
+
+    small_dir = request.getfixturevalue(which)
+    env = _pd(small_dir, "envelopes")
+    led = _pd(small_dir, "ledger")
+    done = {k.zfill(10) for k in led[led.domain == "games"].key}
+    listed = {}
+    for _, e in reading.winners(env[env.endpoint == "leaguegamefinder"], ["season"]).iterrows():
+        doc = reading.parse(e.body)
+        if not isinstance(doc, dict) or not isinstance(doc.get("resultSets"), list):
+            continue
+        hit = next((s for s in doc["resultSets"] if isinstance(s, dict) and isinstance(s.get("headers"), list)
+                    and "GAME_ID" in s["headers"]), None)
+        if hit is None:
+            continue
+        pos = hit["headers"].index("GAME_ID")
+        for row in hit.get("rowSet") or []:
+            if isinstance(row, list) and len(row) > pos and row[pos] is not None:
+                listed.setdefault(str(row[pos]).zfill(10), e.season)
+    game_env = env[env.endpoint.isin(["boxscoretraditionalv2", "playbyplayv2"])].copy()
+    game_env["g"] = game_env.game_id.str.zfill(10)
+    win = {(r.endpoint, r.g): r for _, r in reading.winners(game_env, ["endpoint", "g"]).iterrows()}
+    expected = {}
+    for g, season in listed.items():
+        if g in done:
+            continue
+        sets = {}
+        reason = None
+        for ep, tag in [("boxscoretraditionalv2", "box"), ("playbyplayv2", "plays")]:
+            w = win.get((ep, g))
+            s = reading.valid_primary(reading.parse(w.body)) if w is not None else None
+            sets[tag] = s
+            if reason is None and w is None:
+                reason = f"{tag}_missing"
+            elif reason is None and s is None:
+                reason = f"{tag}_invalid"
+        ok = reason is None
+        expected[g] = (season, g, "loaded" if ok else "failed", reason,
+                       len(sets["box"]["rowSet"]) if ok else None, len(sets["plays"]["rowSet"]) if ok else None)
+    got = {r["game_id"]: tuple(r) for r in loads.ingest_games(spark, small_dir).collect()}
+    assert got == expected
