@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from hoopline.functions.columns import (
     is_home_matchup,
@@ -68,17 +69,17 @@ def team_game_totals(lines: DataFrame) -> DataFrame:
 def with_opponent(team_games_totals: DataFrame, cols: list[str]) -> DataFrame:
     """Attach the other team of the same game (``OPP_<col>``); null when there is none.
 
-    A self-join on game_id; each game holds at most two teams, so the join
-    emits at most two rows per team game.
+    A window over the game's rows (at most two teams) replaces a self-join:
+    the opponent's value is the game total minus the team's own. When the
+    game does not have exactly two teams, no opponent is set.
     """
-    opp = team_games_totals.select(
-        F.col("game_id").alias("_g"), F.col("team_id").alias("_opp_team"),
-        *[F.col(c).alias(f"OPP_{c}") for c in cols],
-    )
-    joined = team_games_totals.join(
-        opp, (F.col("game_id") == F.col("_g")) & (F.col("team_id") != F.col("_opp_team")), "left"
-    )
-    return joined.drop("_g").withColumnRenamed("_opp_team", "opp_team_id")
+    game = Window.partitionBy("game_id")
+    two = F.count(F.lit(1)).over(game) == 2
+    out = team_games_totals.withColumn("_two", two)
+    out = out.withColumn("opp_team_id", F.when(F.col("_two"), F.sum("team_id").over(game) - F.col("team_id")))
+    for c in cols:
+        out = out.withColumn(f"OPP_{c}", F.when(F.col("_two"), F.sum(c).over(game) - F.col(c)))
+    return out.drop("_two")
 
 
 def game_points(box_scores: DataFrame) -> DataFrame:
@@ -87,15 +88,24 @@ def game_points(box_scores: DataFrame) -> DataFrame:
 
 
 def scored_games(team_games: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """Games folded to home/away with each side's points (null without lines)."""
-    games = schedule_home_away(team_games)
-    pts = game_points(box_scores)
-    home = pts.select(F.col("game_id").alias("_hg"), F.col("team_id").alias("_ht"), F.col("pts").alias("home_pts"))
-    away = pts.select(F.col("game_id").alias("_ag"), F.col("team_id").alias("_at"), F.col("pts").alias("away_pts"))
-    g = games.withColumn("_pg", pad_game_id("game_id"))
-    g = g.join(home, (F.col("_pg") == F.col("_hg")) & (F.col("home_team_id") == F.col("_ht")), "left")
-    g = g.join(away, (F.col("_pg") == F.col("_ag")) & (F.col("away_team_id") == F.col("_at")), "left")
-    return g.drop("_hg", "_ht", "_ag", "_at", "_pg")
+    """Games folded to home/away with each side's points (null without lines).
+
+    The schedule rows meet the per-team points in one join on (game, team),
+    then a single per-game aggregation picks each side; when rows disagree
+    the smallest team_id wins, together with its points.
+    """
+    rows = team_games.distinct().withColumn("_pg", pad_game_id("game_id"))
+    pts = game_points(box_scores).select(F.col("game_id").alias("_g"), F.col("team_id").alias("_t"), "pts")
+    j = rows.join(pts, (F.col("_pg") == F.col("_g")) & (F.col("team_id") == F.col("_t")), "left")
+    home, road = is_home_matchup("matchup"), is_road_matchup("matchup")
+    return j.groupBy("game_id").agg(
+        F.min("season").alias("season"),
+        F.min(text_date("game_date")).alias("game_date"),
+        F.min(F.when(home, F.col("team_id"))).alias("home_team_id"),
+        F.min(F.when(road, F.col("team_id"))).alias("away_team_id"),
+        F.min_by(F.col("pts"), F.when(home, F.col("team_id"))).alias("home_pts"),
+        F.min_by(F.col("pts"), F.when(road, F.col("team_id"))).alias("away_pts"),
+    )
 
 
 def enrich_facts(box_scores: DataFrame, team_games: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:

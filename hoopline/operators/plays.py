@@ -128,21 +128,13 @@ STINT_COLUMNS = ["season", "game_id", "eventnum", "period", "pctimestring", "tea
 
 
 def _stint_events(plays: DataFrame, regular_only: bool = False) -> DataFrame:
-    """Events with score, clutch flag, elapsed seconds and the game's first and last event.
-
-    One window specification (game, ordered by eventnum) serves the running
-    score; the game-wide extremes share its partitioning and sort.
-    """
+    """Events with running score, clutch flag and elapsed seconds, partitioned by game."""
     ev = clean_plays(plays.select(*STINT_COLUMNS))
     if regular_only:
         ev = ev.where(season_type_digit("game_id") == "2")
     ev = with_score(ev)
-    whole_game = Window.partitionBy("game_id")
     ev = ev.withColumn("elapsed_s", elapsed_tenths("period", "pctimestring") / 10.0)
-    ev = ev.withColumn("first_ev", F.min_by(F.struct("eventnum", "elapsed_s"), "eventnum").over(whole_game))
-    ev = ev.withColumn("last_ev", F.max_by(F.struct("eventnum", "elapsed_s"), "eventnum").over(whole_game))
-    ev = ev.withColumn("is_clutch", F.coalesce(clutch_flag(), F.lit(False)))
-    return ev
+    return ev.withColumn("is_clutch", F.coalesce(clutch_flag(), F.lit(False)))
 
 
 # Fold of a team's substitutions over its five: a substitution counts when the
@@ -158,56 +150,66 @@ _FOLD = """aggregate(subs,
         'cuts', concat(acc.cuts, array(named_struct('eventnum', s.eventnum, 'elapsed_s', s.elapsed_s))))
       ELSE acc END)"""
 
+# Scoring events after the game's first event, each tagged once with its
+# stint for this team: 1 + (the team's cuts before it).
+_TAGGED_SCORES = """transform(filter(scores, e -> e.eventnum > first_ev.eventnum), e -> named_struct(
+    'k', 1 + size(filter(fold.cuts, c -> c.eventnum < e.eventnum)),
+    'own', e.team_id = team_id, 'pts', e.pts, 'clutch', e.is_clutch))"""
+
+# Points for and against, and their clutch parts, per stint.
+_STINT_POINTS = """transform(sequence(1, size(fold.fives)), k -> aggregate(
+    filter(tagged, x -> x.k = k),
+    named_struct('pf', CAST(0 AS BIGINT), 'pa', CAST(0 AS BIGINT), 'cf', CAST(0 AS BIGINT), 'ca', CAST(0 AS BIGINT)),
+    (acc, x) -> named_struct(
+      'pf', acc.pf + IF(x.own, x.pts, 0),
+      'pa', acc.pa + IF(x.own, 0, x.pts),
+      'cf', acc.cf + IF(x.own AND x.clutch, x.pts, 0),
+      'ca', acc.ca + IF(NOT x.own AND x.clutch, x.pts, 0))))"""
+
 
 def on_court_stints(plays: DataFrame, box_scores: DataFrame, regular_only: bool = False) -> DataFrame:
     """One row per (game, team, stint): the five on court, seconds, points for and against.
 
     A team's stint k runs from its (k-1)-th substitution (or the game's first
-    event) to its k-th substitution (or the game's last event). The fives and
-    the stint boundaries are folded in-row from the starters over the team's
-    substitution list (bounded by one game), and an event belongs to stint
-    1 + (the team's substitutions before it). Also carries ``clutch_for`` and
+    event) to its k-th substitution (or the game's last event). Plays are
+    shuffled once, by game; one aggregation per game (on that same
+    partitioning) gathers its first and last event, its substitutions and its
+    scoring events, bounded lists of one game. Per team, the fives and the
+    stint boundaries are folded in-row from the starters, and points are
+    summed per stint in-row. Also carries ``clutch_for`` and
     ``clutch_against``: points of clutch events inside the stint.
     """
     ev = _stint_events(plays, regular_only)
-    sub = F.when(F.col("kind") == "substitution", F.struct("eventnum", "elapsed_s", F.col("player_id").alias("out_id"),
-                                                          F.col("sub_in_id").alias("in_id")))
-    per_team = ev.where(F.col("team_id").isNotNull()).groupBy("game_id", "team_id").agg(
-        F.first("season").alias("season"), F.first("first_ev").alias("first_ev"), F.first("last_ev").alias("last_ev"),
-        F.first("is_home", ignorenulls=True).alias("is_home"), F.array_sort(F.collect_list(sub)).alias("subs"),
+    has_team = F.col("team_id").isNotNull()
+    sub = F.when((F.col("kind") == "substitution") & has_team,
+                 F.struct("eventnum", "elapsed_s", "team_id", F.col("player_id").alias("out_id"),
+                          F.col("sub_in_id").alias("in_id")))
+    score = F.when(has_team & (F.col("pts") != 0), F.struct("eventnum", "team_id", "pts", "is_clutch"))
+    per_game = ev.groupBy("game_id").agg(
+        F.first("season").alias("season"),
+        F.min_by(F.struct("eventnum", "elapsed_s"), "eventnum").alias("first_ev"),
+        F.max_by(F.struct("eventnum", "elapsed_s"), "eventnum").alias("last_ev"),
+        F.array_sort(F.collect_list(sub)).alias("all_subs"),
+        F.collect_list(score).alias("scores"),
     )
-    teams = starters(box_scores).join(per_team, ["game_id", "team_id"], "inner").withColumn("fold", F.expr(_FOLD))
+    teams = starters(box_scores).join(per_game, "game_id", "inner")
+    teams = teams.withColumn("subs", F.filter("all_subs", lambda x: x["team_id"] == F.col("team_id"))).drop("all_subs")
+    teams = teams.withColumn("fold", F.expr(_FOLD)).withColumn("tagged", F.expr(_TAGGED_SCORES))
+    teams = teams.withColumn("points", F.expr(_STINT_POINTS))
     bounds_start = F.concat(F.array(F.col("first_ev")), F.col("fold.cuts"))
     bounds_end = F.concat(F.col("fold.cuts"), F.array(F.col("last_ev")))
     stints = teams.select(
         "season", "game_id", "team_id",
-        F.posexplode(F.arrays_zip(F.col("fold.fives").alias("players"), bounds_start.alias("s"), bounds_end.alias("e"))).alias("i", "z"),
-    ).select(
+        F.posexplode(F.arrays_zip(F.col("fold.fives").alias("players"), bounds_start.alias("s"), bounds_end.alias("e"),
+                                  F.col("points").alias("p"))).alias("i", "z"),
+    )
+    return stints.select(
         "season", "game_id", "team_id", (F.col("i") + 1).cast("int").alias("stint"),
         F.col("z.players").alias("players"),
         (F.col("z.e.elapsed_s") - F.col("z.s.elapsed_s")).alias("seconds"),
+        F.col("z.p.pf").alias("pts_for"), F.col("z.p.pa").alias("pts_against"),
+        F.col("z.p.cf").alias("clutch_for"), F.col("z.p.ca").alias("clutch_against"),
     )
-    # Scoring events after the first event, paired with both teams of their game
-    # (two rows per event) and placed in each team's stint by counting its cuts.
-    cuts = teams.select("game_id", F.col("team_id").alias("side"), F.transform("fold.cuts", lambda c: c["eventnum"]).alias("cut_events"))
-    scoring = ev.where(F.col("team_id").isNotNull() & (F.col("pts") != 0)
-                       & (F.col("eventnum") > F.col("first_ev.eventnum"))).select("game_id", "eventnum", "team_id", "pts", "is_clutch")
-    per_side = scoring.join(cuts, "game_id").select(
-        "game_id", "side", "pts", "is_clutch", (F.col("team_id") == F.col("side")).alias("own"),
-        (1 + F.size(F.filter("cut_events", lambda x: x < F.col("eventnum")))).cast("int").alias("stint"),
-    )
-    own, clutch = F.col("own"), F.col("is_clutch")
-    stint_pts = per_side.groupBy("game_id", F.col("side").alias("team_id"), "stint").agg(
-        F.sum(F.when(own, F.col("pts")).otherwise(0)).alias("pts_for"),
-        F.sum(F.when(~own, F.col("pts")).otherwise(0)).alias("pts_against"),
-        F.sum(F.when(own & clutch, F.col("pts")).otherwise(0)).alias("clutch_for"),
-        F.sum(F.when(~own & clutch, F.col("pts")).otherwise(0)).alias("clutch_against"),
-    )
-    out = stints.join(stint_pts, ["game_id", "team_id", "stint"], "left")
-    for c in ["pts_for", "pts_against", "clutch_for", "clutch_against"]:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
-    return out.select("season", "game_id", "team_id", "stint", "players", "seconds", "pts_for", "pts_against",
-                      "clutch_for", "clutch_against")
 
 
 def group_id(players_col) -> F.Column:
@@ -246,15 +248,25 @@ def lineup_duos(stints: DataFrame) -> DataFrame:
 def on_off_splits(stints: DataFrame, box_scores: DataFrame) -> DataFrame:
     """Clutch points for and against per player with the player on and off court.
 
-    On-court sums explode each stint's five players (five rows per stint);
-    off-court values are the team's clutch totals minus the on-court ones.
+    Each stint emits six rows, its five players and one team row (player_id
+    null), so on-court sums and the team's clutch totals come from a single
+    aggregation over the stints; off-court values are the team's totals
+    minus the on-court ones.
     """
-    on = stints.select("season", "team_id", "clutch_for", "clutch_against", F.explode("players").alias("player_id"))
-    on = on.groupBy("season", "team_id", "player_id").agg(
-        F.sum("clutch_for").alias("ON_PTS_FOR"), F.sum("clutch_against").alias("ON_PTS_AGAINST"))
-    team = stints.groupBy("season", "team_id").agg(F.sum("clutch_for").alias("_tf"), F.sum("clutch_against").alias("_ta"))
+    rows = stints.select("season", "team_id", "clutch_for", "clutch_against",
+                         F.explode(F.concat(F.col("players").cast("array<bigint>"),
+                                            F.array(F.lit(None).cast("bigint")))).alias("player_id"))
+    sums = rows.groupBy("season", "team_id", "player_id").agg(
+        F.sum("clutch_for").alias("f"), F.sum("clutch_against").alias("a"))
     roster = played(box_lines(box_scores)).select("season", "team_id", "player_id").distinct()
-    j = roster.join(on, ["season", "team_id", "player_id"], "left").join(team, ["season", "team_id"], "left")
+    # The played roster, the on-court sums and the team row of each team-season
+    # meet in one window over that team-season (bounded by its roster).
+    both = roster.withColumn("_listed", F.lit(True)).join(sums, ["season", "team_id", "player_id"], "full")
+    team = Window.partitionBy("season", "team_id")
+    both = both.withColumn("_tf", F.max(F.when(F.col("player_id").isNull(), F.col("f"))).over(team)).withColumn(
+        "_ta", F.max(F.when(F.col("player_id").isNull(), F.col("a"))).over(team))
+    j = both.where(F.col("_listed")).select(
+        "season", "team_id", "player_id", F.col("f").alias("ON_PTS_FOR"), F.col("a").alias("ON_PTS_AGAINST"), "_tf", "_ta")
     j = j.fillna(0, ["ON_PTS_FOR", "ON_PTS_AGAINST", "_tf", "_ta"])
     return j.select(
         "season", "team_id", "player_id",

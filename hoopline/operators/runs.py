@@ -81,27 +81,31 @@ def _request_counters(run_events: DataFrame) -> DataFrame:
     return ev.where(F.col("name").isin("requests_total", "retries_total") & (F.col("value") >= 0))
 
 
-def rates_in_window(counters: DataFrame, size_label: str, duration: str, seconds: int) -> DataFrame:
-    agg = counters.groupBy(F.window("ts", duration).alias("w"), "endpoint").agg(
+def windowed_rates(run_events: DataFrame) -> DataFrame:
+    """Request and retry rates per endpoint over 5-minute, 1-hour and 24-hour tumbling windows.
+
+    Each counter event is exploded into its three windows, so one scan and
+    one aggregation serve all sizes.
+    """
+    counters = _request_counters(run_events)
+    micros = F.unix_micros("ts")
+    spans = F.array(*[
+        F.struct(F.lit(label).alias("window"), F.lit(float(secs)).alias("secs"),
+                 F.timestamp_micros(micros - F.pmod(micros, F.lit(secs * 1_000_000))).alias("window_start"))
+        for label, _, secs in WINDOWS
+    ])
+    exploded = counters.select("endpoint", "name", "value", F.explode(spans).alias("w"))
+    agg = exploded.groupBy(F.col("w.window").alias("window"), F.col("w.window_start").alias("window_start"), "endpoint").agg(
+        F.first("w.secs").alias("_secs"),
         F.coalesce(F.sum(F.when(F.col("name") == "requests_total", F.col("value"))), F.lit(0.0)).alias("requests"),
         F.coalesce(F.sum(F.when(F.col("name") == "retries_total", F.col("value"))), F.lit(0.0)).alias("retries"),
     )
     return agg.select(
-        F.lit(size_label).alias("window"), F.col("w.start").alias("window_start"), "endpoint", "requests", "retries",
-        (F.col("requests") / seconds).alias("request_rate"), (F.col("retries") / seconds).alias("retry_rate"),
+        "window", "window_start", "endpoint", "requests", "retries",
+        (F.col("requests") / F.col("_secs")).alias("request_rate"), (F.col("retries") / F.col("_secs")).alias("retry_rate"),
     ).withColumn("retry_ratio", F.col("retry_rate") / F.greatest(F.col("request_rate"), F.lit(1.0)))
 
 
-def windowed_rates(run_events: DataFrame) -> DataFrame:
-    """Request and retry rates per endpoint over 5-minute, 1-hour and 24-hour tumbling windows."""
-    counters = _request_counters(run_events)
-    parts = [rates_in_window(counters, label, duration, secs) for label, duration, secs in WINDOWS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def run_alerts(run_events: DataFrame) -> DataFrame:
     """Every (alert, window, run) in which one of the six operator rules fires."""
     ev = unique_events(run_events).where(F.col("value") >= 0)

@@ -211,12 +211,11 @@ def conference_standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
         F.count_if(F.col("wl") == "W").alias("W"), F.count_if(F.col("wl") == "L").alias("L")
     ).withColumn("W_PCT", ratio("W", F.col("W") + F.col("L")))
     ranked = _conf_rank(rec, ["season", "conference"])
-    leader = ranked.where(F.col("CONF_RANK") == 1).select(
-        F.col("season").alias("_s"), F.col("conference").alias("_c"), F.col("W").alias("_lw"), F.col("L").alias("_ll")
-    )
-    j = ranked.join(leader, (F.col("season") == F.col("_s")) & (F.col("conference") == F.col("_c")), "left")
+    # The leader's record rides along a window over the conference (bounded by its teams).
+    conf = Window.partitionBy("season", "conference").orderBy("CONF_RANK")
+    ranked = ranked.withColumn("_lw", F.first("W").over(conf)).withColumn("_ll", F.first("L").over(conf))
     gb = ((F.col("_lw") - F.col("W")) + (F.col("L") - F.col("_ll"))) / 2.0
-    return j.select("season", "conference", "team_id", "W", "L", "W_PCT", "CONF_RANK", gb.alias("GAMES_BEHIND"))
+    return ranked.select("season", "conference", "team_id", "W", "L", "W_PCT", "CONF_RANK", gb.alias("GAMES_BEHIND"))
 
 
 def standings_by_date(team_games: DataFrame, teams: DataFrame) -> DataFrame:
@@ -249,32 +248,35 @@ def standings_by_date(team_games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def scoreboard(team_games: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """Every game with score, the teams' previous meeting and the season series before it."""
+    """Every game with score, the teams' previous meeting and the season series before it.
+
+    Windows run over a pair of teams: a pair meets a few times a season, so
+    its partition stays small even when one of the two plays very often.
+    """
     g = scored_games(team_games, box_scores)
     both = F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
-    g = g.withColumn("_lo", F.when(both, F.least("home_team_id", "away_team_id"))).withColumn(
-        "_hi", F.when(both, F.greatest("home_team_id", "away_team_id"))
-    )
-    pairs = g.where(both)
-    prev = previous_row(pairs, ["_lo", "_hi"], "game_date", "game_id", ["game_id", "game_date"], prefix="last_")
-    prev = prev.select(F.col("game_id").alias("_pg"), F.col("last_game_id").alias("last_meeting_game_id"),
-                       F.col("last_game_date").alias("last_meeting_date"))
+    lo, hi = F.least("home_team_id", "away_team_id"), F.greatest("home_team_id", "away_team_id")
+    g = g.withColumn("_lo", F.when(both, lo)).withColumn("_hi", F.when(both, hi))
+    pair = Window.partitionBy("_lo", "_hi").orderBy("game_date", "game_id")
     scored = both & F.col("home_pts").isNotNull() & F.col("away_pts").isNotNull()
-    lo_won = F.when(F.col("home_team_id") == F.col("_lo"), F.col("home_pts") > F.col("away_pts")).otherwise(
-        F.col("away_pts") > F.col("home_pts"))
-    hi_won = F.when(F.col("home_team_id") == F.col("_hi"), F.col("home_pts") > F.col("away_pts")).otherwise(
-        F.col("away_pts") > F.col("home_pts"))
-    series = pairs.withColumn("_lo_w", F.when(scored & lo_won, 1).otherwise(0)).withColumn(
-        "_hi_w", F.when(scored & hi_won, 1).otherwise(0))
-    series = running_sums(series, ["season", "_lo", "_hi"], "game_date", "game_id", ["_lo_w", "_hi_w"], inclusive=False)
-    series = series.select(F.col("game_id").alias("_sg"), "run__lo_w", "run__hi_w", F.col("_lo").alias("_slo"))
-    out = g.join(prev, F.col("game_id") == F.col("_pg"), "left").join(series, F.col("game_id") == F.col("_sg"), "left")
-    home_w = F.when(F.col("home_team_id") == F.col("_slo"), F.col("run__lo_w")).otherwise(F.col("run__hi_w"))
-    away_w = F.when(F.col("home_team_id") == F.col("_slo"), F.col("run__hi_w")).otherwise(F.col("run__lo_w"))
-    return out.select(
+    home_won = F.when(scored & (F.col("home_pts") > F.col("away_pts")), 1).otherwise(0)
+    away_won = F.when(scored & (F.col("away_pts") > F.col("home_pts")), 1).otherwise(0)
+    lo_won = F.when(F.col("home_team_id") == F.col("_lo"), home_won).otherwise(away_won)
+    hi_won = F.when(F.col("home_team_id") == F.col("_lo"), away_won).otherwise(home_won)
+    season_pair = Window.partitionBy("season", "_lo", "_hi").orderBy("game_date", "game_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    g = g.withColumn("_low", lo_won).withColumn("_hiw", hi_won)
+    g = g.withColumn("last_meeting_game_id", F.when(both, F.lag("game_id").over(pair)))
+    g = g.withColumn("last_meeting_date", F.when(both, F.lag("game_date").over(pair)))
+    g = g.withColumn("_lo_before", F.coalesce(F.sum("_low").over(season_pair), F.lit(0)))
+    g = g.withColumn("_hi_before", F.coalesce(F.sum("_hiw").over(season_pair), F.lit(0)))
+    home_w = F.when(F.col("home_team_id") == F.col("_lo"), F.col("_lo_before")).otherwise(F.col("_hi_before"))
+    away_w = F.when(F.col("home_team_id") == F.col("_lo"), F.col("_hi_before")).otherwise(F.col("_lo_before"))
+    return g.select(
         "season", "game_id", "game_date", "home_team_id", "away_team_id", "home_pts", "away_pts",
         "last_meeting_game_id", "last_meeting_date",
-        home_w.cast("bigint").alias("home_series_wins"), away_w.cast("bigint").alias("away_series_wins"),
+        F.when(both, home_w).cast("bigint").alias("home_series_wins"),
+        F.when(both, away_w).cast("bigint").alias("away_series_wins"),
     )
 
 
