@@ -1,6 +1,6 @@
-"""Text fragments for the reference SQL kept beside the jobs (DuckDB dialect).
+"""Text fragments for the SQL kept beside the jobs (DuckDB dialect).
 
-The reference SQL restates what a job returns, independently of its Spark
+The SQL kept beside the jobs restates what a job returns, independently of its Spark
 plan, so the two can be compared on small tables.
 """
 

@@ -140,7 +140,7 @@ def game_listing(parsed: DataFrame) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ restated in SQL (DuckDB)
 
 LATEST_ENVELOPES_SQL = """
 WITH e AS (SELECT DISTINCT envelope_id, endpoint, season, game_id, fetched_at FROM envelopes)

@@ -482,7 +482,7 @@ def audit_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ restated in SQL (DuckDB)
 
 
 def _audit_sql(table: str, keys: list[str]) -> str:

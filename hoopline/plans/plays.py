@@ -48,7 +48,7 @@ def approx_distinct_lineups(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_distinct_lineups(stints(spark, root))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ restated in SQL (DuckDB)
 
 _EVENTS = f"""SELECT * REPLACE ({sql.pad("game_id")} AS game_id) FROM (SELECT DISTINCT * FROM plays)
   QUALIFY row_number() OVER (PARTITION BY {sql.pad("game_id")}, eventnum ORDER BY eventnum) = 1"""

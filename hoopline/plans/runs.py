@@ -36,7 +36,7 @@ def request_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.request_latency_quantiles(load(spark, root, "requests"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ restated in SQL (DuckDB)
 
 _EVENTS = """SELECT DISTINCT ts, run_id, name, value,
   array_to_string(list_sort(list_transform(labels, lambda x: x.key || '=' || x.value)), ',') AS labels

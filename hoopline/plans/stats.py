@@ -177,7 +177,7 @@ def filter_plays(spark: SparkSession, root: str) -> DataFrame:
     return filters.filter_plays(plays, start_period=4, end_period=10, range_type=2, start_range=26400, end_range=28800)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ restated in SQL (DuckDB)
 # Each constant restates a job's result from the table definitions alone.
 
 _LINES = sql.BOX_LINES

@@ -112,7 +112,7 @@ def write_table(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_table(spark, path, SCHEMAS["plays"]).select(*cols)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ restated in SQL (DuckDB)
 
 PENDING_KEYS_SQL = """
 SELECT season, game_id, team_id FROM team_games

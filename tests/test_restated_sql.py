@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same multiset of rows as the SQL.
+"""Every job with SQL kept beside it returns the same multiset of rows as the SQL.
 
 The SQL restates each result from the table definitions; it runs in DuckDB
 over the same Parquet files, on the small tables and on the odd tables
@@ -37,7 +37,7 @@ def connections(small_dir, odd_dir):
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 @pytest.mark.parametrize("module,name", CASES)
-def test_job_matches_reference_sql(spark, connections, which, module, name):
+def test_job_matches_restated_sql(spark, connections, which, module, name):
     folder, con = connections[which]
     mod = importlib.import_module(f"hoopline.plans.{module}")
     df = getattr(mod, name)(spark, folder)
