@@ -172,7 +172,8 @@ def team_splits(team_games: DataFrame, box_scores: DataFrame, all_star_month: in
     )
     second_year = F.substring("season", 1, 4).cast("int") + 1
     break_date = F.make_date(second_year, F.lit(all_star_month), F.lit(all_star_day))
-    month_name = F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month("game_date"))
+    month_name = F.when(F.col("game_date").isNotNull(),
+                        F.try_element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month("game_date")))
     groups = F.array(
         F.struct(F.lit("Overall").alias("group_set"), F.lit("Overall").alias("group_value")),
         F.struct(F.lit("Location").alias("group_set"),
@@ -313,3 +314,26 @@ def strength_of_schedule(team_games: DataFrame, box_scores: DataFrame) -> DataFr
     return j.groupBy("season", "team_id").agg(
         F.count(F.lit(1)).alias("GP"), F.avg("_rate").alias("SOS_WIN_PCT"), F.avg("_net").alias("SOS_NET_RATING")
     )
+
+
+def team_per_possession(box_scores: DataFrame) -> DataFrame:
+    """Per (season, team), regular season: possessions, pace, per-100-possession rates and pace-adjusted scoring.
+
+    League pace is 48 * possessions / (minutes / 5) over all teams of the
+    season; the pace-adjusted points per game scale the team's points per
+    game by league pace over team pace. The league figures come from a
+    window over the season's team rows (bounded by the number of teams).
+    """
+    tg = regular_season(_team_games_all_lines(box_scores))
+    cols = ["PTS", "REB", "AST", "FGA", "FTA", "OREB", "TOV"]
+    s = tg.groupBy("season", "team_id").agg(F.count(F.lit(1)).alias("GP"), F.sum("MIN").alias("MIN"),
+                                            *[F.sum(c).alias(c) for c in cols])
+    s = s.withColumn("POSS", (F.col("FGA") + 0.44 * F.col("FTA") - F.col("OREB") + F.col("TOV")).cast("double"))
+    s = s.withColumn("PACE", ratio(48 * F.col("POSS"), F.col("MIN") / 5))
+    season = Window.partitionBy("season")
+    s = s.withColumn("LEAGUE_PACE", ratio(48 * F.sum("POSS").over(season), F.sum("MIN").over(season) / 5))
+    return s.select(
+        "season", "team_id", "GP", "POSS", "PACE", "LEAGUE_PACE",
+        *[ratio(100 * F.col(c), "POSS").alias(f"{c}_PER100") for c in ["PTS", "REB", "AST", "FGA"]],
+        (ratio("PTS", "GP") * ratio("LEAGUE_PACE", "PACE")).alias("PTS_PER_GAME_PACE_ADJ"),
+    )

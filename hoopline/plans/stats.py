@@ -25,6 +25,12 @@ def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
     return player_stats.player_season_stats(box, sched)
 
 
+def player_splits(spark: SparkSession, root: str) -> DataFrame:
+    """A player's regular-season record and scoring split by location, result, month, break and rest."""
+    box, sched = _t(spark, root, "box_scores", "team_games")
+    return player_stats.player_splits(box, sched)
+
+
 def per_mode(spark: SparkSession, root: str) -> DataFrame:
     return player_stats.per_mode(player_season_stats(spark, root))
 
@@ -82,6 +88,12 @@ def team_measure_families(spark: SparkSession, root: str) -> DataFrame:
     return team_stats.team_measure_families(box)
 
 
+def team_per_possession(spark: SparkSession, root: str) -> DataFrame:
+    """Per-100-possession rates, pace and pace-adjusted scoring per team and season."""
+    (box,) = _t(spark, root, "box_scores")
+    return team_stats.team_per_possession(box)
+
+
 def team_season_stats(spark: SparkSession, root: str) -> DataFrame:
     box, sched = _t(spark, root, "box_scores", "team_games")
     return team_stats.team_season_stats(box, sched)
@@ -540,3 +552,43 @@ WHERE b.player_id IN (SELECT player_id FROM players WHERE position LIKE '%C%')
     WHERE {sql.pad("s.game_id")} = {sql.pad("b.game_id")} AND s.team_id != b.team_id AND t.conference = 'West')
 """
 
+
+TEAM_PER_POSSESSION_SQL = f"""
+WITH tg AS (SELECT * FROM ({_TEAM_GAMES_ALL}) WHERE substr(game_id, 3, 1) = '2'),
+s AS (SELECT season, team_id, count(*) AS GP, sum(MIN) AS MIN, sum(PTS) AS PTS, sum(REB) AS REB, sum(AST) AS AST,
+  sum(FGA) AS FGA, CAST(sum(FGA) + 0.44 * sum(FTA) - sum(OREB) + sum(TOV) AS DOUBLE) AS POSS FROM tg GROUP BY season, team_id),
+k AS (SELECT *, {sql.ratio("48 * POSS", "MIN / 5")} AS PACE,
+  {sql.ratio("48 * sum(POSS) OVER (PARTITION BY season)", "sum(MIN) OVER (PARTITION BY season) / 5")} AS LEAGUE_PACE FROM s)
+SELECT season, team_id, GP, POSS, PACE, LEAGUE_PACE, {sql.ratio("100 * PTS", "POSS")} AS PTS_PER100,
+  {sql.ratio("100 * REB", "POSS")} AS REB_PER100, {sql.ratio("100 * AST", "POSS")} AS AST_PER100,
+  {sql.ratio("100 * FGA", "POSS")} AS FGA_PER100,
+  {sql.ratio("PTS", "GP")} * {sql.ratio("LEAGUE_PACE", "PACE")} AS PTS_PER_GAME_PACE_ADJ
+FROM k
+"""
+
+PLAYER_SPLITS_SQL = f"""
+WITH lines AS (SELECT season, game_id, team_id, player_id, pts FROM ({_LINES})
+  WHERE substr(game_id, 3, 1) = '2' AND min IS NOT NULL),
+sched AS ({_SCHED}),
+g0 AS (SELECT l.*, {sql.text_date("s.game_date")} AS game_date, s.matchup, s.wl FROM lines l
+  LEFT JOIN sched s ON l.game_id = s.game_id AND l.team_id = s.team_id),
+g AS (SELECT *, lag(game_date) OVER (PARTITION BY season, player_id ORDER BY game_date, game_id) AS prev,
+  make_date(CAST(substr(season, 1, 4) AS INT) + 1, 2, 16) AS brk FROM g0),
+r AS (SELECT *, greatest(date_diff('day', prev, game_date) - 1, 0) AS rest FROM g),
+long AS (
+  SELECT season, player_id, 'Overall' AS group_set, 'Overall' AS group_value, wl, pts FROM r
+  UNION ALL SELECT season, player_id, 'Location', CASE WHEN matchup LIKE '% vs. %' THEN 'Home'
+    WHEN matchup LIKE '% @ %' THEN 'Road' END, wl, pts FROM r
+  UNION ALL SELECT season, player_id, 'WinsLosses', CASE wl WHEN 'W' THEN 'Wins' WHEN 'L' THEN 'Losses' END, wl, pts FROM r
+  UNION ALL SELECT season, player_id, 'Month', monthname(game_date), wl, pts FROM r
+  UNION ALL SELECT season, player_id, 'PrePostAllStar', CASE WHEN game_date < brk THEN 'Pre All-Star'
+    WHEN game_date IS NOT NULL THEN 'Post All-Star' END, wl, pts FROM r
+  UNION ALL SELECT season, player_id, 'DaysRest', CASE WHEN prev IS NULL OR game_date IS NULL THEN NULL
+    WHEN rest = 0 THEN '0 Days Rest' WHEN rest = 1 THEN '1 Day Rest' WHEN rest = 2 THEN '2 Days Rest'
+    ELSE '3+ Days Rest' END, wl, pts FROM r)
+SELECT season, player_id, group_set, group_value, count(*) AS GP, count(*) FILTER (WHERE wl = 'W') AS W,
+  count(*) FILTER (WHERE wl = 'L') AS L,
+  {sql.ratio("count(*) FILTER (WHERE wl = 'W')", "count(*) FILTER (WHERE wl = 'W') + count(*) FILTER (WHERE wl = 'L')")} AS W_PCT,
+  sum(pts) AS PTS, {sql.ratio("sum(pts)", "count(*)")} AS PTS_PER_GAME
+FROM long WHERE group_value IS NOT NULL GROUP BY season, player_id, group_set, group_value
+"""
