@@ -388,7 +388,7 @@ def latest_per_unit(envelopes: DataFrame, unit: list[str]) -> DataFrame:
     narrow = envelopes.select(*unit, "envelope_id", "fetched_at").dropDuplicates(["envelope_id"])
     agg = narrow.groupBy(*unit).agg(
         F.max_by(F.struct("fetched_at", "envelope_id"), F.struct("fetched_at", "envelope_id")).alias("w"),
-        F.count_distinct("envelope_id").alias("fetches"),
+        F.count(F.lit(1)).alias("fetches"),
     )
     return agg.select(*unit, F.col("w.envelope_id").alias("envelope_id"), F.col("w.fetched_at").alias("fetched_at"), "fetches")
 

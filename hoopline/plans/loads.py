@@ -230,15 +230,18 @@ def listed_games(envelopes: DataFrame) -> DataFrame:
     return ids.select("season", pad_game_id("game_id").alias("game_id")).groupBy("game_id").agg(F.min("season").alias("season"))
 
 
-def game_checks(envelopes: DataFrame) -> DataFrame:
+def game_checks(envelopes: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Per padded game ID of either per-game endpoint: winners, validity, first-set size and set.
 
     ``<tag>_set`` holds the winner's parsed first result set (cells as
     VARIANT) when the winner is valid, so later steps never parse it again.
+    ``games`` (a ``game_id`` column of padded IDs) limits the work to those games.
     """
     parts = []
     for endpoint, tag in [(BOX_ENDPOINT, "box"), (PLAYS_ENDPOINT, "plays")]:
         w = game_winners(envelopes, endpoint)
+        if games is not None:
+            w = w.join(games.select("game_id").distinct(), "game_id", "left_semi")
         checked = _checked_bodies(envelopes, w)
         first = F.try_element_at("sets", F.lit(1))
         summary = checked.select(
@@ -260,15 +263,18 @@ def _game_reason():
     )
 
 
-def plan_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse) -> DataFrame:
+def plan_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, games: DataFrame | None = None) -> DataFrame:
     """Status of every pending game, written to the warehouse work folder and read back.
 
     Writing the plan cuts its lineage: later steps (data writes, marks) see a
-    fixed set of games even though the ledger changes underneath.
+    fixed set of games even though the ledger changes underneath. ``games``
+    (padded IDs) limits the plan to those games.
     """
     listed = listed_games(envelopes)
+    if games is not None:
+        listed = listed.join(games.select("game_id").distinct(), "game_id", "left_semi")
     pending = L.pending_padded(listed, "game_id", wh.ledger(spark), "games")
-    checks = game_checks(envelopes)
+    checks = game_checks(envelopes, pending.select("game_id"))
     plan = pending.join(checks, "game_id", "left").withColumn("reason", _game_reason())
     plan = plan.select(
         "season", "game_id", F.when(F.col("reason").isNull(), "loaded").otherwise("failed").alias("status"), "reason",
@@ -334,13 +340,14 @@ def mark_games_load(spark: SparkSession, wh: Warehouse, plan: DataFrame) -> None
 
 
 def run_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, seasons: list[str] | None = None,
-                   mark: bool = True) -> DataFrame:
+                   mark: bool = True, games: DataFrame | None = None) -> DataFrame:
     """Plan, write and mark one games load; returns the plan's status rows.
 
-    ``seasons`` restricts the load to some seasons; ``mark=False`` stops
-    after the writes, as a crash before the ledger update would.
+    ``seasons`` restricts the load to some seasons and ``games`` to some
+    padded game IDs; ``mark=False`` stops after the writes, as a crash
+    before the ledger update would.
     """
-    plan = plan_games_load(spark, envelopes, wh)
+    plan = plan_games_load(spark, envelopes, wh, games)
     if seasons is not None:
         plan = plan.where(F.col("season").isin(seasons))
     write_games_load(spark, envelopes, wh, plan)

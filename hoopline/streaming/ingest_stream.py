@@ -2,9 +2,11 @@
 
 Each micro-batch of newly archived responses is appended to the warehouse's
 archive table (responses already archived are skipped, so repeated rows and a
-re-run batch change nothing), then the games load runs over the archive:
-pending games whose two halves are both present and valid are written and
-marked; games with one half stay pending and are retried on later batches.
+re-run batch change nothing), then the games load runs over the archive for
+the games the batch touches (its own game responses, and the games listed by
+any schedule response it brings): pending games whose two halves are both
+present and valid are written and marked; games with one half stay pending
+and are looked at again when their other half arrives.
 Per-batch status rows are kept in a table partitioned by batch, overwritten
 when a batch is re-run after a failure, so the latest status of each game is
 exactly-once whatever restarts happen. The Structured Streaming checkpoint
@@ -16,7 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.plans.loads import GAME_STATUS_SCHEMA, Warehouse, run_games_load
+from hoopline.functions.columns import pad_game_id
+from hoopline.plans.loads import (
+    BOX_ENDPOINT,
+    GAME_STATUS_SCHEMA,
+    PLAYS_ENDPOINT,
+    SCHEDULE_ENDPOINT,
+    Warehouse,
+    listed_games,
+    run_games_load,
+)
 from hoopline.sources import sinks
 from hoopline.sources.tables import SCHEMAS
 
@@ -43,10 +54,22 @@ def process_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id
     fresh = batch.dropDuplicates(["envelope_id"]).join(earlier.select("envelope_id"), "envelope_id", "left_anti")
     fresh.write.mode("overwrite").parquet(f"{_archive_path(wh)}/batch_id={batch_id}")
     envelopes = sinks.read_table(spark, _archive_path(wh), archive_schema).drop("batch_id")
-    status = run_games_load(spark, envelopes, wh)
+    status = run_games_load(spark, envelopes, wh, games=touched_games(batch, envelopes))
     status.write.mode("overwrite").parquet(f"{_status_path(wh)}/batch_id={batch_id}")
 
 
+def touched_games(batch: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Padded IDs of the games whose status this batch can change.
+
+    A game changes only when one of its own responses arrives, or when a
+    schedule response arrives for its season (it may newly list the game).
+    """
+    own = batch.where(F.col("endpoint").isin(BOX_ENDPOINT, PLAYS_ENDPOINT)).select(pad_game_id("game_id").alias("game_id"))
+    seasons = batch.where(F.col("endpoint") == SCHEDULE_ENDPOINT).select("season").distinct()
+    listed = listed_games(envelopes.join(seasons, "season", "left_semi")).select("game_id")
+    return own.unionByName(listed).distinct()
+
+
 def start(spark: SparkSession, source_dir: str, warehouse_root: str, checkpoint_dir: str, files_per_batch: int = 1,
           available_now: bool = True):
     """Start the stream over Parquet files landing in ``source_dir``; returns the StreamingQuery."""
