@@ -106,31 +106,48 @@ def windowed_rates(run_events: DataFrame) -> DataFrame:
     ).withColumn("retry_ratio", F.col("retry_rate") / F.greatest(F.col("request_rate"), F.lit(1.0)))
 
 
+def _window_start(seconds: int) -> F.Column:
+    micros = F.unix_micros("ts")
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
+
+
 def run_alerts(run_events: DataFrame) -> DataFrame:
-    """Every (alert, window, run) in which one of the six operator rules fires."""
+    """Every (alert, window, run) in which one of the six operator rules fires.
+
+    The four rules over all runs come from one aggregation: each relevant
+    event is exploded into the (rule, window) it feeds. The two silence rules
+    compare each run's windows with that run's events.
+    """
     ev = unique_events(run_events).where(F.col("value") >= 0)
     ev = ev.withColumn("outcome", F.regexp_extract("labels_text", r"(?:^|,)outcome=([^,]*)", 1))
-
-    def window_sum(name: str, duration: str):
-        return ev.where(F.col("name") == name).groupBy(F.window("ts", duration).alias("w")).agg(F.sum("value").alias("v"))
-
-    no_perm = window_sum("request_failures_total", "24 hours").where(F.col("v") > 0).select(
-        F.lit("NoPermanentFailures").alias("alert"), F.col("w.start").alias("window_start"))
-    burst = window_sum("games_failed_total", "1 hour").where(F.col("v") > 10).select(
-        F.lit("GamesFailedBurst").alias("alert"), F.col("w.start").alias("window_start"))
-    five = ev.where(F.col("name").isin("requests_total", "retries_total")).groupBy(F.window("ts", "5 minutes").alias("w")).agg(
-        F.coalesce(F.sum(F.when(F.col("name") == "requests_total", F.col("value"))), F.lit(0.0)).alias("req"),
-        F.coalesce(F.sum(F.when(F.col("name") == "retries_total", F.col("value"))), F.lit(0.0)).alias("ret"))
-    pressure = five.where((F.col("ret") / 300.0) / F.greatest(F.col("req") / 300.0, F.lit(1.0)) > 0.2).select(
-        F.lit("RetryPressureHigh").alias("alert"), F.col("w.start").alias("window_start"))
-    err = ev.where((F.col("name") == "runs_total") & (F.col("outcome") == "error")).groupBy(
-        F.window("ts", "24 hours").alias("w")).count().select(
-        F.lit("PipelineErrorOutcome").alias("alert"), F.col("w.start").alias("window_start"))
-    global_rules = no_perm.unionByName(burst).unionByName(pressure).unionByName(err).withColumn(
-        "run_id", F.lit(None).cast("string"))
+    name, value = F.col("name"), F.col("value")
+    feeds = F.array(
+        F.when(name == "request_failures_total",
+               F.struct(F.lit("NoPermanentFailures").alias("alert"), _window_start(86400).alias("w"), value.alias("v"),
+                        F.lit(0.0).alias("r"))),
+        F.when(name == "games_failed_total",
+               F.struct(F.lit("GamesFailedBurst").alias("alert"), _window_start(3600).alias("w"), value.alias("v"),
+                        F.lit(0.0).alias("r"))),
+        F.when(name.isin("requests_total", "retries_total"),
+               F.struct(F.lit("RetryPressureHigh").alias("alert"), _window_start(300).alias("w"),
+                        F.when(name == "requests_total", value).otherwise(0.0).alias("v"),
+                        F.when(name == "retries_total", value).otherwise(0.0).alias("r"))),
+        F.when((name == "runs_total") & (F.col("outcome") == "error"),
+               F.struct(F.lit("PipelineErrorOutcome").alias("alert"), _window_start(86400).alias("w"), value.alias("v"),
+                        F.lit(0.0).alias("r"))),
+    )
+    fed = ev.select(F.explode(F.filter(feeds, lambda x: x.isNotNull())).alias("f")).select("f.*")
+    sums = fed.groupBy("alert", "w").agg(F.sum("v").alias("v"), F.sum("r").alias("r"), F.count(F.lit(1)).alias("n"))
+    fires = (
+        ((F.col("alert") == "NoPermanentFailures") & (F.col("v") > 0))
+        | ((F.col("alert") == "GamesFailedBurst") & (F.col("v") > 10))
+        | ((F.col("alert") == "RetryPressureHigh") & ((F.col("r") / 300.0) / F.greatest(F.col("v") / 300.0, F.lit(1.0)) > 0.2))
+        | ((F.col("alert") == "PipelineErrorOutcome") & (F.col("n") > 0))
+    )
+    global_rules = sums.where(fires).select("alert", F.col("w").alias("window_start"), F.lit(None).cast("string").alias("run_id"))
     silence = _silent_windows(ev, "requests_total", "ZeroRequests", 600).unionByName(
         _silent_windows(ev, "rows_written_total", "ZeroRowsWritten", 3600))
-    return global_rules.unionByName(silence).distinct()
+    return global_rules.unionByName(silence)
 
 
 def _silent_windows(ev: DataFrame, name: str, alert: str, seconds: int) -> DataFrame:
