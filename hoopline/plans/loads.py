@@ -137,7 +137,9 @@ def load_season_dataset(spark: SparkSession, envelopes: DataFrame, wh: Warehouse
     done = L.domain_keys(wh.ledger(spark), domain)
     units = winners.join(done, F.col("key") == F.col("_key"), "left").withColumn("skipped", F.col("_key").isNotNull())
     to_load = units.where(~F.col("skipped"))
-    checked = _checked_bodies(envelopes, to_load)
+    # One winning response per season: a bounded set, kept while the report,
+    # the column types and the rows are taken from it.
+    checked = _checked_bodies(envelopes, to_load).persist()
     summary = checked.select(
         "envelope_id", "valid", "fault", F.size(F.try_element_at("sets", F.lit(1)).getField("rows")).alias("n"))
     # One row per season of this endpoint: a bounded report, safe to collect.
@@ -153,6 +155,7 @@ def load_season_dataset(spark: SparkSession, envelopes: DataFrame, wh: Warehouse
         marks = spark.createDataFrame([(s,) for s in written], "season string").select(
             F.concat(F.lit(endpoint + ":"), F.col("season")).alias("key"))
         wh.append_marks(L.marks(marks, "key", domain, now_utc()))
+    checked.unpersist()
     out = []
     for r in report:
         status = "skipped" if r["skipped"] else ("written" if r["valid"] else "rejected")
