@@ -9,6 +9,8 @@ per-team substitution lists never grow with the size of the archive.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -59,26 +61,51 @@ def running_score(plays: DataFrame) -> DataFrame:
     )
 
 
-def clutch_flag(period="period", clock="pctimestring", margin_before="margin_before"):
-    return (
+# Clutch time windows offered by the statistics requests, in seconds left.
+CLUTCH_TIMES = {
+    "Last 5 Minutes": 300, "Last 4 Minutes": 240, "Last 3 Minutes": 180, "Last 2 Minutes": 120,
+    "Last 1 Minute": 60, "Last 30 Seconds": 30, "Last 10 Seconds": 10,
+}
+AHEAD_BEHIND = ["Ahead or Behind", "Behind or Tied", "Ahead or Tied"]
+
+
+def clutch_flag(period="period", clock="pctimestring", margin_before="margin_before", seconds: int = CLUTCH_SECONDS,
+                point_diff: int = CLUTCH_MARGIN, ahead_behind: str = "Ahead or Behind"):
+    """Late and close: period 4 or later, at most ``seconds`` left, margin before within ``point_diff``.
+
+    ``ahead_behind`` narrows the margin to the acting team's view: behind or
+    tied, or ahead or tied.
+    """
+    flag = (
         (F.col(period) >= CLUTCH_PERIOD)
-        & (clock_seconds(clock) <= CLUTCH_SECONDS)
-        & (F.abs(F.col(margin_before)) <= CLUTCH_MARGIN)
+        & (clock_seconds(clock) <= seconds)
+        & (F.abs(F.col(margin_before)) <= point_diff)
     )
+    if ahead_behind == "Ahead or Behind":
+        return flag
+    team_margin = F.when(F.col("is_home"), F.col(margin_before)).otherwise(-F.col(margin_before))
+    side = team_margin <= 0 if ahead_behind == "Behind or Tied" else team_margin >= 0
+    return flag & F.col("is_home").isNotNull() & side
 
 
-def clutch_events(plays: DataFrame) -> DataFrame:
+def clutch_events(plays: DataFrame, clutch_time: str = "Last 5 Minutes", point_diff: int = CLUTCH_MARGIN,
+                  ahead_behind: str = "Ahead or Behind") -> DataFrame:
     """Regular-season events with the clutch flag (late, close play)."""
     ev = clean_plays(plays.select("season", "game_id", "eventnum", "period", "pctimestring", "team_id", "is_home",
                                   "player_id", "kind", "pts"))
     ev = ev.where(season_type_digit("game_id") == "2")
     ev = with_score(ev)
-    return ev.withColumn("is_clutch", F.coalesce(clutch_flag(), F.lit(False)))
+    flag = clutch_flag(seconds=CLUTCH_TIMES[clutch_time], point_diff=point_diff, ahead_behind=ahead_behind)
+    return ev.withColumn("is_clutch", F.coalesce(flag, F.lit(False)))
 
 
-def player_clutch_stats(plays: DataFrame) -> DataFrame:
-    """Per (season, player, team): scoring and event counts in clutch time."""
-    ev = clutch_events(plays).where(F.col("is_clutch") & F.col("player_id").isNotNull())
+def player_clutch_stats(plays: DataFrame, clutch_time: str = "Last 5 Minutes", point_diff: int = CLUTCH_MARGIN,
+                        ahead_behind: str = "Ahead or Behind") -> DataFrame:
+    """Per (season, player, team): scoring and event counts in clutch time (defaults: last 5 minutes, 5 points)."""
+    if ahead_behind not in AHEAD_BEHIND:
+        raise ValueError(f"ahead_behind must be one of {AHEAD_BEHIND}")
+    ev = clutch_events(plays, clutch_time, point_diff, ahead_behind).where(
+        F.col("is_clutch") & F.col("player_id").isNotNull())
     k = F.col("kind")
     agg = ev.groupBy("season", "player_id", "team_id").agg(
         F.count_distinct("game_id").alias("GP"),
@@ -233,16 +260,25 @@ def lineup_stats(stints: DataFrame) -> DataFrame:
     return _group_totals(g)
 
 
+def lineup_groups(stints: DataFrame, quantity: int) -> DataFrame:
+    """Groups of ``quantity`` players (2 to 5) inside each stint's five.
+
+    The subsets come from a fixed table of index combinations of five (at
+    most ten per stint), so a stint never expands beyond that.
+    """
+    if not 2 <= quantity <= 5:
+        raise ValueError("group quantity must be between 2 and 5")
+    combos = F.array(*[F.array(*[F.lit(i) for i in c]) for c in combinations(range(5), quantity)])
+    subsets = F.transform(combos, lambda idx: F.transform(idx, lambda i: F.element_at(F.col("players"), i + 1)))
+    g = stints.where(F.size("players") == 5).withColumn("players", F.array_sort("players")).select(
+        "season", "team_id", "game_id", "seconds", "pts_for", "pts_against", F.explode(subsets).alias("group"))
+    g = g.withColumn("group_id", group_id(F.col("group")))
+    return _group_totals(g)
+
+
 def lineup_duos(stints: DataFrame) -> DataFrame:
     """Two-player pairs inside each stint's five (ten per stint)."""
-    pairs = F.expr(
-        "flatten(transform(sequence(0, size(players) - 2), i -> "
-        "transform(sequence(i + 1, size(players) - 1), j -> array(players[i], players[j]))))"
-    )
-    g = stints.withColumn("players", F.array_sort("players")).select(
-        "season", "team_id", "game_id", "seconds", "pts_for", "pts_against", F.explode(pairs).alias("pair"))
-    g = g.withColumn("group_id", group_id(F.col("pair")))
-    return _group_totals(g)
+    return lineup_groups(stints, 2)
 
 
 def on_off_splits(stints: DataFrame, box_scores: DataFrame) -> DataFrame:

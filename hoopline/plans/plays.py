@@ -39,6 +39,16 @@ def lineup_duos(spark: SparkSession, root: str) -> DataFrame:
     return ops.lineup_duos(stints(spark, root))
 
 
+def lineup_trios(spark: SparkSession, root: str) -> DataFrame:
+    """Three-player groups inside each stint's five."""
+    return ops.lineup_groups(stints(spark, root), 3)
+
+
+def lineup_quartets(spark: SparkSession, root: str) -> DataFrame:
+    """Four-player groups inside each stint's five."""
+    return ops.lineup_groups(stints(spark, root), 4)
+
+
 def on_off_splits(spark: SparkSession, root: str) -> DataFrame:
     """Clutch on/off splits over regular-season games."""
     return ops.on_off_splits(stints(spark, root, regular_only=True), load(spark, root, "box_scores"))

@@ -79,6 +79,13 @@ def test_lineup_and_pair_laws(spark, small_dir):
         # Each stint counts in ten pairs.
         assert abs(pairs.MIN.sum() - 10 * fives.MIN.sum()) < 1e-6 and pairs.PTS.sum() == 10 * fives.PTS.sum()
         assert all(g.count("-") == 3 for g in pairs.group_id) and all(g.count("-") == 6 for g in fives.group_id)
+        for k, copies in [(3, 10), (4, 5), (5, 1)]:
+            groups = ops.lineup_groups(stints, k).toPandas()
+            assert abs(groups.MIN.sum() - copies * fives.MIN.sum()) < 1e-6 and groups.PTS.sum() == copies * fives.PTS.sum()
+            assert all(g.count("-") == k + 1 for g in groups.group_id)
+        five_groups = ops.lineup_groups(stints, 5).toPandas().sort_values(["season", "team_id", "group_id"])
+        assert five_groups.reset_index(drop=True).equals(
+            fives.sort_values(["season", "team_id", "group_id"]).reset_index(drop=True))
         exact = st.assign(k=st.players.apply(tuple)).groupby(["season", "team_id"]).k.nunique()
         approx = ops.approx_distinct_lineups(stints).toPandas().set_index(["season", "team_id"]).lineups_approx
         assert ((approx - exact).abs() <= 0.05 * exact).all()
