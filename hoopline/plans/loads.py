@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.functions import sql_text as sql
 from hoopline.functions.columns import pad_game_id
 from hoopline.operators import envelopes as env
 from hoopline.operators import ledger as L
@@ -483,6 +484,25 @@ def audit_table(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
     ).withColumn("passed", (F.col("rows") > 0) & (F.col("null_key_rows") == 0) & (F.col("repeated_key_rows") == 0))
 
 
+def key_differences(a: DataFrame, b: DataFrame, keys: list[str], a_name: str, b_name: str) -> DataFrame:
+    """Distinct keys found in only one of two tables, with the table that lacks them.
+
+    Used to compare two loads of a table, or two tables that should cover the
+    same units; both sides are reduced to distinct keys before the set
+    differences, so the work is one aggregation per side.
+    """
+    ka, kb = a.select(*keys).distinct(), b.select(*keys).distinct()
+    return ka.exceptAll(kb).withColumn("missing_from", F.lit(b_name)).unionByName(
+        kb.exceptAll(ka).withColumn("missing_from", F.lit(a_name)))
+
+
+def schedule_box_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Team games listed in the schedule without box lines, and box lines without a schedule row."""
+    sched = load(spark, root, "team_games").select(pad_game_id("game_id").alias("game_id"), "team_id")
+    box = load(spark, root, "box_scores").select(pad_game_id("game_id").alias("game_id"), "team_id")
+    return key_differences(sched, box, ["game_id", "team_id"], "team_games", "box_scores")
+
+
 def audit_tables(spark: SparkSession, root: str) -> DataFrame:
     parts = [audit_table(load(spark, root, name), name, keys) for name, keys in AUDIT_KEYS.items()]
     out = parts[0]
@@ -508,3 +528,11 @@ FROM {table}"""
 
 AUDIT_TABLES_SQL = "SELECT *, rows > 0 AND null_key_rows = 0 AND repeated_key_rows = 0 AS passed FROM (\n" + \
     "\nUNION ALL\n".join(_audit_sql(t, k) for t, k in AUDIT_KEYS.items()) + "\n)"
+
+SCHEDULE_BOX_GAPS_SQL = f"""
+WITH s AS (SELECT DISTINCT {sql.pad("game_id")} AS game_id, team_id FROM team_games),
+b AS (SELECT DISTINCT {sql.pad("game_id")} AS game_id, team_id FROM box_scores)
+SELECT game_id, team_id, 'box_scores' AS missing_from FROM (SELECT * FROM s EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT game_id, team_id, 'team_games' FROM (SELECT * FROM b EXCEPT SELECT * FROM s)
+"""
