@@ -122,9 +122,19 @@ def _winners(envelopes: DataFrame, endpoint: str) -> DataFrame:
     return env.latest_per_unit(narrow, ["endpoint", "season"])
 
 
-def _checked_bodies(envelopes: DataFrame, winners: DataFrame) -> DataFrame:
-    bodies = env.distinct_envelopes(envelopes.join(winners.select("envelope_id"), "envelope_id", "left_semi"))
-    return env.with_validation(env.parse_envelopes(bodies))
+def winning_bodies(envelopes: DataFrame, winners: DataFrame, endpoint: str) -> DataFrame:
+    """The winners' rows, one per envelope_id.
+
+    The endpoint filter reaches the scan, so other endpoints' bodies are
+    never read; the endpoint's rows are partitioned by envelope_id once (which
+    also drops repeats) and then semi-joined with the narrow winners table.
+    """
+    bodies = env.distinct_envelopes(envelopes.where(F.col("endpoint") == endpoint))
+    return bodies.join(winners.select("envelope_id"), "envelope_id", "left_semi")
+
+
+def _checked_bodies(envelopes: DataFrame, winners: DataFrame, endpoint: str) -> DataFrame:
+    return env.with_validation(env.parse_envelopes(winning_bodies(envelopes, winners, endpoint)))
 
 
 def load_season_dataset(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, endpoint: str) -> DataFrame:
@@ -140,7 +150,7 @@ def load_season_dataset(spark: SparkSession, envelopes: DataFrame, wh: Warehouse
     to_load = units.where(~F.col("skipped"))
     # One winning response per season: a bounded set, kept while the report,
     # the column types and the rows are taken from it.
-    checked = _checked_bodies(envelopes, to_load).persist()
+    checked = _checked_bodies(envelopes, to_load, endpoint).persist()
     summary = checked.select(
         "envelope_id", "valid", "fault", F.size(F.try_element_at("sets", F.lit(1)).getField("rows")).alias("n"))
     # One row per season of this endpoint: a bounded report, safe to collect.
@@ -229,7 +239,7 @@ def game_winners(envelopes: DataFrame, endpoint: str) -> DataFrame:
 def listed_games(envelopes: DataFrame) -> DataFrame:
     """Padded game IDs named by each season's winning schedule response, with its season."""
     winners = _winners(envelopes, SCHEDULE_ENDPOINT)
-    sched = env.distinct_envelopes(envelopes.join(winners.select("envelope_id"), "envelope_id", "left_semi"))
+    sched = winning_bodies(envelopes, winners, SCHEDULE_ENDPOINT)
     ids = game_listing(env.parse_envelopes(sched))
     return ids.select("season", pad_game_id("game_id").alias("game_id")).groupBy("game_id").agg(F.min("season").alias("season"))
 
@@ -246,7 +256,7 @@ def game_checks(envelopes: DataFrame, games: DataFrame | None = None) -> DataFra
         w = game_winners(envelopes, endpoint)
         if games is not None:
             w = w.join(games.select("game_id").distinct(), "game_id", "left_semi")
-        checked = _checked_bodies(envelopes, w)
+        checked = _checked_bodies(envelopes, w, endpoint)
         first = F.try_element_at("sets", F.lit(1))
         summary = checked.select(
             "envelope_id", "valid", F.size(first.getField("rows")).cast("bigint").alias("n"),
@@ -427,7 +437,7 @@ def archive_points_per_game(spark: SparkSession, root: str) -> DataFrame:
     """
     envs = _envelopes(spark, root)
     winners = game_winners(envs, BOX_ENDPOINT)
-    checked = _checked_bodies(envs, winners).where("valid")
+    checked = _checked_bodies(envs, winners, BOX_ENDPOINT).where("valid")
     rows = env.bind_rows(env.primary_sets(checked), [("PLAYER_ID", "bigint"), ("MIN", "string"), ("PTS", "bigint")],
                          ["season"])
     agg = rows.where(F.col("MIN").isNotNull()).groupBy("season", F.col("PLAYER_ID").alias("player_id")).agg(
@@ -440,7 +450,7 @@ def lineup_members(spark: SparkSession, root: str) -> DataFrame:
     """Players of every lineup in each season's winning lineup response, with names and positions."""
     envs = _envelopes(spark, root)
     winners = _winners(envs, "leaguedashlineups")
-    checked = _checked_bodies(envs, winners).where("valid")
+    checked = _checked_bodies(envs, winners, "leaguedashlineups").where("valid")
     prim = env.primary_sets(checked)
     rows = env.bind_rows(prim, [("GROUP_ID", "string"), ("TEAM_ID", "bigint")], ["season"])
     ids = F.array_sort(F.transform(F.filter(F.split("GROUP_ID", "-"), lambda x: F.length(x) > 0), lambda x: x.cast("bigint")))
