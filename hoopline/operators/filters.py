@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.columns import elapsed_tenths, is_home_matchup, is_road_matchup, text_date
+from hoopline.functions.columns import elapsed_tenths, is_home_matchup, is_road_matchup, pad_game_id, text_date
 from hoopline.operators.running import running_sums
 
 
@@ -25,11 +25,17 @@ def _mdy(value: str):
 
 def filter_games(team_games: DataFrame, season=None, season_type=None, location=None, outcome=None,
                  date_from=None, date_to=None, team_id=None, opponent_abbreviation=None, game_id=None,
-                 month=None) -> DataFrame:
+                 month=None, league_id=None, season_segment=None, vs_conference=None, teams: DataFrame | None = None,
+                 player_id=None, box_scores: DataFrame | None = None, all_star_month: int = 2,
+                 all_star_day: int = 16) -> DataFrame:
     """Team-game rows passing the game-finder filters; '' or '0' means no filter.
 
     Dates are month/day/year and inclusive; location is 'Home' or 'Road';
-    outcome is 'W' or 'L'.
+    outcome is 'W' or 'L'; league is the game ID's two-digit prefix;
+    season_segment is 'Pre All-Star' or 'Post All-Star'. ``vs_conference``
+    needs ``teams`` and keeps games whose other team is in that conference;
+    ``player_id`` needs ``box_scores`` and keeps the team's games in which
+    the player has a line. Both are semi-joins, so rows are never multiplied.
     """
     conds = []
     if not _off(season):
@@ -53,9 +59,27 @@ def filter_games(team_games: DataFrame, season=None, season_type=None, location=
         conds.append(F.col("game_id") == game_id)
     if not _off(month):
         conds.append(F.month(day) == int(month))
+    if not _off(league_id):
+        conds.append(F.substring(pad_game_id("game_id"), 1, 2) == league_id)
+    if not _off(season_segment):
+        brk = F.make_date(F.substring("season", 1, 4).cast("int") + 1, F.lit(all_star_month), F.lit(all_star_day))
+        conds.append(day < brk if season_segment == "Pre All-Star" else day >= brk)
     out = team_games
     for c in conds:
         out = out.where(c)
+    if not _off(vs_conference):
+        if teams is None:
+            raise ValueError("vs_conference needs the teams table")
+        in_conf = teams.where(F.col("conference") == vs_conference).select(F.col("team_id").alias("_ct"))
+        others = team_games.select(pad_game_id("game_id").alias("_og"), F.col("team_id").alias("_ot")).distinct()
+        others = others.join(in_conf, F.col("_ot") == F.col("_ct"), "left_semi")
+        out = out.join(others, (pad_game_id("game_id") == F.col("_og")) & (F.col("team_id") != F.col("_ot")), "left_semi")
+    if not _off(player_id):
+        if box_scores is None:
+            raise ValueError("player_id needs the box_scores table")
+        lines = box_scores.where(F.col("player_id") == int(player_id)).select(
+            pad_game_id("game_id").alias("_pg"), F.col("team_id").alias("_pt"))
+        out = out.join(lines, (pad_game_id("game_id") == F.col("_pg")) & (F.col("team_id") == F.col("_pt")), "left_semi")
     return out
 
 

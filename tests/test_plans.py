@@ -40,3 +40,25 @@ def test_filters_reach_the_scan(spark, small_dir):
 def test_columns_are_pruned_at_the_scan(spark, small_dir):
     scan = [line for line in _plan(plays.running_score(spark, small_dir)).splitlines() if "ReadSchema" in line][0]
     assert "description" not in scan and "wctimestring" not in scan
+
+
+def test_more_game_finder_filters(spark, small_dir):
+    from hoopline.operators import filters
+    from hoopline.sources.tables import load
+
+    tg, teams, box = load(spark, small_dir, "team_games"), load(spark, small_dir, "teams"), load(spark, small_dir, "box_scores")
+    rows = tg.toPandas()
+    pre = filters.filter_games(tg, season_segment="Pre All-Star").toPandas()
+    post = filters.filter_games(tg, season_segment="Post All-Star").toPandas()
+    assert len(pre) + len(post) == len(rows)
+    league = filters.filter_games(tg, league_id="00").toPandas()
+    assert len(league) == (rows.game_id.str.zfill(10).str[:2] == "00").sum()
+    west = filters.filter_games(tg, vs_conference="West", teams=teams).toPandas()
+    conf = dict(zip(teams.toPandas().team_id, teams.toPandas().conference))
+    rows["g"] = rows.game_id.str.zfill(10)
+    teams_in_game = rows.groupby("g").team_id.apply(set).to_dict()
+    expected = rows[[any(conf.get(o) == "West" for o in teams_in_game[g] - {t}) for g, t in zip(rows.g, rows.team_id)]]
+    assert len(west) == len(expected)
+    some_player = box.where("min IS NOT NULL").first()
+    mine = filters.filter_games(tg, player_id=str(some_player["player_id"]), box_scores=box).toPandas()
+    assert len(mine) >= 1 and (mine.team_id == some_player["team_id"]).any()
