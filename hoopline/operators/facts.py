@@ -127,6 +127,22 @@ def enrich_facts(box_scores: DataFrame, team_games: DataFrame, teams: DataFrame,
     )
 
 
+def enrich_plays(plays: DataFrame, team_games: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Every event with its game date, the acting team's name and the acting player's name.
+
+    Events join the schedule on (padded game, team) after schedule repeats
+    are removed, and the dimensions on their IDs, so each event stays one row.
+    """
+    ev = plays.withColumn("_pg", pad_game_id("game_id"))
+    dates = schedule_rows(team_games).groupBy("game_id").agg(F.min(text_date("game_date")).alias("game_date"))
+    dates = dates.select(F.col("game_id").alias("_g"), "game_date")
+    t = teams.select(F.col("team_id").alias("_tt"), "team_name")
+    p = players.select(F.col("player_id").alias("_pp"), "player_name")
+    out = ev.join(dates, F.col("_pg") == F.col("_g"), "left")
+    out = out.join(t, F.col("team_id") == F.col("_tt"), "left").join(p, F.col("player_id") == F.col("_pp"), "left")
+    return out.select(*plays.columns, "game_date", "team_name", "player_name")
+
+
 def merge_measures(box_scores: DataFrame, tracking_lines: DataFrame) -> DataFrame:
     """Box line and tracking line of each (game, player) side by side (full outer)."""
     box = box_lines(box_scores).select(

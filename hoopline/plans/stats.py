@@ -149,6 +149,12 @@ def enrich_facts(spark: SparkSession, root: str) -> DataFrame:
     return facts.enrich_facts(box, sched, teams, players)
 
 
+def enrich_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Play-by-play events with game date, team name and player name."""
+    plays, sched, teams, players = _t(spark, root, "plays", "team_games", "teams", "players")
+    return facts.enrich_plays(plays, sched, teams, players)
+
+
 def merge_measures(spark: SparkSession, root: str) -> DataFrame:
     box, trk = _t(spark, root, "box_scores", "tracking_lines")
     return facts.merge_measures(box, trk)
@@ -592,3 +598,10 @@ SELECT season, player_id, group_set, group_value, count(*) AS GP, count(*) FILTE
   sum(pts) AS PTS, {sql.ratio("sum(pts)", "count(*)")} AS PTS_PER_GAME
 FROM long WHERE group_value IS NOT NULL GROUP BY season, player_id, group_set, group_value
 """
+
+ENRICH_PLAYS_SQL = f"""
+WITH d AS (SELECT game_id, min({sql.text_date("game_date")}) AS game_date FROM ({_SCHED}) GROUP BY game_id)
+SELECT p.*, d.game_date, t.team_name, pl.player_name
+FROM plays p LEFT JOIN d ON {sql.pad("p.game_id")} = d.game_id
+LEFT JOIN teams t ON p.team_id = t.team_id LEFT JOIN players pl ON p.player_id = pl.player_id
+"""
