@@ -24,8 +24,12 @@ from hoopline.sources.tables import BOX_COUNTS
 
 
 def box_lines(box_scores: DataFrame) -> DataFrame:
-    """Box lines with padded game IDs, exact repeats once."""
-    return box_scores.withColumn("game_id", pad_game_id("game_id")).distinct()
+    """Box lines with padded game IDs, exact repeats once, hash-partitioned by game.
+
+    De-duplication needs an exchange anyway; keying it by game (a bounded
+    unit) lets per-game and per-team-game steps reuse it without another.
+    """
+    return box_scores.withColumn("game_id", pad_game_id("game_id")).repartition("game_id").distinct()
 
 
 def played(lines: DataFrame) -> DataFrame:

@@ -25,14 +25,25 @@ BOX_SCORE_COUNTS = [c for c in BOX_COUNTS]
 
 
 def box_score(box_scores: DataFrame) -> DataFrame:
-    """Every player line plus one total row per (game, team) with player_id null."""
+    """Every player line plus one total row per (game, team) with player_id null.
+
+    One pass: a window over each (game, team), which the game partitioning
+    of the box lines already serves, carries the team totals, and the
+    team's first line also emits the total row.
+    """
     lines = box_lines(box_scores).withColumn("MIN", minutes_played("min"))
-    counts = [F.col(c).alias(c.upper()) for c in BOX_SCORE_COUNTS]
-    players = lines.select("game_id", "team_id", "player_id", "MIN", *counts)
-    teams = lines.groupBy("game_id", "team_id").agg(
-        F.sum("MIN").alias("MIN"), *[F.sum(c).alias(c.upper()) for c in BOX_SCORE_COUNTS]
-    ).select("game_id", "team_id", F.lit(None).cast("bigint").alias("player_id"), "MIN", *[c.upper() for c in BOX_SCORE_COUNTS])
-    return players.unionByName(teams)
+    cols = ["MIN"] + [c.upper() for c in BOX_SCORE_COUNTS]
+    lines = lines.select("game_id", "team_id", "player_id", "MIN", *[F.col(c).alias(c.upper()) for c in BOX_SCORE_COUNTS])
+    team = Window.partitionBy("game_id", "team_id")
+    first = Window.partitionBy("game_id", "team_id").orderBy(F.col("player_id").asc_nulls_first(), *cols)
+    lines = lines.withColumn("_first", F.row_number().over(first) == 1)
+    for c in cols:
+        lines = lines.withColumn(f"_t_{c}", F.sum(c).over(team))
+    player_row = F.struct(F.col("player_id").alias("player_id"), *[F.col(c).alias(c) for c in cols])
+    team_row = F.struct(F.lit(None).cast("bigint").alias("player_id"), *[F.col(f"_t_{c}").alias(c) for c in cols])
+    rows = lines.select("game_id", "team_id", F.explode(
+        F.array(player_row, F.when(F.col("_first"), team_row))).alias("r")).where(F.col("r").isNotNull())
+    return rows.select("game_id", "team_id", "r.*")
 
 
 def _team_games_all_lines(box_scores: DataFrame) -> DataFrame:
