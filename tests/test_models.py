@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
 import pandas as pd
@@ -61,8 +60,8 @@ def test_latency_quantiles_are_within_rank_error(spark, small_dir):
         assert _within_rank(raw[raw.endpoint == r.endpoint].duration_s, r.duration_q, r.q)
 
 
-def test_home_win_model_beats_the_base_rate(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def test_home_win_model_beats_the_base_rate(spark, medium_dir):
+    folder = medium_dir
     pred = models.home_win_model(spark, folder).toPandas()
     feats = models.pregame_features(load(spark, folder, "team_games"), load(spark, folder, "box_scores")).toPandas()
     feats = feats[feats.label.notna()]
