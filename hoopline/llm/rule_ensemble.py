@@ -102,7 +102,7 @@ def fit_rules(labelled: DataFrame, sample_rows: int = 20_000, trees: int = 12, d
     held = sample.select("label", F.struct(*FEATURES).alias("stats"))
     marks = held.select("label", *[holds(r, F.col("stats")).cast("double").alias(f"r{i}") for i, r in enumerate(rules)])
     marks = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(marks)
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=sparsity, standardization=False, maxIter=60).fit(marks.select("label", "features"))
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=sparsity, standardization=False, maxIter=40).fit(marks.select("label", "features"))
     weights = [(r, float(w)) for r, w in zip(rules, lasso.coefficients.toArray()) if w]
     return RuleModel(float(lasso.intercept), tuple(weights))
 

@@ -32,7 +32,7 @@ _DISGUISED = re.compile(r"(?<=[^\W\d_])[013457@$!|]+(?=[^\W\d_])|(?<!\S)[013457@
 _GAPS = re.compile(r"[^\w]+|_+")
 
 #: Lengths of the word beginnings that may become entries.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 
 def fold(text: str | None) -> str:
@@ -137,7 +137,7 @@ def phrase_counts(sample: DataFrame, weights: dict[str, float]) -> DataFrame:
 def fit_lexicon(labelled: DataFrame, sample_rows: int = 20_000, entries: int = 2_000, support: int = 5) -> Lexicon:
     """Learn from rows of text and label (1: toxic), at most about ``sample_rows`` distinct texts.
 
-    An entry stands in ``support`` toxic texts or more and is at least ten times as likely there as in
+    An entry stands in ``support`` toxic texts or more and is at least twenty times as likely there as in
     clean ones; ``entries`` bounds their number. Phrases that hold an entry and are usual in clean texts
     become exceptions. Without rows of both labels the lexicon is empty and every text scores low.
     """
@@ -152,7 +152,7 @@ def fit_lexicon(labelled: DataFrame, sample_rows: int = 20_000, entries: int = 2
         return Lexicon({})
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     ranked = term_counts(sample).where(F.col("toxic") >= support).withColumn("weight", odds)
-    ranked = ranked.where(F.col("weight") >= math.log(10)).orderBy(F.desc("toxic"), F.length("term"), "term")
+    ranked = ranked.where(F.col("weight") >= math.log(20)).orderBy(F.desc("toxic"), F.length("term"), "term")
     weights: dict[str, float] = {}
     for row in ranked.limit(entries).toLocalIterator():
         heads = [row.term[: n + 1] for n in BEGINNINGS if n + 1 < len(row.term)]
