@@ -90,10 +90,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, v
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The blocks with ``first_id``, the number of ids in all shards and blocks before each."""
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("size"))  # one row per shard
+    sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("size"))  # one row per shard, so small enough to broadcast
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return blocks.join(bases, "shard").withColumn("first_id", F.col("base") + F.col("start")).drop("base")
+    return blocks.join(F.broadcast(bases), "shard").withColumn("first_id", F.col("base") + F.col("start")).drop("base")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -12,8 +12,11 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Remembered words per worker; at about 200 bytes each this bounds the memory to 100 MB.
-REMEMBERED = 500_000
+#: Remembered words per worker; at about 200 bytes each this bounds the memory to 250 MB.
+REMEMBERED = 1_200_000
+
+#: Marks that a tokenizer parts from the letter before them.
+MARKS = frozenset(".,;:!?")
 
 _encoders: dict[str, ChunkEncoder] = {}
 
@@ -31,7 +34,13 @@ class ChunkEncoder(dict):
         self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes | None:
-        ids = None if not word or word[0].isspace() or word[-1].isspace() else self.whole(f" {word}")
+        if not word or word[0].isspace() or word[-1].isspace():
+            ids = None
+        elif word[-1] in MARKS and word[-2:-1].isalpha():
+            before = self[word[:-1]]
+            ids = before and before + self.whole(word[-1])
+        else:
+            ids = self.whole(f" {word}")
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids
