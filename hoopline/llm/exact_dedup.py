@@ -55,4 +55,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; rows without a doc_id cannot be named as
     copies and stay too. See ``copy_groups`` for the other rules."""
     copies = copy_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])

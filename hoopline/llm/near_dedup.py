@@ -180,7 +180,8 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
             sets = [shingle_set(t.as_py(), words, hashes).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["family"], batch["blocks"], batch["doc_id"], pa.array(sets, pa.binary())], ["family", "blocks", "doc_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(families, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = texts.join(families.hint("merge"), "doc_id")  # families grow with the documents
     sets = texts.select("family", "blocks", "doc_id", "text").mapInArrow(
         full_sets, "family bigint, blocks bigint, doc_id bigint, shingles binary"
     )
@@ -246,4 +247,4 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near copies, with all its columns; see ``near_copies``."""
     copies = near_copies(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
