@@ -25,10 +25,11 @@ def text_hash(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary"))
 
 
-def labelled(spark: SparkSession, root: str, label: str, learn: Column) -> DataFrame:
-    """text and label of the documents that may be learned from."""
-    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(learn)
-    return documents(spark, root).join(labels.select("doc_id", F.col(label).alias("label")), "doc_id").select("text", "label")
+def labelled(spark: SparkSession, root: str, label: str, learn: Column, rows: int = 20_000) -> DataFrame:
+    """text and label of a fixed random choice of at most ``rows`` documents that may be learned from."""
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(learn & F.col(label).isNotNull())
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", F.col(label).alias("label"))
+    return documents(spark, root).join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def quality_model(spark: SparkSession, root: str) -> rule_ensemble.RuleModel:
