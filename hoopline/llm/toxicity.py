@@ -49,7 +49,7 @@ class Lexicon:
 
     weights: dict[str, float]
     exceptions: tuple[str, ...] = ()
-    curve: tuple[float, float, float] = (-4.0, 1.0, 0.0)
+    curve: tuple[float, float, float] = (-2.0, 1.0, 0.5)
 
     def automaton(self) -> ahocorasick.Automaton:
         machine = ahocorasick.Automaton()
