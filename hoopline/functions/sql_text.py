@@ -30,6 +30,11 @@ def ratio(n: str, d: str) -> str:
 
 BOX_LINES = f"SELECT DISTINCT * REPLACE ({pad('game_id')} AS game_id) FROM box_scores"
 SCHEDULE_ROWS = f"SELECT DISTINCT * REPLACE ({pad('game_id')} AS game_id) FROM team_games"
+SCHEDULE_ROWS = (
+    f"SELECT * FROM ({SCHEDULE_ROWS}) QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY season_id NULLS FIRST, "
+    "team_abbreviation NULLS FIRST, team_name NULLS FIRST, game_date NULLS FIRST, matchup NULLS FIRST, wl NULLS FIRST, "
+    "season NULLS FIRST, season_type NULLS FIRST) = 1"
+)
 
 
 def clock_seconds(c: str) -> str:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.functions.json_text import one_json_value
 from hoopline.functions.names import snake_case
 
 # Per-request columns carried next to the parsed body.
@@ -62,7 +63,7 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     and ``rows`` (each row an array of variants, null when not an array).
     The body text itself is dropped. ``with_kinds`` adds the cell kinds.
     """
-    doc = envelopes.withColumn("doc", F.expr("try_parse_json(body)"))
+    doc = envelopes.withColumn("doc", one_json_value(envelopes.sparkSession, "body"))
     doc = doc.withColumn("parsed", F.col("doc").isNotNull()).withColumn(
         "is_object",
         F.when(F.col("parsed"), F.col("body").rlike(r"^[ \t\n\r]*\{")),

@@ -40,9 +40,15 @@ def regular_season(df: DataFrame, game_id: str = "game_id") -> DataFrame:
     return df.where(season_type_digit(game_id) == "2")
 
 
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: of rows that disagree, the smallest in column order (nulls first)."""
+    rest = F.min(F.struct(*[c for c in df.columns if c not in keys])).alias("_rest")
+    return df.groupBy(*keys).agg(rest).select(*[c if c in keys else f"_rest.{c}" for c in df.columns])
+
+
 def schedule_rows(team_games: DataFrame) -> DataFrame:
-    """Schedule rows with padded game IDs, exact repeats once."""
-    return team_games.withColumn("game_id", pad_game_id("game_id")).distinct()
+    """Schedule rows with padded game IDs, one per game and team, so that joins never multiply facts."""
+    return one_per_key(team_games.withColumn("game_id", pad_game_id("game_id")), ["game_id", "team_id"])
 
 
 def schedule_home_away(team_games: DataFrame) -> DataFrame:
@@ -152,10 +158,12 @@ def merge_measures(box_scores: DataFrame, tracking_lines: DataFrame) -> DataFram
     box = box_lines(box_scores).select(
         "season", "game_id", "player_id", "team_id", "pts", minutes_played("min").alias("min")
     )
+    box = one_per_key(box, ["game_id", "player_id"])
     trk = tracking_lines.withColumn("game_id", pad_game_id("game_id")).distinct().select(
         F.col("season").alias("t_season"), F.col("game_id").alias("t_game"), F.col("player_id").alias("t_player"),
         F.col("team_id").alias("t_team"), F.col("min").alias("trk_min"), "dist_feet", "touches",
     )
+    trk = one_per_key(trk, ["t_game", "t_player"])
     j = box.join(trk, (F.col("game_id") == F.col("t_game")) & (F.col("player_id") == F.col("t_player")), "full")
     return j.select(
         F.coalesce("season", "t_season").alias("season"),

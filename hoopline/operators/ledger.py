@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.functions.json_text import one_json_value
 from hoopline.functions.columns import pad_game_id
 
 LEDGER_SCHEMA = "domain string, key string, completed_at timestamp"
@@ -79,8 +80,8 @@ def manifest_rows(manifests: DataFrame) -> DataFrame:
     an object are dropped; a value that is not an ISO-8601 time gives a null
     time.
     """
-    doc = manifests.select(
-        "path", F.expr("try_variant_get(try_parse_json(body), '$', 'map<string,variant>')").alias("doms"))
+    doc = manifests.select("path", one_json_value(manifests.sparkSession, "body").alias("doc"))
+    doc = doc.select("path", F.expr("try_variant_get(doc, '$', 'map<string,variant>')").alias("doms"))
     doms = doc.where(F.col("doms").isNotNull()).select("path", F.explode("doms").alias("domain", "v"))
     doms = doms.select("path", "domain", F.expr("try_variant_get(v, '$', 'map<string,variant>')").alias("keys"))
     rows = doms.where(F.col("keys").isNotNull()).select("path", "domain", F.explode("keys").alias("key", "t"))

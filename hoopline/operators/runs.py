@@ -174,7 +174,7 @@ def run_traces(log_lines: DataFrame) -> DataFrame:
     """Per correlation ID: first and last time, lines, warnings, errors and failed-game lines."""
     parsed = log_lines.where(F.col("line").rlike(LOG_PATTERN)).select(
         # Log times are UTC whatever the session time zone.
-        F.to_timestamp(F.concat(F.regexp_extract("line", LOG_PATTERN, 1), F.lit("Z")), "yyyy-MM-dd'T'HH:mm:ssX").alias("ts"),
+        F.try_to_timestamp(F.concat(F.regexp_extract("line", LOG_PATTERN, 1), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("ts"),
         F.regexp_extract("line", LOG_PATTERN, 2).alias("level"),
         F.regexp_extract("line", LOG_PATTERN, 3).alias("run_id"),
         F.regexp_extract("line", LOG_PATTERN, 5).alias("message"),

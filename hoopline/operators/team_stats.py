@@ -241,7 +241,8 @@ def standings_by_date(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     daily = rows.groupBy("season", "conference", "team_id", "game_date").agg(
         F.count_if(F.col("wl") == "W").alias("_dw"), F.count_if(F.col("wl") == "L").alias("_dl")
     )
-    dates = rows.select("season", F.col("game_date").alias("as_of")).distinct()
+    # Days on which only teams without a conference played count too.
+    dates = _regular_schedule(team_games).select("season", text_date("game_date").alias("as_of")).distinct()
     season_teams = rows.select("season", "conference", "team_id").distinct()
     grid = season_teams.join(dates, "season")
     # Each (team, as_of) takes the daily rows dated on or before it: the grid
@@ -268,7 +269,8 @@ def scoreboard(team_games: DataFrame, box_scores: DataFrame) -> DataFrame:
     g = scored_games(team_games, box_scores)
     both = F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
     lo, hi = F.least("home_team_id", "away_team_id"), F.greatest("home_team_id", "away_team_id")
-    g = g.withColumn("_lo", F.when(both, lo)).withColumn("_hi", F.when(both, hi))
+    # A game with a missing side is a pair of its own, so such games never share a task.
+    g = g.withColumn("_lo", F.when(both, lo).otherwise(F.xxhash64("game_id"))).withColumn("_hi", F.when(both, hi))
     pair = Window.partitionBy("_lo", "_hi").orderBy("game_date", "game_id")
     scored = both & F.col("home_pts").isNotNull() & F.col("away_pts").isNotNull()
     home_won = F.when(scored & (F.col("home_pts") > F.col("away_pts")), 1).otherwise(0)

@@ -392,7 +392,8 @@ def isolate_failures(spark: SparkSession, root: str) -> DataFrame:
     envs = _envelopes(spark, root)
     seasons = envs.where(F.col("endpoint").isin(BOX_ENDPOINT, PLAYS_ENDPOINT)).select(
         pad_game_id("game_id").alias("game_id"), "season").groupBy("game_id").agg(F.min("season").alias("season"))
-    checks = game_checks(envs).withColumn("reason", _game_reason())
+    # A response that names no game belongs to none, so it can neither pass nor be quarantined.
+    checks = game_checks(envs).where("game_id is not null").withColumn("reason", _game_reason())
     out = checks.join(seasons, "game_id", "left").select(
         "game_id", "season", F.col("reason").isNull().alias("good"), "reason")
     folder = run_folder(spark, "quarantine")

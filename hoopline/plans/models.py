@@ -165,17 +165,17 @@ def win_probability(spark: SparkSession, root: str) -> DataFrame:
     """Home win probability after every play, from margin and time left (logistic model).
 
     Trained on finished games of the seasons before the latest one; every
-    event of every game is scored.
+    event of every game is scored. Without an earlier season there is nothing
+    to learn from and the probabilities are null.
     """
     ev = ingame_features(load(spark, root, "plays"))
     assembler = VectorAssembler(inputCols=["margin", "scaled_margin", "seconds_left"], outputCol="features")
     data = assembler.transform(ev)
-    latest = ev.agg(F.max("season")).first()[0]
+    latest = load(spark, root, "plays").agg(F.max("season")).first()[0]
     train = data.where(F.col("label").isNotNull() & (F.col("season") < latest))
-    if train.limit(1).count() == 0:
-        train = data.where(F.col("label").isNotNull())
+    places = ["season", "game_id", "eventnum", "period", "pctimestring", F.col("home_score").cast("bigint"), F.col("away_score").cast("bigint")]
+    if train.isEmpty():
+        return ev.select(*places, F.lit(None).cast("double").alias("p_home_win"))
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(train)
     pred = model.transform(data)
-    return pred.select(
-        "season", "game_id", "eventnum", "period", "pctimestring", F.col("home_score").cast("bigint"),
-        F.col("away_score").cast("bigint"), vector_to_array("probability")[1].alias("p_home_win"))
+    return pred.select(*places, vector_to_array("probability")[1].alias("p_home_win"))

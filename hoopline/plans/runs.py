@@ -94,9 +94,9 @@ RUN_TRACES_SQL = r"""
 WITH p AS (SELECT regexp_extract(line, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}) (DEBUG|INFO|WARNING|ERROR|CRITICAL) corr=([^ ]+) ([^ ]+) (.*)$',
     ['ts', 'level', 'run_id', 'logger', 'message']) AS m FROM log_lines
   WHERE regexp_matches(line, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}) (DEBUG|INFO|WARNING|ERROR|CRITICAL) corr=([^ ]+) ([^ ]+) (.*)$'))
-SELECT m.run_id AS run_id, min(CAST(m.ts AS TIMESTAMP)) AS first_ts, max(CAST(m.ts AS TIMESTAMP)) AS last_ts,
+SELECT m.run_id AS run_id, min(TRY_CAST(m.ts AS TIMESTAMP)) AS first_ts, max(TRY_CAST(m.ts AS TIMESTAMP)) AS last_ts,
   count(*) AS lines, count(*) FILTER (WHERE m.level = 'WARNING') AS warnings,
   count(*) FILTER (WHERE m.level IN ('ERROR', 'CRITICAL')) AS errors,
   count(*) FILTER (WHERE starts_with(m.message, 'game ') AND contains(m.message, ' failed')) AS failed_games
-FROM p GROUP BY m.run_id
+FROM p WHERE TRY_CAST(m.ts AS TIMESTAMP) IS NOT NULL GROUP BY m.run_id
 """

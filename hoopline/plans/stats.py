@@ -506,8 +506,11 @@ LEFT JOIN teams t ON l.team_id = t.team_id LEFT JOIN players p ON l.player_id =
 """
 
 MERGE_MEASURES_SQL = f"""
-WITH b AS ({_LINES}),
-t AS (SELECT DISTINCT * REPLACE ({sql.pad("game_id")} AS game_id) FROM tracking_lines)
+WITH b AS (SELECT * FROM ({_LINES}) QUALIFY row_number() OVER (PARTITION BY game_id, player_id
+  ORDER BY season NULLS FIRST, team_id NULLS FIRST, pts NULLS FIRST, {sql.minutes("min")} NULLS FIRST) = 1),
+t AS (SELECT * REPLACE ({sql.pad("game_id")} AS game_id) FROM tracking_lines QUALIFY row_number() OVER (
+  PARTITION BY {sql.pad("game_id")}, player_id
+  ORDER BY season NULLS FIRST, team_id NULLS FIRST, min NULLS FIRST, dist_feet NULLS FIRST, touches NULLS FIRST) = 1)
 SELECT coalesce(b.season, t.season) AS season, coalesce(b.game_id, t.game_id) AS game_id,
   coalesce(b.player_id, t.player_id) AS player_id, coalesce(b.team_id, t.team_id) AS team_id, b.pts,
   {sql.minutes("b.min")} AS min, t.min AS trk_min, t.dist_feet, t.touches

@@ -6,6 +6,7 @@ statistics service returns, including damaged ones.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import json
 
@@ -30,53 +31,49 @@ def rs(name, headers, rows):
     return {"name": name, "headers": headers, "rowSet": rows}
 
 
-CASES = {
-    "single": body([rs("LeagueDashPlayerStats", ["PLAYER_ID", "PLAYER_NAME", "TEAM_ID", "PTS"],
-                       [[1, "Zoë Ärnlund", 10, 20.5], [2, "O'Dell", 10, 3.0], [3, "Ngu", 11, 0.5]])]),
-    "two": body([rs("PlayerStats", ["GAME_ID", "PLAYER_ID", "TEAM_ID", "PTS"], [["0022400001", 1, 10, 7], ["0022400001", 2, 11, 9]]),
-                 rs("TeamStats", ["GAME_ID", "TEAM_ID", "PTS"], [["0022400001", 10, 7], ["0022400001", 11, 9]])]),
-    "empty": body([rs("LeagueDashPlayerStats", ["PLAYER_ID", "PTS"], [])]),
-    "singular": body(rs("SeasonTotalsRegularSeason", ["PLAYER_ID", "SEASON_ID", "PTS"], [[1, "22023", 5], [2, "22023", 6]]),
-                     key="resultSet"),
-    "repeated": body([rs("X", ["A"], [[1]]), rs("X", ["A"], [[2]]), rs("X", ["A"], [[3]])]),
-    "nested": body([rs("BadTable", ["ID", "META"], [[1, {"k": 1}], [2, [1, 2]]])]),
-    "ragged": body([rs("BadShape", ["A", "B", "C"], [[1, 2], [1, 2, 3]])]),
-    "none": body(None),
-    "invalid": '{"resource": "x", "resultSets": [',
-    "not_object": "[1, 2, 3]",
-    "null_entries": body([None, "text", rs("Good", ["A"], [[1]])]),
-    "plural_null": body(None, extra={"resultSets": None, "resultSet": rs("Good", ["A"], [[1]])}),
-    "numeric_header": body([rs("Bad", ["A", 5], [[1, 2]])]),
-    "json_looking_text": body([rs("Fine", ["A", "B"], [[1, '{"k": 1}']])]),
-    "bad_name": body([{"name": "", "headers": ["A"], "rowSet": []}]),
-    "bad_rowset": body([{"name": "N", "headers": ["A"], "rowSet": {"x": 1}}]),
-    "second_set_bad": body([rs("Good", ["A"], [[1]]), rs("Bad", ["A"], [[1], [{"deep": True}]])]),
+#: A sound response, made up for the tests.
+SOUND = {
+    "resource": "x",
+    "parameters": {},
+    "resultSets": [
+        rs("ShotZones", ["GAME_ID", "ZONE", "MADE"], [["0022400007", "rim", 11], ["0022400007", "corner", 3], ["0022400007", "{}", 0]]),
+        rs("HustleTotals", ["GAME_ID", "SCREENS", "DEFLECTIONS"], [["0022400007", 9, 4.5]]),
+    ],
 }
 
-EXPECTED_FAULTS = {
-    "single": (None, None, None),
-    "two": (None, None, None),
-    "empty": (None, None, None),
-    "singular": (None, None, None),
-    "repeated": (None, None, None),
-    "nested": ("nested_cell", 0, None),
-    "ragged": ("bad_row", 0, 0),
-    "none": ("bad_container", None, None),
-    "invalid": ("invalid_json", None, None),
-    "not_object": ("not_object", None, None),
-    "null_entries": (None, None, None),
-    "plural_null": ("bad_container", None, None),
-    "numeric_header": ("non_string_header", 0, None),
-    "json_looking_text": (None, None, None),
-    "bad_name": ("bad_name", 0, None),
-    "bad_rowset": ("bad_row_set", 0, None),
-    "second_set_bad": ("nested_cell", 1, None),
+
+def changed(change):
+    """The sound response after ``change`` has altered a copy of it, as text."""
+    doc = copy.deepcopy(SOUND)
+    change(doc, doc["resultSets"])
+    return json.dumps(doc)
+
+
+#: For each case: the body and the first fault it must be reported with (fault, set, row).
+CASES = {
+    "sound": (changed(lambda doc, sets: None), (None, None, None)),
+    "no_rows": (changed(lambda doc, sets: sets[0].update(rowSet=[])), (None, None, None)),
+    "one_set_as_object": (changed(lambda doc, sets: doc.update(resultSet=doc.pop("resultSets")[1])), (None, None, None)),
+    "same_name_thrice": (changed(lambda doc, sets: sets.extend([sets[1], sets[1]])), (None, None, None)),
+    "strays_between_sets": (changed(lambda doc, sets: sets.insert(0, 17)), (None, None, None)),
+    "object_in_second_set": (changed(lambda doc, sets: sets[1]["rowSet"][0].__setitem__(1, {"left": 5, "right": 4})), ("nested_cell", 1, None)),
+    "short_last_row": (changed(lambda doc, sets: sets[0]["rowSet"][2].pop()), ("bad_row", 0, 2)),
+    "sets_missing": (changed(lambda doc, sets: doc.pop("resultSets")), ("bad_container", None, None)),
+    "sets_null_beside_object": (changed(lambda doc, sets: doc.update(resultSets=None, resultSet=sets[0])), ("bad_container", None, None)),
+    "header_is_number": (changed(lambda doc, sets: sets[1]["headers"].__setitem__(0, 1)), ("non_string_header", 1, None)),
+    "name_is_empty": (changed(lambda doc, sets: sets[1].update(name="")), ("bad_name", 1, None)),
+    "rows_are_text": (changed(lambda doc, sets: sets[0].update(rowSet="none")), ("bad_row_set", 0, None)),
+    "cut_off": (json.dumps(SOUND)[:-40], ("invalid_json", None, None)),
+    "text_after_value": (json.dumps(SOUND) + " ok", ("invalid_json", None, None)),
+    "two_values": (json.dumps(SOUND) + ', "~end~"', ("invalid_json", None, None)),
+    "repeated_key": ('{"resource": "first", ' + json.dumps(SOUND)[1:], (None, None, None)),
+    "a_number": ("12", ("not_object", None, None)),
 }
 
 
 @pytest.fixture(scope="module")
 def archive(spark):
-    rows = [(k, "boxscoretraditionalv2", "2023-24", None, "{}", T0, b) for k, b in CASES.items()]
+    rows = [(k, "boxscoretraditionalv2", "2023-24", None, "{}", T0, b) for k, (b, _) in CASES.items()]
     schema = "envelope_id string, endpoint string, season string, game_id string, params string, fetched_at timestamp, body string"
     return spark.createDataFrame(rows, schema)
 
@@ -89,31 +86,32 @@ def checked(archive):
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_first_fault(checked, case):
     r = checked[case]
-    assert (r["fault"], r["fault_set"], r["fault_row"]) == EXPECTED_FAULTS[case]
-    assert r["valid"] == (EXPECTED_FAULTS[case][0] is None)
+    fault = CASES[case][1]
+    assert (r["fault"], r["fault_set"], r["fault_row"]) == fault
+    assert r["valid"] == (fault[0] is None)
 
 
 def test_parse_flags(checked):
-    assert checked["invalid"]["parsed"] is False and checked["invalid"]["is_object"] is None
-    assert checked["not_object"]["parsed"] is True and checked["not_object"]["is_object"] is False
-    assert checked["single"]["resource"] == "x"
+    for case in ("cut_off", "text_after_value", "two_values"):
+        assert checked[case]["parsed"] is False and checked[case]["is_object"] is None
+    assert checked["a_number"]["parsed"] is True and checked["a_number"]["is_object"] is False
+    assert checked["repeated_key"]["resource"] == "x"
 
 
 def test_result_set_listing(archive):
     sets = {(r["envelope_id"], r["set_pos"]): r for r in env.result_sets(env.parse_envelopes(archive)).collect()}
     # Non-object entries are dropped before numbering; the plural key wins even when null.
-    assert sets[("null_entries", 0)]["name"] == "Good" and ("null_entries", 1) not in sets
-    assert ("plural_null", 0) not in sets
-    assert sets[("singular", 0)]["source"] == "resultSet"
-    assert sets[("empty", 0)]["row_count"] == 0 and sets[("empty", 0)]["header_count"] == 2
-    assert sets[("bad_rowset", 0)]["row_count"] is None
+    assert sets[("strays_between_sets", 0)]["name"] == "ShotZones" and ("strays_between_sets", 2) not in sets
+    assert ("sets_null_beside_object", 0) not in sets
+    assert sets[("one_set_as_object", 0)]["source"] == "resultSet"
+    assert sets[("no_rows", 0)]["row_count"] == 0 and sets[("no_rows", 0)]["header_count"] == 3
+    assert sets[("rows_are_text", 0)]["row_count"] is None
 
 
 def test_repeated_names_are_suffixed(archive):
     valid = env.with_validation(env.parse_envelopes(archive)).where("valid")
     names = {(r["envelope_id"], r["set_pos"]): r["table_name"] for r in env.uniquified(valid).collect()}
-    assert [names[("repeated", i)] for i in range(3)] == ["x", "x_2", "x_3"]
-    assert names[("single", 0)] == "league_dash_player_stats"
+    assert [names[("same_name_thrice", i)] for i in range(4)] == ["shot_zones", "hustle_totals", "hustle_totals_2", "hustle_totals_3"]
 
 
 def test_snake_case_examples(spark):
