@@ -2,12 +2,13 @@
 
 A BPE tokenizer of the ``tokenizers`` library never joins characters across a space that follows a
 visible character, so a text may be cut there and its pieces encoded on their own. Most pieces are
-words seen before; remembering their ids is many times faster than encoding every text in full.
+words seen before, whose ids are remembered; a text's new words are encoded together in one call.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,38 +16,44 @@ from tokenizers import Tokenizer
 #: Remembered words per worker; at about 200 bytes each this bounds the memory to 250 MB.
 REMEMBERED = 1_200_000
 
-#: Marks that a tokenizer parts from the letter before them.
-MARKS = frozenset(".,;:!?")
+#: A control character that parts the new words of a text; no other character's ids hold its id.
+MARK = "\x01"
 
 _encoders: dict[str, ChunkEncoder] = {}
 
 
-class ChunkEncoder(dict):
-    """Maps a word (without the space before it) to its ids as little-endian unsigned 32-bit bytes.
+class ChunkEncoder:
+    """Ids as little-endian unsigned 32-bit bytes, by a tokenizer file.
 
-    The ids of a word whose edges are white space depend on its neighbours; it maps to None.
+    ``known`` maps a word (without the space before it) to its ids. The ids of a word whose edges are
+    white space depend on its neighbours; it maps to None.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes | None:
-        if not word or word[0].isspace() or word[-1].isspace():
-            ids = None
-        elif word[-1] in MARKS and word[-2:-1].isalpha():
-            before = self[word[:-1]]
-            ids = before and before + self.whole(word[-1])
-        else:
-            ids = self.whole(f" {word}")
-        if len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.known: dict[str, bytes | None] = {}
+        self.mark = self.ids(f" {MARK}")
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of new words."""
+        plain = []
+        for word in words:
+            if not word or word[0].isspace() or word[-1].isspace():
+                self.known[word] = None
+            elif MARK in word:
+                self.known[word] = self.ids(f" {word}").tobytes()
+            else:
+                plain.append(word)
+        if plain:
+            ids = self.ids("".join(f" {word} {MARK}" for word in plain))
+            ends = (np.flatnonzero(ids == self.mark[-1]) + 1) * 4
+            starts, joined, tail = [0, *ends[:-1].tolist()], ids.tobytes(), 4 * len(self.mark)
+            self.known.update((w, joined[a : b - tail]) for w, a, b in zip(plain, starts, ends.tolist(), strict=True))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` exactly as the tokenizer gives them for the whole of it; null is empty."""
@@ -54,11 +61,14 @@ class ChunkEncoder(dict):
             return b""
         first, *words = text.split(" ")
         if first[-1:].isspace():
-            return self.whole(text)
-        found = list(map(self.__getitem__, words))
+            return self.ids(text).tobytes()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.learn(set(words).difference(self.known))
+        found = list(map(self.known.__getitem__, words))
         if None in found:
-            return self.whole(text)
-        return self.whole(first) + b"".join(found)
+            return self.ids(text).tobytes()
+        return self.ids(first).tobytes() + b"".join(found)
 
 
 def encoder(path: str) -> ChunkEncoder:
