@@ -281,37 +281,34 @@ def lineup_duos(stints: DataFrame) -> DataFrame:
     return lineup_groups(stints, 2)
 
 
-def on_off_splits(stints: DataFrame, box_scores: DataFrame) -> DataFrame:
+def team_clutch_totals(plays: DataFrame) -> DataFrame:
+    """Clutch points for and against per (season, team_id), from the scoring events of its regular-season games."""
+    clutch = F.sum(F.when(F.col("is_clutch"), F.col("pts")).otherwise(0))
+    teams = clutch_events(plays).where(F.col("team_id").isNotNull()).groupBy("season", "game_id", "team_id").agg(clutch.alias("own"))
+    game = F.sum("own").over(Window.partitionBy("season", "game_id"))  # two teams a game
+    return teams.withColumn("other", game - F.col("own")).groupBy("season", "team_id").agg(
+        F.sum("own").alias("team_for"), F.sum("other").alias("team_against"))
+
+
+def on_off_splits(stints: DataFrame, box_scores: DataFrame, plays: DataFrame) -> DataFrame:
     """Clutch points for and against per player with the player on and off court.
 
-    Each stint emits six rows, its five players and one team row (player_id
-    null), so on-court sums and the team's clutch totals come from a single
-    aggregation over the stints; off-court values are the team's totals
-    minus the on-court ones.
+    On-court sums come from the stints. The team's totals come from the events
+    themselves, so that games whose fives are unknown count as off court, and
+    off-court values are the totals minus the on-court sums.
     """
-    rows = stints.select("season", "team_id", "clutch_for", "clutch_against",
-                         F.explode(F.concat(F.col("players").cast("array<bigint>"),
-                                            F.array(F.lit(None).cast("bigint")))).alias("player_id"))
-    sums = rows.groupBy("season", "team_id", "player_id").agg(
-        F.sum("clutch_for").alias("f"), F.sum("clutch_against").alias("a"))
-    roster = played(box_lines(box_scores)).select("season", "team_id", "player_id").distinct()
-    # The played roster, the on-court sums and the team row of each team-season
-    # meet in one window over that team-season (bounded by its roster).
-    both = roster.withColumn("_listed", F.lit(True)).join(sums, ["season", "team_id", "player_id"], "full")
-    team = Window.partitionBy("season", "team_id")
-    both = both.withColumn("_tf", F.max(F.when(F.col("player_id").isNull(), F.col("f"))).over(team)).withColumn(
-        "_ta", F.max(F.when(F.col("player_id").isNull(), F.col("a"))).over(team))
-    j = both.where(F.col("_listed")).select(
-        "season", "team_id", "player_id", F.col("f").alias("ON_PTS_FOR"), F.col("a").alias("ON_PTS_AGAINST"), "_tf", "_ta")
-    j = j.fillna(0, ["ON_PTS_FOR", "ON_PTS_AGAINST", "_tf", "_ta"])
-    return j.select(
-        "season", "team_id", "player_id",
-        F.col("ON_PTS_FOR").cast("bigint").alias("ON_PTS_FOR"), F.col("ON_PTS_AGAINST").cast("bigint").alias("ON_PTS_AGAINST"),
-        (F.col("ON_PTS_FOR") - F.col("ON_PTS_AGAINST")).cast("bigint").alias("ON_PLUS_MINUS"),
-        (F.col("_tf") - F.col("ON_PTS_FOR")).cast("bigint").alias("OFF_PTS_FOR"),
-        (F.col("_ta") - F.col("ON_PTS_AGAINST")).cast("bigint").alias("OFF_PTS_AGAINST"),
-        ((F.col("_tf") - F.col("ON_PTS_FOR")) - (F.col("_ta") - F.col("ON_PTS_AGAINST"))).cast("bigint").alias("OFF_PLUS_MINUS"),
-    )
+    keys = ["season", "team_id", "player_id"]
+    on = stints.select("season", "team_id", F.explode("players").alias("player_id"), "clutch_for", "clutch_against")
+    on = on.groupBy(*keys).agg(F.sum("clutch_for").alias("on_for"), F.sum("clutch_against").alias("on_against"))
+    roster = played(box_lines(box_scores)).select(*keys).distinct()
+    both = roster.join(on, keys, "left").join(team_clutch_totals(plays), ["season", "team_id"], "left")
+    both = both.fillna(0, ["on_for", "on_against", "team_for", "team_against"])
+    split = lambda name, scored, allowed: [
+        scored.cast("bigint").alias(f"{name}_PTS_FOR"), allowed.cast("bigint").alias(f"{name}_PTS_AGAINST"),
+        (scored - allowed).cast("bigint").alias(f"{name}_PLUS_MINUS")]
+    on_for, on_against = F.col("on_for"), F.col("on_against")
+    return both.select(
+        *keys, *split("ON", on_for, on_against), *split("OFF", F.col("team_for") - on_for, F.col("team_against") - on_against))
 
 
 def approx_distinct_lineups(stints: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -51,7 +51,7 @@ def lineup_quartets(spark: SparkSession, root: str) -> DataFrame:
 
 def on_off_splits(spark: SparkSession, root: str) -> DataFrame:
     """Clutch on/off splits over regular-season games."""
-    return ops.on_off_splits(stints(spark, root, regular_only=True), load(spark, root, "box_scores"))
+    return ops.on_off_splits(stints(spark, root, regular_only=True), load(spark, root, "box_scores"), load(spark, root, "plays"))
 
 
 def approx_distinct_lineups(spark: SparkSession, root: str) -> DataFrame:

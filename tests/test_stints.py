@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
 
 from hoopline.operators import plays as ops
+from hoopline.plans.plays import on_off_splits
 from hoopline.sources.tables import load
 
 
@@ -93,10 +94,33 @@ def test_lineup_and_pair_laws(spark, small_dir):
         stints.unpersist()
 
 
-def test_on_plus_off_is_team_total(spark, small_dir):
-    stints = ops.on_court_stints(load(spark, small_dir, "plays"), load(spark, small_dir, "box_scores"), regular_only=True)
-    split = ops.on_off_splits(stints, load(spark, small_dir, "box_scores")).toPandas()
-    team = stints.toPandas().groupby(["season", "team_id"])[["clutch_for", "clutch_against"]].sum()
-    j = split.join(team, on=["season", "team_id"], how="left").fillna(0)
-    assert ((j.ON_PTS_FOR + j.OFF_PTS_FOR) == j.clutch_for).all()
-    assert ((j.ON_PTS_AGAINST + j.OFF_PTS_AGAINST) == j.clutch_against).all()
+def _clutch_points(folder):
+    """Clutch points by (season, team) and by opponent, counted event by event.
+
+    Points without a side leave the score as it is; points without a team are nobody's.
+    """
+    plays = pd.read_parquet(f"{folder}/plays.parquet")
+    plays["game_id"] = plays.game_id.str.zfill(10)
+    plays = plays[plays.game_id.str[2] == "2"].drop_duplicates(["game_id", "eventnum"]).sort_values("eventnum")
+    totals = Counter()
+    for _, game in plays.groupby("game_id"):
+        teams, margin = set(game.team_id.dropna()), 0
+        for e in game.itertuples():
+            late = e.period >= 4 and isinstance(e.pctimestring, str) and sum(
+                float(n) * k for n, k in zip(e.pctimestring.split(":"), (60, 1))) <= 300
+            if e.team_id in teams and late and abs(margin) <= 5:
+                for team in teams:
+                    totals[e.season, team, "for" if team == e.team_id else "against"] += e.pts
+            margin += {True: e.pts, False: -e.pts}.get(e.is_home, 0)
+    return totals
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_on_plus_off_is_the_points_of_the_events(spark, request, which):
+    folder = request.getfixturevalue(which)
+    totals = _clutch_points(folder)
+    split = on_off_splits(spark, folder).toPandas()
+    assert len(split) and sum(totals.values())
+    for r in split.itertuples():
+        assert r.ON_PTS_FOR + r.OFF_PTS_FOR == totals[r.season, r.team_id, "for"]
+        assert r.ON_PTS_AGAINST + r.OFF_PTS_AGAINST == totals[r.season, r.team_id, "against"]
