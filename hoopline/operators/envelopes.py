@@ -314,8 +314,8 @@ def nested_cells(parsed: DataFrame) -> DataFrame:
     )
 
 
-def column_types(valid: DataFrame) -> DataFrame:
-    """Per (endpoint, table_name, header): the Spark type of its pooled cells.
+def column_types(valid: DataFrame, pool: tuple[str, ...] = ("endpoint", "table_name", "header")) -> DataFrame:
+    """Per (endpoint, table_name, header), or per ``pool``: the Spark type of its pooled cells.
 
     Each set-header summarises its cells as a bit mask of kinds inside the
     row, so only one small row per column crosses the shuffle.
@@ -337,7 +337,7 @@ def column_types(valid: DataFrame) -> DataFrame:
         F.col("c.pos").alias("pos"),
         F.col("c.mask").alias("mask"),
     )
-    agg = per_header.groupBy("endpoint", "table_name", "header").agg(
+    agg = per_header.groupBy(*pool).agg(
         F.bit_or("mask").alias("mask"), F.min("pos").alias("first_pos")
     )
     seen = F.col("mask").bitwiseAND(F.lit(0b111110))  # ignore the null kind
@@ -348,7 +348,7 @@ def column_types(valid: DataFrame) -> DataFrame:
         .when(seen == (1 << KIND_BOOL), "boolean")
         .otherwise("string")
     )
-    return agg.select("endpoint", "table_name", "header", spark_type.alias("spark_type"), "first_pos")
+    return agg.select(*pool, spark_type.alias("spark_type"), "first_pos")
 
 
 def primary_sets(valid: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ load the unit again, and ``drop_pending_rows`` makes that reload replace the
 earlier rows instead of repeating them.
 
 A warehouse folder holds ``tables/<name>`` (Parquet, partitioned by season),
-``ledger`` (append-only marks), ``quarantine`` (failed games with reasons)
-and ``work`` (per-run materialised plans).
+``ledger`` (append-only marks), ``quarantine`` (failed games with reasons),
+``reports`` (what became of each season) and ``work`` (per-run materialised
+plans).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hoopline.functions import sql_text as sql
 from hoopline.functions.columns import pad_game_id
@@ -83,6 +85,10 @@ class Warehouse:
     def quarantine_path(self) -> str:
         return f"{self.root.rstrip('/')}/quarantine"
 
+    @property
+    def reports_path(self) -> str:
+        return f"{self.root.rstrip('/')}/reports"
+
     def work(self, label: str) -> str:
         return f"{self.root.rstrip('/')}/work/{label}-{uuid.uuid4().hex[:8]}"
 
@@ -103,8 +109,8 @@ def primary_schema(primary: DataFrame, endpoint: str) -> list[tuple[str, str]]:
     Only one small row per header reaches the driver.
     """
     as_sets = primary.select("endpoint", F.array(F.col("s")).alias("sets"))
-    types = env.column_types(as_sets).groupBy("header").agg(F.first("spark_type").alias("t"), F.min("first_pos").alias("p"))
-    found = {r["header"]: (r["t"], r["p"]) for r in types.collect() if r["header"] is not None}
+    types = env.column_types(as_sets, pool=("header",)).collect()
+    found = {r["header"]: (r["spark_type"], r["first_pos"]) for r in types if r["header"] is not None}
     order = HEADER_ORDER.get(endpoint, [])
     known = [h for h in order if h in found]
     extra = sorted((h for h in found if h not in order), key=lambda h: found[h][1])
@@ -137,8 +143,11 @@ def _checked_bodies(envelopes: DataFrame, winners: DataFrame, endpoint: str) ->
     return env.with_validation(env.parse_envelopes(winning_bodies(envelopes, winners, endpoint)))
 
 
+REPORT_SCHEMA = "endpoint string, season string, status string, rows_written bigint, fault string, table_name string"
+
+
 def load_season_dataset(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, endpoint: str) -> DataFrame:
-    """Land one season-level endpoint; returns a report row per (endpoint, season).
+    """Land one season-level endpoint; returns and stores a report row per (endpoint, season).
 
     Report columns: endpoint, season, status ('skipped', 'rejected',
     'written'), rows_written, fault, table_name.
@@ -162,7 +171,7 @@ def load_season_dataset(spark: SparkSession, envelopes: DataFrame, wh: Warehouse
         rows = env.bind_rows(prim, columns, ["season"]).drop("row_pos")
         if endpoint == "leaguedashlineups" and "GROUP_ID" in rows.columns:
             rows = rows.withColumn("GROUP_ID", canonical_group_id(F.col("GROUP_ID")))
-        sinks.write_table(rows, wh.table(table))
+        merge_into_table(spark, wh, table, rows)
         marks = spark.createDataFrame([(s,) for s in written], "season string").select(
             F.concat(F.lit(endpoint + ":"), F.col("season")).alias("key"))
         wh.append_marks(L.marks(marks, "key", domain, now_utc()))
@@ -171,15 +180,18 @@ def load_season_dataset(spark: SparkSession, envelopes: DataFrame, wh: Warehouse
     for r in report:
         status = "skipped" if r["skipped"] else ("written" if r["valid"] else "rejected")
         out.append((endpoint, r["season"], status, int(r["n"]) if status == "written" else None, r["fault"] if status == "rejected" else None, table))
-    return spark.createDataFrame(out, "endpoint string, season string, status string, rows_written bigint, fault string, table_name string")
+    result = spark.createDataFrame(out, REPORT_SCHEMA)
+    result.write.mode("append").parquet(wh.reports_path)
+    return result
 
 
-def _written_rows(spark: SparkSession, wh: Warehouse, table: str, report: DataFrame) -> DataFrame:
+def _written_rows(spark: SparkSession, wh: Warehouse, endpoint: str, report: DataFrame) -> DataFrame:
+    """Rows of the seasons that ``report`` calls written; without any row, the endpoint's columns as text."""
     seasons = [r["season"] for r in report.where(F.col("status") == "written").select("season").collect()]
-    path = wh.table(table)
-    df = spark.read.parquet(path) if seasons else None
-    if df is None:
-        return spark.createDataFrame([], "season string")
+    path = wh.table(SEASON_DATASETS[endpoint][1])
+    if not seasons or not sinks.exists(spark, path):
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ["season", *HEADER_ORDER[endpoint]]))
+    df = stored_table(spark, path)
     cols = ["season"] + [c for c in df.columns if c != "season"]
     return df.where(F.col("season").isin(seasons)).select(*cols)
 
@@ -199,19 +211,19 @@ def ingest_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Land schedule rows of every season not yet marked; returns the rows written."""
     wh = _fresh_warehouse(spark, root, "schedule")
     report = load_season_dataset(spark, _envelopes(spark, root), wh, "leaguegamefinder")
-    return _written_rows(spark, wh, "schedule", report)
+    return _written_rows(spark, wh, "leaguegamefinder", report)
 
 
 def ingest_teams(spark: SparkSession, root: str) -> DataFrame:
     wh = _fresh_warehouse(spark, root, "teams")
     report = load_season_dataset(spark, _envelopes(spark, root), wh, "leaguedashteamstats")
-    return _written_rows(spark, wh, "teams", report)
+    return _written_rows(spark, wh, "leaguedashteamstats", report)
 
 
 def ingest_lineups(spark: SparkSession, root: str) -> DataFrame:
     wh = _fresh_warehouse(spark, root, "lineups")
     report = load_season_dataset(spark, _envelopes(spark, root), wh, "leaguedashlineups")
-    return _written_rows(spark, wh, "lineups", report)
+    return _written_rows(spark, wh, "leaguedashlineups", report)
 
 
 def ingest_players(spark: SparkSession, root: str) -> DataFrame:
@@ -314,12 +326,40 @@ def _game_rows(spark: SparkSession, plan: DataFrame, tag: str, endpoint: str) ->
     return rows
 
 
-def merge_into_table(spark: SparkSession, wh: Warehouse, table: str, new_rows: DataFrame, reloaded: DataFrame) -> None:
-    """Replace the rows of reloaded games in ``table`` and add the new rows.
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """A season-partitioned table with the columns it was stored with; seasons stay text."""
+    schema = spark.read.parquet(path).schema
+    schema["season"].dataType = T.StringType()
+    return sinks.read_table(spark, path, schema)
 
-    Only seasons carrying new rows are rewritten. The merged seasons are
-    staged in the work folder first, since a path cannot be overwritten
-    while it is being read.
+
+def common_types(stored: DataFrame, new: DataFrame) -> dict[str, str]:
+    """One type per column of either table, the stored columns first.
+
+    Where the types differ, a column without any value takes the other side's
+    type, whole and fractional numbers give 'double', and other mixes text.
+    """
+    old_types, new_types = dict(stored.dtypes), dict(new.dtypes)
+    differ = [c for c in old_types if c in new_types and old_types[c] != new_types[c]]
+    types = new_types | old_types
+    if differ:
+        filled = [df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in differ]).first() for df in (stored, new)]
+        for c in differ:
+            pair = {old_types[c], new_types[c]}
+            if not filled[0][c] or not filled[1][c]:
+                types[c] = old_types[c] if filled[0][c] else new_types[c]
+            else:
+                types[c] = "double" if pair == {"bigint", "double"} else "string"
+    return {c: types[c] for c in [*old_types, *[c for c in new_types if c not in old_types]]}
+
+
+def merge_into_table(spark: SparkSession, wh: Warehouse, table: str, new_rows: DataFrame, reloaded: DataFrame | None = None) -> None:
+    """Add rows to ``table``, replacing those of ``reloaded`` games or, without it, whole seasons.
+
+    Only seasons carrying new rows are rewritten, unless the load brings a
+    new column or type: then the stored seasons are rewritten too, so that
+    all files keep one schema. The merged seasons are staged in the work
+    folder first, since a path cannot be overwritten while it is being read.
     """
     path = wh.table(table)
     seasons = [r["season"] for r in new_rows.select("season").distinct().collect()]
@@ -328,15 +368,22 @@ def merge_into_table(spark: SparkSession, wh: Warehouse, table: str, new_rows: D
     if not sinks.exists(spark, path):
         sinks.write_table(new_rows, path)
         return
-    stored = sinks.read_table(spark, path, new_rows.schema)
-    stored = stored.where(F.col("season").isin(seasons))
-    kept = TB.drop_pending_rows(stored, reloaded, "game_id") if stored.columns else stored
-    merged = kept.unionByName(new_rows, allowMissingColumns=True)
+    stored = stored_table(spark, path)
+    types = common_types(stored, new_rows)
+    touched = F.col("season").isin(seasons)
+    kept = stored.where(touched) if types == dict(stored.dtypes) else stored
+    kept = kept.where(~touched) if reloaded is None else TB.drop_pending_rows(kept, reloaded, "game_id")
+    merged = _with_types(kept, types).unionByName(_with_types(new_rows, types))
     stage = wh.work(f"stage-{table}")
     merged.write.mode("overwrite").parquet(stage)
     sinks.write_table(spark.read.parquet(stage), path)
 
 
+def _with_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The columns of ``types``, cast to them; those that ``df`` lacks are null."""
+    return df.select(*[(F.col(f"`{c}`") if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+
+
 def write_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, plan: DataFrame) -> None:
     """Write games and play_by_play rows of the loaded games of ``plan``; failed games to quarantine."""
     reloaded = plan.where(F.col("status") == "loaded").select("game_id")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +164,45 @@ def test_games_statuses_match_python_reading(spark, request, which):
                        len(sets["box"]["rowSet"]) if ok else None, len(sets["plays"]["rowSet"]) if ok else None)
     got = {r["game_id"]: tuple(r) for r in loads.ingest_games(spark, small_dir).collect()}
     assert got == expected
+
+
+def _team_responses(spark, seasons):
+    """An archive of team responses made up for the test: season -> (set name, headers, rows)."""
+    rows = [(s, "leaguedashteamstats", s, None, "{}", datetime(2024, 1, 1),
+             json.dumps({"resultSets": [{"name": name, "headers": headers, "rowSet": cells}]}))
+            for s, (name, headers, cells) in seasons.items()]
+    return spark.createDataFrame(
+        rows, "envelope_id string, endpoint string, season string, game_id string, params string, fetched_at timestamp, body string")
+
+
+def test_later_loads_may_bring_other_types_and_columns(spark, small_dir):
+    wh = loads.Warehouse(tempfile.mkdtemp(prefix="hoopline-wh-"))
+    loads.load(spark, small_dir, "ledger").limit(0).write.parquet(wh.ledger_path)
+
+    def load_teams(seasons):
+        report = loads.load_season_dataset(spark, _team_responses(spark, seasons), wh, "leaguedashteamstats")
+        return {r.season: (r.status, r.rows_written) for r in report.collect()}
+
+    # A season without rows is complete, though nothing is stored for it.
+    assert load_teams({"1990": ("Teams", ["TEAM_ID", "PTS"], [])}) == {"1990": ("written", 0)}
+    # Two names of one set share a column's type, so no fraction is lost.
+    load_teams({"1991": ("Teams", ["TEAM_ID", "PTS", "GP"], [[1, 101, None]]), "1992": ("Clubs", ["TEAM_ID", "PTS", "GP"], [[1, 101.5, None]])})
+    # A column without values so far takes the type of the first ones; a new column is null in earlier rows.
+    faulty = ("Teams", ["TEAM_ID", "PTS"], [[1]])
+    assert load_teams({"1993": ("Teams", ["TEAM_ID", "GP", "W"], [[1, 82, 40]]), "1994": faulty})["1994"] == ("rejected", None)
+    table = loads.stored_table(spark, wh.table("teams"))
+    assert {c: t for c, t in table.dtypes} == {"TEAM_ID": "bigint", "PTS": "double", "GP": "bigint", "W": "bigint", "season": "string"}
+    got = {tuple(r) for r in table.select("season", "TEAM_ID", "PTS", "GP", "W").collect()}
+    assert got == {("1991", 1, 101.0, None, None), ("1992", 1, 101.5, None, None), ("1993", 1, None, 82, 40)}
+    stored = spark.read.parquet(wh.reports_path).where("status = 'rejected'").collect()
+    assert [(r.season, bool(r.fault)) for r in stored] == [("1994", True)]
+
+
+def test_reloaded_games_keep_one_type(spark):
+    wh = loads.Warehouse(tempfile.mkdtemp(prefix="hoopline-wh-"))
+    games = lambda rows, kind: spark.createDataFrame(rows, f"season string, GAME_ID string, PLUS_MINUS {kind}")
+    reloaded = lambda *ids: spark.createDataFrame([(i,) for i in ids], "game_id string")
+    loads.merge_into_table(spark, wh, "games", games([("2001", "0020100001", None), ("2002", "0020200001", None)], "string"), reloaded())
+    loads.merge_into_table(spark, wh, "games", games([("2001", "0020100001", 3), ("2001", "0020100002", -3)], "bigint"), reloaded("0020100001"))
+    table = loads.stored_table(spark, wh.table("games")).select("season", "GAME_ID", "PLUS_MINUS")
+    assert {tuple(r) for r in table.collect()} == {("2001", "0020100001", 3), ("2001", "0020100002", -3), ("2002", "0020200001", None)}
