@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hoopline.llm import bit_packing, chat_format, distinct_word_bpe, exact_dedup, near_dedup, packing, rule_ensemble, token_totals, toxicity, va_file
+from hoopline.llm import bit_packing, chat_format, chunk_encoder, distinct_word_bpe, exact_dedup, near_dedup, packing, rule_ensemble, token_totals, toxicity, va_file
 from hoopline.llm.components import connected_components
 from hoopline.llm.queries import SPLIT_PATTERN, tokenizer_file
 
@@ -47,6 +47,15 @@ def whole_ids(name, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_remembered_words_give_the_ids_of_whole_texts(name, texts, monkeypatch):
+    monkeypatch.setattr(chunk_encoder, "REMEMBERED", 20)  # so that words are forgotten and learned again
+    encoder = chunk_encoder.ChunkEncoder(tokenizer_file(name))
+    marks = ["a \x01b c\x01", "\x01 \x01", "x \x1cy \x1c z", "e\u0301 \u0301x I'LL it's", "a\u0085 b\u3000 c"]
+    for text in texts + marks + texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole_ids(name, text)
+
+
 def test_packing_cuts_every_document_into_powers_of_two(spark, texts):
     found = packing.pack(frame(spark, texts), tokenizer_file("word_bpe_49k.json"), end_id=1, limit=64).collect()
     assert len({r.sequence_id for r in found}) == len(found)
