@@ -211,19 +211,18 @@ def spread_count(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin into more partitions only when the scan yields too few for the cores."""
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Round-robin into more partitions only when the scan (``df`` itself, if not given) yields too few for the cores."""
     n = spread_count(df)
-    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
+    return df if (scan or df).rdd.getNumPartitions() >= n else df.repartition(n)
 
 
 def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
     """One row per envelope_id; rows sharing an envelope_id are exact copies.
 
-    Hash-partitions by envelope_id into an explicit number of partitions
-    (which adaptive execution keeps), so the de-duplication needs no further
-    exchange and parsing runs in parallel even when the archive arrives as
-    a few large files.
+    This shuffles bodies, so it is meant for the few responses that were
+    chosen, never for an archive. The partition count is explicit, which
+    adaptive execution keeps, so that parsing runs in parallel.
     """
     return envelopes.repartition(spread_count(envelopes), "envelope_id").dropDuplicates(["envelope_id"])
 

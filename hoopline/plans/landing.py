@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.functions.names import snake_case
 from hoopline.operators import envelopes as env
 from hoopline.sources.tables import load
 
@@ -23,8 +24,9 @@ def _envelopes(spark: SparkSession, root: str, endpoints: list[str] | None = Non
 
 
 def parsed_envelopes(spark: SparkSession, root: str, endpoints: list[str] | None = None) -> DataFrame:
-    """Distinct envelopes, parsed."""
-    return env.parse_envelopes(env.distinct_envelopes(_envelopes(spark, root, endpoints)))
+    """Every archived row, parsed where it is read. Repeated rows stay: each job drops them from its
+    own narrow result, so that no response body is ever shuffled to find them."""
+    return env.parse_envelopes(env.spread(_envelopes(spark, root, endpoints)))
 
 
 def validated_envelopes(spark: SparkSession, root: str, endpoints: list[str] | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_result_sets(spark: SparkSession, root: str) -> DataFrame:
-    return env.result_sets(parsed_envelopes(spark, root))
+    return env.result_sets(parsed_envelopes(spark, root)).dropDuplicates(["envelope_id", "set_pos"])
 
 
 def snake_case_names(spark: SparkSession, root: str) -> DataFrame:
@@ -45,18 +47,20 @@ def snake_case_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_envelopes(spark: SparkSession, root: str) -> DataFrame:
-    """One row per envelope with its first fault; checks run inside each row, after one exchange."""
+    """One row per envelope with its first fault; checks run inside each row."""
     checked = validated_envelopes(spark, root)
-    return checked.select("envelope_id", "endpoint", "valid", "fault", "fault_set", "fault_row")
+    verdicts = checked.select("envelope_id", "endpoint", "valid", "fault", "fault_set", "fault_row")
+    return verdicts.dropDuplicates(["envelope_id"])
 
 
 def uniquify_names(spark: SparkSession, root: str) -> DataFrame:
     valid = validated_envelopes(spark, root).where("valid")
-    return env.uniquified(valid)
+    return env.uniquified(valid).dropDuplicates(["envelope_id", "set_pos"])
 
 
 def find_nested_cells(spark: SparkSession, root: str) -> DataFrame:
-    return env.nested_cells(parsed_envelopes(spark, root).where("parsed"))
+    found = env.nested_cells(parsed_envelopes(spark, root).where("parsed"))
+    return found.dropDuplicates(["envelope_id", "set_pos", "col_pos"])
 
 
 BOX_BINDING = [("GAME_ID", "string"), ("TEAM_ID", "bigint"), ("PLAYER_ID", "bigint"), ("MIN", "string"), ("PTS", "bigint")]
@@ -65,7 +69,7 @@ BOX_BINDING = [("GAME_ID", "string"), ("TEAM_ID", "bigint"), ("PLAYER_ID", "bigi
 def rows_to_table(spark: SparkSession, root: str) -> DataFrame:
     """Typed player lines of every valid box-score response, bound by header name."""
     valid = validated_envelopes(spark, root, ["boxscoretraditionalv2"]).where("valid")
-    return env.bind_rows(env.primary_sets(valid), BOX_BINDING, ["envelope_id"])
+    return env.bind_rows(env.primary_sets(valid), BOX_BINDING, ["envelope_id"]).dropDuplicates(["envelope_id", "row_pos"])
 
 
 def infer_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -86,18 +90,16 @@ def normalize_result_sets(spark: SparkSession, root: str) -> DataFrame:
         F.col("z.table_names").alias("table_name"),
         F.col("z.sets.header_names").alias("columns"),
         F.size("z.sets.rows").cast("bigint").alias("row_count"),
-    )
+    ).dropDuplicates(["envelope_id", "set_pos"])
 
 
 def select_primary(spark: SparkSession, root: str) -> DataFrame:
     valid = validated_envelopes(spark, root).where("valid")
     first = env.primary_sets(valid)
-    from hoopline.functions.names import snake_case
-
     return first.select(
         "envelope_id", "endpoint", snake_case(F.col("s.name_text")).alias("table_name"),
         F.size("s.rows").cast("bigint").alias("row_count"),
-    )
+    ).dropDuplicates(["envelope_id"])
 
 
 def select_by_header(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +108,7 @@ def select_by_header(spark: SparkSession, root: str) -> DataFrame:
     return hits.select(
         "envelope_id", "endpoint", name.alias("set_name"),
         F.coalesce(F.size("hit.rows"), F.lit(0)).cast("bigint").alias("row_count"),
-    )
+    ).dropDuplicates(["envelope_id"])
 
 
 def latest_envelopes(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ earlier rows instead of repeating them.
 
 A warehouse folder holds ``tables/<name>`` (Parquet, partitioned by season),
 ``ledger`` (append-only marks), ``quarantine`` (failed games with reasons),
+``decisions`` (what the streaming load did with each game),
 ``reports`` (what became of each season) and ``work`` (per-run materialised
 plans).
 """
@@ -68,6 +69,14 @@ SEASON_DATASETS = {
 }
 
 
+DECISION_SCHEMA = "game_id string, season string, status string, reason string, box_key string, plays_key string, waiting boolean, at timestamp, batch_id bigint"
+
+
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    rest = [c for c in decisions.columns if c != "game_id"]
+    return decisions.groupBy("game_id").agg(F.max_by(F.struct(*rest), "batch_id").alias("d")).select("game_id", "d.*")
+
+
 @dataclass
 class Warehouse:
     """Locations of one warehouse's tables, ledger and work folders."""
@@ -85,6 +94,10 @@ class Warehouse:
     def quarantine_path(self) -> str:
         return f"{self.root.rstrip('/')}/quarantine"
 
+    @property
+    def decisions_path(self) -> str:
+        return f"{self.root.rstrip('/')}/decisions"
+
     @property
     def reports_path(self) -> str:
         return f"{self.root.rstrip('/')}/reports"
@@ -92,9 +105,20 @@ class Warehouse:
     def work(self, label: str) -> str:
         return f"{self.root.rstrip('/')}/work/{label}-{uuid.uuid4().hex[:8]}"
 
-    def ledger(self, spark: SparkSession) -> DataFrame:
+    def given_ledger(self, spark: SparkSession) -> DataFrame:
+        """Marks of batch loads, and those the warehouse started with."""
         return sinks.read_table(spark, self.ledger_path, L.LEDGER_SCHEMA)
 
+    def decisions(self, spark: SparkSession) -> DataFrame:
+        """What the streaming load decided about games, batch by batch; the latest batch counts."""
+        return sinks.read_table(spark, self.decisions_path, DECISION_SCHEMA)
+
+    def ledger(self, spark: SparkSession) -> DataFrame:
+        """All marks, with those of the games that the streaming load holds as loaded."""
+        loaded = latest_decisions(self.decisions(spark)).where(F.col("status") == "loaded")
+        return self.given_ledger(spark).unionByName(
+            loaded.select(F.lit("games").alias("domain"), F.col("game_id").alias("key"), F.col("at").alias("completed_at")))
+
     def append_marks(self, marks: DataFrame) -> None:
         marks.select("domain", "key", "completed_at").write.mode("append").parquet(self.ledger_path)
 
@@ -131,12 +155,13 @@ def _winners(envelopes: DataFrame, endpoint: str) -> DataFrame:
 def winning_bodies(envelopes: DataFrame, winners: DataFrame, endpoint: str) -> DataFrame:
     """The winners' rows, one per envelope_id.
 
-    The endpoint filter reaches the scan, so other endpoints' bodies are
-    never read; the endpoint's rows are partitioned by envelope_id once (which
-    also drops repeats) and then semi-joined with the narrow winners table.
+    The winners' names are stored first: the planner then knows how many
+    there are, and picks them out where the endpoint's bodies are read as long
+    as their list is small enough to broadcast.
     """
-    bodies = env.distinct_envelopes(envelopes.where(F.col("endpoint") == endpoint))
-    return bodies.join(winners.select("envelope_id"), "envelope_id", "left_semi")
+    names = sinks.stored(winners.select("envelope_id"), f"{run_folder(envelopes.sparkSession, 'winners')}/names")
+    bodies = envelopes.where(F.col("endpoint") == endpoint).join(names, "envelope_id", "left_semi")
+    return env.distinct_envelopes(bodies)
 
 
 def _checked_bodies(envelopes: DataFrame, winners: DataFrame, endpoint: str) -> DataFrame:
@@ -256,69 +281,73 @@ def listed_games(envelopes: DataFrame) -> DataFrame:
     return ids.select("season", pad_game_id("game_id").alias("game_id")).groupBy("game_id").agg(F.min("season").alias("season"))
 
 
-def game_checks(envelopes: DataFrame, games: DataFrame | None = None) -> DataFrame:
-    """Per padded game ID of either per-game endpoint: winners, validity, first-set size and set.
+def game_responses(envelopes: DataFrame) -> DataFrame:
+    """Per-game responses, parsed and checked where they are read; repeated rows stay.
 
-    ``<tag>_set`` holds the winner's parsed first result set (cells as
-    VARIANT) when the winner is valid, so later steps never parse it again.
-    ``games`` (a ``game_id`` column of padded IDs) limits the work to those games.
+    ``n`` counts the rows of the first result set, ``set`` holds that set (cells
+    as VARIANT) if the response is valid, and ``row_key`` names the row.
     """
-    parts = []
-    for endpoint, tag in [(BOX_ENDPOINT, "box"), (PLAYS_ENDPOINT, "plays")]:
-        w = game_winners(envelopes, endpoint)
-        if games is not None:
-            w = w.join(games.select("game_id").distinct(), "game_id", "left_semi")
-        checked = _checked_bodies(envelopes, w, endpoint)
-        first = F.try_element_at("sets", F.lit(1))
-        summary = checked.select(
-            "envelope_id", "valid", F.size(first.getField("rows")).cast("bigint").alias("n"),
-            F.when(F.col("valid"), first).alias("set"))
-        part = w.join(summary, "envelope_id", "left").select(
-            "game_id", F.col("envelope_id").alias(f"{tag}_envelope"), F.col("valid").alias(f"{tag}_valid"),
-            F.col("n").alias(f"{tag}_n"), F.col("set").alias(f"{tag}_set"))
-        parts.append(part)
-    return parts[0].join(parts[1], "game_id", "full")
+    checked = env.with_validation(env.parse_envelopes(envelopes.where(F.col("endpoint").isin(BOX_ENDPOINT, PLAYS_ENDPOINT))))
+    first = F.try_element_at("sets", F.lit(1))
+    return checked.select(
+        "endpoint", F.col("season").alias("fetched_season"), pad_game_id("game_id").alias("game_id"), "envelope_id", "fetched_at",
+        "valid", F.size(first.getField("rows")).cast("bigint").alias("n"), F.when(F.col("valid"), first).alias("set"),
+        F.expr("uuid()").alias("row_key"),
+    )
+
+
+def game_halves(responses: DataFrame) -> DataFrame:
+    """Per padded game ID the response of either endpoint that counts: the latest fetch, ties to the
+    greatest envelope_id. Only narrow columns are read, and repeated rows change nothing."""
+    fetch = F.struct("fetched_at", "envelope_id", "row_key", "valid", "n")
+    half = lambda endpoint: F.max(F.when(F.col("endpoint") == endpoint, fetch))
+    return responses.where("game_id is not null").groupBy("game_id").agg(
+        half(BOX_ENDPOINT).alias("box"), half(PLAYS_ENDPOINT).alias("plays"), F.min("fetched_season").alias("fetched_season"))
 
 
 def _game_reason():
     return (
-        F.when(F.col("box_envelope").isNull(), "box_missing")
-        .when(~F.coalesce(F.col("box_valid"), F.lit(False)), "box_invalid")
-        .when(F.col("plays_envelope").isNull(), "plays_missing")
-        .when(~F.coalesce(F.col("plays_valid"), F.lit(False)), "plays_invalid")
+        F.when(F.col("box").isNull(), "box_missing")
+        .when(~F.col("box.valid"), "box_invalid")
+        .when(F.col("plays").isNull(), "plays_missing")
+        .when(~F.col("plays.valid"), "plays_invalid")
     )
 
 
-def plan_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, games: DataFrame | None = None) -> DataFrame:
-    """Status of every pending game, written to the warehouse work folder and read back.
-
-    Writing the plan cuts its lineage: later steps (data writes, marks) see a
-    fixed set of games even though the ledger changes underneath. ``games``
-    (padded IDs) limits the plan to those games.
-    """
-    listed = listed_games(envelopes)
-    if games is not None:
-        listed = listed.join(games.select("game_id").distinct(), "game_id", "left_semi")
-    pending = L.pending_padded(listed, "game_id", wh.ledger(spark), "games")
-    checks = game_checks(envelopes, pending.select("game_id"))
-    plan = pending.join(checks, "game_id", "left").withColumn("reason", _game_reason())
-    plan = plan.select(
-        "season", "game_id", F.when(F.col("reason").isNull(), "loaded").otherwise("failed").alias("status"), "reason",
-        F.when(F.col("reason").isNull(), F.col("box_n")).alias("box_rows"),
-        F.when(F.col("reason").isNull(), F.col("plays_n")).alias("play_rows"),
-        "box_envelope", "plays_envelope",
-        F.when(F.col("reason").isNull(), F.col("box_set")).alias("box_set"),
-        F.when(F.col("reason").isNull(), F.col("plays_set")).alias("plays_set"),
+def game_plan(pending: DataFrame, responses: DataFrame) -> DataFrame:
+    """Status of every pending game, with the names of the two responses that a loaded game takes."""
+    plan = pending.join(game_halves(responses), "game_id", "left").withColumn("reason", _game_reason())
+    good = F.col("reason").isNull()
+    return plan.select(
+        "season", "game_id", F.when(good, "loaded").otherwise("failed").alias("status"), "reason",
+        F.when(good, F.col("box.n")).alias("box_rows"), F.when(good, F.col("plays.n")).alias("play_rows"),
+        F.when(good, F.col("box.row_key")).alias("box_key"), F.when(good, F.col("plays.row_key")).alias("plays_key"),
+        (F.col("box").isNull() | F.col("plays").isNull()).alias("waiting"),
     )
-    path = wh.work("games-plan")
-    plan.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
 
-def _game_rows(spark: SparkSession, plan: DataFrame, tag: str, endpoint: str) -> DataFrame:
-    """Rows of the loaded games' first result sets, read from the materialised plan."""
-    prim = plan.where(F.col("status") == "loaded").select("season", F.lit(endpoint).alias("endpoint"),
-                                                          F.col(f"{tag}_set").alias("s"))
+def plan_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The plan for every pending game and the parsed responses it takes, both stored in the work folder.
+
+    Storing them cuts their lineage: data writes and marks see a fixed set of
+    games even though the ledger changes underneath, and no body is parsed
+    twice. Which fetches count is decided on narrow columns beforehand.
+    """
+    pending = sinks.stored(L.pending_padded(listed_games(envelopes), "game_id", wh.ledger(spark), "games"), wh.work("pending"))
+    per_game = envelopes.where(F.col("endpoint").isin(BOX_ENDPOINT, PLAYS_ENDPOINT))
+    fetches = per_game.select("envelope_id", "endpoint", pad_game_id("game_id").alias("game_id"), "fetched_at")
+    latest = env.latest_per_unit(fetches.join(pending, "game_id", "left_semi"), ["endpoint", "game_id"])
+    names = sinks.stored(latest.select("envelope_id"), wh.work("fetches"))
+    bodies = env.spread(per_game.join(names, "envelope_id", "left_semi"), scan=per_game)
+    responses = sinks.stored(game_responses(bodies), wh.work("responses"))
+    return sinks.stored(game_plan(pending, responses), wh.work("games-plan")), responses
+
+
+def _game_rows(plan: DataFrame, responses: DataFrame, key: str, endpoint: str) -> DataFrame:
+    """Rows of the loaded games' first result sets, taken from the responses that ``key`` names."""
+    taken = plan.where(F.col("status") == "loaded").select("season", F.col(key).alias("row_key"))
+    sets = responses.where(F.col("endpoint") == endpoint).select("row_key", "endpoint", F.col("set").alias("s"))
+    prim = sets.join(taken, "row_key")
     columns = primary_schema(prim, endpoint)
     rows = env.bind_rows(prim, columns, ["season"]).drop("row_pos")
     if "GAME_ID" in rows.columns:
@@ -356,27 +385,40 @@ def common_types(stored: DataFrame, new: DataFrame) -> dict[str, str]:
 def merge_into_table(spark: SparkSession, wh: Warehouse, table: str, new_rows: DataFrame, reloaded: DataFrame | None = None) -> None:
     """Add rows to ``table``, replacing those of ``reloaded`` games or, without it, whole seasons.
 
-    Only seasons carrying new rows are rewritten, unless the load brings a
-    new column or type: then the stored seasons are rewritten too, so that
-    all files keep one schema. The merged seasons are staged in the work
-    folder first, since a path cannot be overwritten while it is being read.
+    Rows of new games are appended. Only seasons that hold rows of reloaded
+    games are rewritten, unless the load brings a new column or type: then all
+    are, so that all files keep one schema. Merged seasons are staged in the
+    work folder first, since a path cannot be overwritten while it is being
+    read. A load that is repeated after a stop replaces what it had appended.
     """
     path = wh.table(table)
-    seasons = [r["season"] for r in new_rows.select("season").distinct().collect()]
-    if not seasons:
-        return
+    brought = [r["season"] for r in new_rows.select("season").distinct().collect()]
     if not sinks.exists(spark, path):
-        sinks.write_table(new_rows, path)
+        if brought:
+            sinks.write_table(new_rows, path)
         return
     stored = stored_table(spark, path)
     types = common_types(stored, new_rows)
-    touched = F.col("season").isin(seasons)
-    kept = stored.where(touched) if types == dict(stored.dtypes) else stored
-    kept = kept.where(~touched) if reloaded is None else TB.drop_pending_rows(kept, reloaded, "game_id")
-    merged = _with_types(kept, types).unionByName(_with_types(new_rows, types))
-    stage = wh.work(f"stage-{table}")
-    merged.write.mode("overwrite").parquet(stage)
-    sinks.write_table(spark.read.parquet(stage), path)
+    if types != dict(stored.dtypes):
+        rewritten = {*brought, *[r["season"] for r in stored.select("season").distinct().collect()]}
+    elif reloaded is None:
+        rewritten = set(brought)
+    else:
+        held = stored.join(reloaded, stored["GAME_ID"] == reloaded["game_id"], "left_semi")
+        rewritten = {r["season"] for r in held.select("season").distinct().collect()}
+    new_rows = _with_types(new_rows, types)
+    if set(brought) - rewritten:
+        new_rows.where(~F.col("season").isin(*rewritten)).write.mode("append").partitionBy("season").parquet(path)
+    if not rewritten:
+        return
+    touched = F.col("season").isin(*rewritten)
+    kept = stored.where(touched)
+    kept = kept.where(~F.col("season").isin(*brought)) if reloaded is None else TB.drop_pending_rows(kept, reloaded, "game_id")
+    merged = sinks.stored(_with_types(kept, types).unionByName(new_rows.where(touched)), wh.work(f"stage-{table}"))
+    left = {r["season"] for r in merged.select("season").distinct().collect()}
+    sinks.write_table(merged, path)
+    for season in rewritten - left:  # a season without rows is not part of the write above
+        merged.limit(0).drop("season").write.mode("overwrite").parquet(f"{path}/season={season}")
 
 
 def _with_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
@@ -384,36 +426,29 @@ def _with_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*[(F.col(f"`{c}`") if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
 
 
-def write_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, plan: DataFrame) -> None:
-    """Write games and play_by_play rows of the loaded games of ``plan``; failed games to quarantine."""
-    reloaded = plan.where(F.col("status") == "loaded").select("game_id")
-    box = _game_rows(spark, plan, "box", BOX_ENDPOINT)
-    merge_into_table(spark, wh, "games", box, reloaded)
-    pbp = _game_rows(spark, plan, "plays", PLAYS_ENDPOINT)
-    merge_into_table(spark, wh, "play_by_play", pbp, reloaded)
-    failed = plan.where(F.col("status") == "failed").select("season", "game_id", "reason", F.lit(now_utc()).alias("at"))
-    failed.write.mode("append").parquet(wh.quarantine_path)
-
-
-def mark_games_load(spark: SparkSession, wh: Warehouse, plan: DataFrame) -> None:
-    loaded = plan.where(F.col("status") == "loaded")
-    wh.append_marks(L.marks(loaded, "game_id", "games", now_utc()))
+def write_games(spark: SparkSession, wh: Warehouse, plan: DataFrame, responses: DataFrame, replaced: DataFrame) -> None:
+    """Write games and play_by_play rows of the loaded games of ``plan`` in place of those of ``replaced``."""
+    merge_into_table(spark, wh, "games", _game_rows(plan, responses, "box_key", BOX_ENDPOINT), replaced)
+    merge_into_table(spark, wh, "play_by_play", _game_rows(plan, responses, "plays_key", PLAYS_ENDPOINT), replaced)
 
 
 def run_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, seasons: list[str] | None = None,
-                   mark: bool = True, games: DataFrame | None = None) -> DataFrame:
+                   mark: bool = True) -> DataFrame:
     """Plan, write and mark one games load; returns the plan's status rows.
 
-    ``seasons`` restricts the load to some seasons and ``games`` to some
-    padded game IDs; ``mark=False`` stops after the writes, as a crash
-    before the ledger update would.
+    Failed games go to quarantine. ``seasons`` restricts the load to some
+    seasons; ``mark=False`` stops after the writes, as a crash before the
+    ledger update would.
     """
-    plan = plan_games_load(spark, envelopes, wh, games)
+    plan, responses = plan_games_load(spark, envelopes, wh)
     if seasons is not None:
         plan = plan.where(F.col("season").isin(seasons))
-    write_games_load(spark, envelopes, wh, plan)
+    loaded = plan.where(F.col("status") == "loaded")
+    write_games(spark, wh, plan, responses, loaded.select("game_id"))
+    failed = plan.where(F.col("status") == "failed").select("season", "game_id", "reason", F.lit(now_utc()).alias("at"))
+    failed.write.mode("append").parquet(wh.quarantine_path)
     if mark:
-        mark_games_load(spark, wh, plan)
+        wh.append_marks(L.marks(loaded, "game_id", "games", now_utc()))
     return plan.select("season", "game_id", "status", "reason", "box_rows", "play_rows")
 
 
@@ -436,13 +471,9 @@ def resume_games_load(spark: SparkSession, root: str) -> DataFrame:
 
 def isolate_failures(spark: SparkSession, root: str) -> DataFrame:
     """Good and quarantined games among all per-game responses; quarantine goes to a side table."""
-    envs = _envelopes(spark, root)
-    seasons = envs.where(F.col("endpoint").isin(BOX_ENDPOINT, PLAYS_ENDPOINT)).select(
-        pad_game_id("game_id").alias("game_id"), "season").groupBy("game_id").agg(F.min("season").alias("season"))
     # A response that names no game belongs to none, so it can neither pass nor be quarantined.
-    checks = game_checks(envs).where("game_id is not null").withColumn("reason", _game_reason())
-    out = checks.join(seasons, "game_id", "left").select(
-        "game_id", "season", F.col("reason").isNull().alias("good"), "reason")
+    halves = game_halves(game_responses(env.spread(_envelopes(spark, root)))).withColumn("reason", _game_reason())
+    out = halves.select("game_id", F.col("fetched_season").alias("season"), F.col("reason").isNull().alias("good"), "reason")
     folder = run_folder(spark, "quarantine")
     out.write.mode("overwrite").parquet(f"{folder}/games")
     result = spark.read.parquet(f"{folder}/games")

@@ -1,16 +1,18 @@
 """Streaming games load: keep games and play_by_play current as responses arrive.
 
-Each micro-batch of newly archived responses is appended to the warehouse's
-archive table (responses already archived are skipped, so repeated rows and a
-re-run batch change nothing), then the games load runs over the archive for
-the games the batch touches (its own game responses, and the games listed by
-any schedule response it brings): pending games whose two halves are both
-present and valid are written and marked; games with one half stay pending
-and are looked at again when their other half arrives.
-Per-batch status rows are kept in a table partitioned by batch, overwritten
-when a batch is re-run after a failure, so the latest status of each game is
-exactly-once whatever restarts happen. The Structured Streaming checkpoint
-records which input files were consumed.
+Responses are parsed once, when they arrive, and stored by micro-batch. What
+each game's status should be follows from narrow columns of the stored
+responses and schedule listings; a batch compares that with what earlier
+batches decided and touches only games where the two differ:
+
+1. the batch's responses and listings are stored in folders of its own,
+2. rows of games that became complete, or were fetched again, are written and
+   those of games that are no longer good are dropped,
+3. the decisions are stored, which marks the loaded games in the ledger.
+
+Every step replaces what the same batch wrote before, so a stop between any
+two of them is mended when the batch runs again. A game with one half waits
+for the other: it is neither marked nor quarantined.
 """
 
 from __future__ import annotations
@@ -19,55 +21,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import pad_game_id
-from hoopline.plans.loads import (
-    BOX_ENDPOINT,
-    GAME_STATUS_SCHEMA,
-    PLAYS_ENDPOINT,
-    SCHEDULE_ENDPOINT,
-    Warehouse,
-    listed_games,
-    run_games_load,
-)
+from hoopline.operators import envelopes as env
+from hoopline.operators import ledger as L
+from hoopline.plans import loads
+from hoopline.plans.landing import game_listing
+from hoopline.plans.loads import Warehouse
 from hoopline.sources import sinks
 from hoopline.sources.tables import SCHEMAS
 
 ARCHIVE_SCHEMA = SCHEMAS["envelopes"]
 
 
-def _archive_path(wh: Warehouse) -> str:
-    return wh.table("archive")
+def _folder(wh: Warehouse, name: str) -> str:
+    return f"{wh.root.rstrip('/')}/stream/{name}"
 
 
-def _status_path(wh: Warehouse) -> str:
-    return f"{wh.root.rstrip('/')}/stream_status"
+def schedule_listings(batch: DataFrame) -> DataFrame:
+    """A row per schedule response and game that it lists; game_id is null if it lists none."""
+    fetched = batch.where(F.col("endpoint") == loads.SCHEDULE_ENDPOINT)
+    games = game_listing(env.parse_envelopes(fetched)).select("envelope_id", pad_game_id("game_id").alias("game_id"))
+    return fetched.select("envelope_id", "season", "fetched_at").distinct().join(games, "envelope_id", "left")
 
 
-def process_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Archive new responses of one micro-batch, then load every game that became complete.
+def games_now(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The plan for every game that the arrived responses list and the given ledger leaves open."""
+    listings = spark.read.parquet(_folder(wh, "listings"))
+    latest = listings.groupBy("season").agg(F.max(F.struct("fetched_at", "envelope_id")).alias("w"))
+    listed = listings.join(latest.select("w.envelope_id"), "envelope_id", "left_semi").where("game_id is not null")
+    listed = listed.groupBy("game_id").agg(F.min("season").alias("season"))
+    pending = L.pending_padded(listed, "game_id", wh.given_ledger(spark), "games")
+    return loads.game_plan(pending, spark.read.parquet(_folder(wh, "responses")))
 
-    The batch's archive rows go to their own partition folder, overwritten if
-    the batch runs again, and responses archived by earlier batches are
-    skipped, so re-running a batch after a failure has the same effect.
-    """
-    archive_schema = ARCHIVE_SCHEMA + ", batch_id bigint"
-    earlier = sinks.read_table(spark, _archive_path(wh), archive_schema).where(F.col("batch_id") != batch_id)
-    fresh = batch.dropDuplicates(["envelope_id"]).join(earlier.select("envelope_id"), "envelope_id", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{_archive_path(wh)}/batch_id={batch_id}")
-    envelopes = sinks.read_table(spark, _archive_path(wh), archive_schema).drop("batch_id")
-    status = run_games_load(spark, envelopes, wh, games=touched_games(batch, envelopes))
-    status.write.mode("overwrite").parquet(f"{_status_path(wh)}/batch_id={batch_id}")
 
+def changed_games(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Games of ``now`` that are not as decided ``before``; games that are no longer listed come as 'dropped'."""
+    what = ["season", "status", "reason", "box_key", "plays_key"]
+    old = before.select("game_id", F.struct(*what).alias("old"))
+    both = now.withColumn("new", F.struct(*what)).join(old, "game_id", "full")
+    changed = both.where(~F.col("new").eqNullSafe(F.col("old")) & ~(F.col("new").isNull() & (F.col("old.status") == "dropped")))
+    return changed.withColumn("status", F.coalesce("status", F.lit("dropped"))).drop("new", "old")
 
-def touched_games(batch: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Padded IDs of the games whose status this batch can change.
 
-    A game changes only when one of its own responses arrives, or when a
-    schedule response arrives for its season (it may newly list the game).
-    """
-    own = batch.where(F.col("endpoint").isin(BOX_ENDPOINT, PLAYS_ENDPOINT)).select(pad_game_id("game_id").alias("game_id"))
-    seasons = batch.where(F.col("endpoint") == SCHEDULE_ENDPOINT).select("season").distinct()
-    listed = listed_games(envelopes.join(seasons, "season", "left_semi")).select("game_id")
-    return own.unionByName(listed).distinct()
+def process_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Store one micro-batch of responses, then bring the games it affects up to date."""
+    own = f"batch_id={batch_id}"
+    loads.game_responses(env.spread(batch)).write.mode("overwrite").parquet(f"{_folder(wh, 'responses')}/{own}")
+    schedule_listings(batch).write.mode("overwrite").parquet(f"{_folder(wh, 'listings')}/{own}")
+    before = loads.latest_decisions(wh.decisions(spark).where(F.col("batch_id") < batch_id))
+    plan = sinks.stored(changed_games(games_now(spark, wh), before), wh.work("stream-plan"))
+    responses = spark.read.parquet(_folder(wh, "responses"))
+    taken = plan.select(F.explode(F.array("box_key", "plays_key")).alias("row_key"))
+    arrived = [r[0] for r in responses.join(taken, "row_key", "left_semi").select("batch_id").distinct().collect()]
+    loads.write_games(spark, wh, plan, responses.where(F.col("batch_id").isin(arrived)), plan.select("game_id"))
+    decisions = plan.select("game_id", "season", "status", "reason", "box_key", "plays_key", "waiting", F.lit(loads.now_utc()).alias("at"))
+    decisions.write.mode("overwrite").parquet(f"{wh.decisions_path}/{own}")
 
 
 def start(spark: SparkSession, source_dir: str, warehouse_root: str, checkpoint_dir: str, files_per_batch: int = 1,
@@ -84,13 +91,15 @@ def start(spark: SparkSession, source_dir: str, warehouse_root: str, checkpoint_
 
 
 def current_status(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    """Latest status of every game the stream has seen pending."""
-    wh = Warehouse(warehouse_root)
-    schema = GAME_STATUS_SCHEMA + ", batch_id bigint"
-    rows = sinks.read_table(spark, _status_path(wh), schema)
-    latest = rows.groupBy("game_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c not in ("game_id", "batch_id")]),
-                                                  "batch_id").alias("s"))
-    return latest.select("s.season", "game_id", "s.status", "s.reason", "s.box_rows", "s.play_rows")
+    """Status of every open game as of the last batch; a game whose other half never came is failed."""
+    plan = games_now(spark, Warehouse(warehouse_root))
+    return plan.select("season", "game_id", "status", "reason", "box_rows", "play_rows")
+
+
+def quarantined(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """season, game_id, reason and time of the games whose two responses have come but are not both valid."""
+    latest = loads.latest_decisions(Warehouse(warehouse_root).decisions(spark))
+    return latest.where((F.col("status") == "failed") & ~F.col("waiting")).select("season", "game_id", "reason", "at")
 
 
 def stream_ingest(spark: SparkSession, source_dir: str, warehouse_root: str, checkpoint_dir: str) -> DataFrame:
