@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.json_text import one_json_value
+from hoopline.functions.json_text import STRICT, is_one_json_value, one_json_value
 from hoopline.functions.names import snake_case
 
 # Per-request columns carried next to the parsed body.
@@ -25,6 +25,9 @@ REQUEST_COLUMNS = ["envelope_id", "endpoint", "season", "game_id", "params", "fe
 
 KIND_NULL, KIND_INT, KIND_NUMBER, KIND_BOOL, KIND_STRING, KIND_NESTED = range(6)
 
+# Bytes from which a body may be more than one VARIANT holds (128 MiB in its binary form).
+LARGE_BODY = 16 * 1024 * 1024
+
 # Cell kind from the cell's schema text, computed once per cell.
 _KIND_OF_SCHEMA = """
 CASE
@@ -54,6 +57,17 @@ def fence(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*others, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
 
 
+def _in_parts(body: str) -> str:
+    """SQL: a body's members, and its result sets read as a list and as a single object.
+
+    Every row is a VARIANT of its own, so the size of the whole does not matter. ``_unread`` is set
+    where the body has another shape.
+    """
+    one = "struct<name variant, headers variant, rowSet array<variant>>"
+    read = lambda sets: f"from_json({body}, 'resource variant, resultSets {sets}, resultSet {sets}, _unread string', {STRICT})"
+    return f"named_struct('members', json_object_keys({body}), 'list', {read(f'array<{one}>')}, 'object', {read(one)})"
+
+
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """Parse bodies and lay out their result sets; one output row per input row.
 
@@ -62,9 +76,15 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     ``set_pos``, the raw ``name``, ``headers`` (variants), ``header_names``
     and ``rows`` (each row an array of variants, null when not an array).
     The body text itself is dropped. ``with_kinds`` adds the cell kinds.
+
+    A body too large for one VARIANT has no ``doc`` and is read in parts; if its
+    container is neither a list of objects nor one object of the usual members,
+    ``container_kind`` is 'unread'.
     """
     doc = envelopes.withColumn("doc", one_json_value(envelopes.sparkSession, "body"))
-    doc = doc.withColumn("parsed", F.col("doc").isNotNull()).withColumn(
+    large = f"doc IS NULL AND octet_length(body) > {LARGE_BODY} AND {is_one_json_value('body')}"
+    doc = doc.withColumn("parts", F.expr(f"CASE WHEN {large} THEN {_in_parts('body')} END"))
+    doc = doc.withColumn("parsed", F.col("doc").isNotNull() | F.col("parts").isNotNull()).withColumn(
         "is_object",
         F.when(F.col("parsed"), F.col("body").rlike(r"^[ \t\n\r]*\{")),
     )
@@ -72,14 +92,16 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
         "resource",
         F.expr(
             "CASE WHEN schema_of_variant(variant_get(doc, '$.resource')) = 'STRING' "
-            "THEN variant_get(doc, '$.resource', 'string') END"
+            "THEN variant_get(doc, '$.resource', 'string') "
+            "WHEN schema_of_variant(parts.list.resource) = 'STRING' "
+            "THEN variant_get(parts.list.resource, '$', 'string') END"
         ),
     ).withColumn(
         "source",
         F.expr(
             "CASE WHEN NOT is_object THEN NULL "
-            "WHEN variant_get(doc, '$.resultSets') IS NOT NULL THEN 'resultSets' "
-            "WHEN variant_get(doc, '$.resultSet') IS NOT NULL THEN 'resultSet' END"
+            "WHEN variant_get(doc, '$.resultSets') IS NOT NULL OR array_contains(parts.members, 'resultSets') THEN 'resultSets' "
+            "WHEN variant_get(doc, '$.resultSet') IS NOT NULL OR array_contains(parts.members, 'resultSet') THEN 'resultSet' END"
         ),
     )
     doc = doc.withColumn(
@@ -90,12 +112,16 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
         ),
     ).drop("body")
     doc = doc.withColumn("container_list", F.expr("try_variant_get(container, '$', 'array<variant>')"))
+    member = "IF(source = 'resultSets', parts.{0}.resultSets, parts.{0}.resultSet)"
+    doc = doc.withColumn("part_list", F.expr(f"IF(parts.list._unread IS NULL, {member.format('list')}, NULL)"))
+    doc = doc.withColumn("part_object", F.expr(f"IF(parts.object._unread IS NULL, {member.format('object')}, NULL)"))
     doc = doc.withColumn(
         "container_kind",
         F.expr(
             "CASE WHEN source IS NULL THEN NULL "
-            "WHEN container_list IS NOT NULL THEN 'list' "
-            "WHEN try_variant_get(container, '$', 'map<string,variant>') IS NOT NULL THEN 'object' "
+            "WHEN container_list IS NOT NULL OR part_list IS NOT NULL THEN 'list' "
+            "WHEN try_variant_get(container, '$', 'map<string,variant>') IS NOT NULL OR part_object IS NOT NULL THEN 'object' "
+            "WHEN parts.list._unread IS NOT NULL THEN 'unread' "
             "ELSE 'other' END"
         ),
     )
@@ -110,14 +136,19 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
         ),
     ).drop("container", "container_list")
     sets = F.expr(
-        """transform(entries, (s, i) -> named_struct(
+        """CASE WHEN parts IS NULL THEN transform(entries, (s, i) -> named_struct(
              'set_pos', CAST(i AS BIGINT),
              'name', variant_get(s, '$.name'),
              'headers', try_variant_get(s, '$.headers', 'array<variant>'),
              'rows', transform(try_variant_get(s, '$.rowSet', 'array<variant>'),
-                               r -> try_variant_get(r, '$', 'array<variant>'))))"""
+                               r -> try_variant_get(r, '$', 'array<variant>'))))
+           ELSE transform(filter(coalesce(part_list, array(part_object)), s -> s IS NOT NULL), (s, i) -> named_struct(
+             'set_pos', CAST(i AS BIGINT),
+             'name', s.name,
+             'headers', try_variant_get(s.headers, '$', 'array<variant>'),
+             'rows', transform(s.rowSet, r -> try_variant_get(r, '$', 'array<variant>')))) END"""
     )
-    doc = doc.withColumn("sets", sets).drop("entries")
+    doc = doc.withColumn("sets", sets).drop("entries", "parts", "part_list", "part_object")
     # Header names are only meaningful when every header is a string.
     doc = doc.withColumn(
         "sets",
@@ -165,9 +196,10 @@ def _set_fault() -> str:
 def with_validation(parsed: DataFrame) -> DataFrame:
     """Add ``valid``, ``fault``, ``fault_set`` and ``fault_row`` to parsed envelopes.
 
-    Checks in order: invalid_json, not_object, bad_container, no_result_sets,
-    then set by set: bad_name, bad_headers, bad_row_set, non_string_header,
-    bad_row (with the first bad row's index), nested_cell.
+    Checks in order: invalid_json, not_object, too_large (valid, but above the size of
+    one VARIANT and of unusual shape), bad_container, no_result_sets, then set by set:
+    bad_name, bad_headers, bad_row_set, non_string_header, bad_row (with the first bad
+    row's index), nested_cell.
     """
     df = with_kinds(parsed).withColumn(
         "set_faults",
@@ -181,6 +213,7 @@ def with_validation(parsed: DataFrame) -> DataFrame:
         """CASE
           WHEN NOT parsed THEN 'invalid_json'
           WHEN NOT is_object THEN 'not_object'
+          WHEN container_kind = 'unread' THEN 'too_large'
           WHEN source IS NULL OR container_kind = 'other' THEN 'bad_container'
           WHEN size(sets) = 0 THEN 'no_result_sets'
           WHEN first_bad_set > 0 THEN element_at(set_faults, CAST(first_bad_set AS INT))

@@ -9,6 +9,9 @@ from __future__ import annotations
 import copy
 import datetime as dt
 import json
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +94,41 @@ def test_first_fault(checked, case):
     assert r["valid"] == (fault[0] is None)
 
 
+def test_bodies_read_in_parts_equal_whole_ones(archive, checked, monkeypatch):
+    monkeypatch.setattr(env, "one_json_value", lambda spark, text: F.expr("CAST(NULL AS variant)"))
+    monkeypatch.setattr(env, "LARGE_BODY", 0)
+    in_parts = {r["envelope_id"]: r for r in env.with_validation(env.parse_envelopes(archive)).collect()}
+    unusual = {"strays_between_sets", "sets_null_beside_object", "rows_are_text"}
+    assert {case for case in CASES if in_parts[case]["fault"] == "too_large"} == unusual
+    for case in CASES.keys() - unusual:
+        same = [c for c in in_parts[case].asDict() if c not in ("doc", "sets")]
+        assert [in_parts[case][c] for c in same] == [checked[case][c] for c in same], case
+        whole, parts = ([(s["name_text"], s["header_names"], [list(map(str, row)) for row in s["rows"]]) for s in r["sets"] or []] for r in (checked[case], in_parts[case]))
+        assert parts == whole, case
+
+
+LARGE = """
+import sys
+from pyspark.sql import functions as F
+from hoopline.operators import envelopes as env
+from hoopline.session import build_session
+
+spark = build_session("local[1]", 1)
+columns = ["season", "game_id", "params", "fetched_at"]
+padded = """ + "'''" + """concat('{"more": [', array_join(array_repeat(concat('"', repeat(endpoint, 10000000), '"'), 14), ','), '],', substr(body, 2))""" + "'''" + """
+rows = spark.createDataFrame([("x", sys.argv[1]), ("x", sys.argv[1] + " ok")], "endpoint string, body string").coalesce(1)
+rows = rows.select("endpoint", F.lit("e").alias("envelope_id"), *[F.lit("").alias(c) for c in columns], F.expr(padded).alias("body"))
+print([(r.fault, r.n) for r in env.with_validation(env.parse_envelopes(rows)).select("fault", F.size("sets").alias("n")).collect()])
+"""
+
+
+def test_a_body_above_the_size_of_a_variant_is_valid():
+    """In a session of its own, since such bodies need more memory than the shared one has."""
+    setting = os.environ | {"PYSPARK_SUBMIT_ARGS": "--driver-memory 4g pyspark-shell", "PYTHONPATH": os.pathsep.join(sys.path)}
+    run = subprocess.run([sys.executable, "-c", LARGE, CASES["sound"][0]], env=setting, capture_output=True, text=True, timeout=300)
+    assert run.stdout.splitlines()[-1:] == ["[(None, 2), ('invalid_json', 0)]"], run.stderr[-3000:]
+
+
 def test_parse_flags(checked):
     for case in ("cut_off", "text_after_value", "two_values"):
         assert checked[case]["parsed"] is False and checked[case]["is_object"] is None
