@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopline.llm.staging import stored
+from hoopline.llm.staging import free_name, stored
 
 #: Digests that make up more than this share of the rows are certain to be found as frequent.
 FREQUENT_SHARE = 0.001
@@ -52,7 +52,24 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; rows without a doc_id cannot be named as
-    copies and stay too. See ``copy_groups`` for the other rules."""
-    copies = copy_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    """The documents that stay, with all their columns. Of rows that repeat both doc_id and text one stays.
+
+    Rows without a doc_id cannot be named as copies of others and stay too. See ``copy_groups`` for the
+    other rules.
+    """
+    return without_rows(docs, copy_groups(docs).where("not kept"), "digest", text_digest(F.col("text")))
+
+
+def without_rows(docs: DataFrame, copies: DataFrame, digest: str, of_text: Column) -> DataFrame:
+    """``docs`` without the rows whose doc_id and text ``copies`` names, and without repetitions of a row.
+
+    ``digest`` is the column of ``copies`` that stands for the text, ``of_text`` the same for ``docs``. A
+    doc_id alone does not name a row, since another text may bear it too.
+    """
+    mark = free_name(docs, "_text")
+    named = copies.select("doc_id", F.col(digest).alias(mark)).distinct()
+    left = docs.withColumn(mark, of_text).join(named.hint("merge"), ["doc_id", mark], "left_anti")
+    # the join has brought equal rows together, in order, so counting them moves nothing
+    seen = free_name(docs, "_seen")
+    so_far = Window.partitionBy("doc_id", mark).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return left.withColumn(seen, F.count("*").over(so_far)).where(F.col(seen) == 1).select(*docs.columns)

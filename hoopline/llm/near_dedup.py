@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopline.llm.components import connected_components
+from hoopline.llm.exact_dedup import without_rows
 from hoopline.llm.staging import stored
 
 COORDINATES = 16
@@ -79,6 +80,15 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def fingerprint(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
+def text_hash(text: Column) -> Column:
+    """Tells apart the texts that share a doc_id."""
+    return F.xxhash64(text.cast("string"))
+
+
 def match_threshold(similarity: float, missed: float = 2e-5) -> int:
     """The most coordinates that may be asked to agree while a pair at ``similarity`` is missed with a
     chance of ``missed`` at most."""
@@ -90,7 +100,7 @@ def match_threshold(similarity: float, missed: float = 2e-5) -> int:
 
 
 def summaries(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, fingerprint and signature of each document's shingle set."""
+    """doc_id, text_hash, and n_shingles, fingerprint and signature of each document's shingle set."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -99,15 +109,15 @@ def summaries(docs: DataFrame, words: int) -> DataFrame:
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), words, hashes)
                 sizes.append(len(shingles))
-                prints.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+                prints.append(fingerprint(shingles) if len(shingles) else None)
                 signs.append(signature(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(signs, pa.list_(pa.int32()))],
-                ["doc_id", "n_shingles", "fingerprint", "signature"],
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(signs, pa.list_(pa.int32()))],
+                ["doc_id", "text_hash", "n_shingles", "fingerprint", "signature"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return rows.mapInArrow(summarise, "doc_id bigint, n_shingles bigint, fingerprint binary, signature array<int>")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), text_hash(F.col("text")).alias("text_hash"))
+    return rows.mapInArrow(summarise, "doc_id bigint, text_hash bigint, n_shingles bigint, fingerprint binary, signature array<int>")
 
 
 def in_blocks(members: DataFrame, group: list[str], node: str, blocks: Column) -> DataFrame:
@@ -177,12 +187,15 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(t.as_py(), words, hashes).tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["family"], batch["blocks"], batch["doc_id"], pa.array(sets, pa.binary())], ["family", "blocks", "doc_id", "shingles"])
+            sets = [shingle_set(t.as_py(), words, hashes) for t in batch["text"]]
+            # another text may bear the same doc_id
+            own = pa.array([fingerprint(s) == f.as_py() for s, f in zip(sets, batch["fingerprint"])], pa.bool_())
+            packed = pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["family"], batch["blocks"], batch["node"], packed], ["family", "blocks", "doc_id", "shingles"]).filter(own)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     texts = texts.join(families.hint("merge"), "doc_id")  # families grow with the documents
-    sets = texts.select("family", "blocks", "doc_id", "text").mapInArrow(
+    sets = texts.select("family", "blocks", "node", "fingerprint", "text").mapInArrow(
         full_sets, "family bigint, blocks bigint, doc_id bigint, shingles binary"
     )
     dealt = in_blocks(sets, ["family"], "doc_id", F.col("blocks")).groupBy("family", "low", "high")
@@ -217,6 +230,35 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
     return dealt.where(F.size("members") > 1).select("members").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def judged(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The columns of ``near_copies`` and text_hash.
+
+    Each set of shingles is a node, named by its smallest doc_id. Where several sets have the same one,
+    all but the first are named by a high number drawn from their fingerprint.
+    """
+    known = stored(summaries(docs, words), "signatures")
+    sets = known.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
+    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    reps = sets.agg(first, F.max("n_shingles").alias("n_shingles"), F.max("signature").alias("signature"))
+    reps = reps.select("first.*", "fingerprint", "n_shingles", "signature")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("fingerprint"))
+    high = F.shiftrightunsigned(F.xxhash64("fingerprint"), 2).bitwiseOR(F.lit(1 << 62))
+    reps = stored(reps.withColumn("node", F.when(place == 1, F.col("doc_id")).otherwise(high)), "representatives")
+    near = connected_components(candidate_links(reps.select(F.col("node").alias("doc_id"), "signature"), match_threshold(percent / 100)))
+    near = near.select("node", F.col("root").alias("family")).join(reps.select("node", "doc_id", "fingerprint", "n_shingles"), "node")
+    blocks = near.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    families = stored(near.drop("n_shingles").join(blocks, "family"), "families")
+    linked = connected_components(exact_links(docs, families, words, percent)).withColumnRenamed("node", "linked")
+    root = F.coalesce("root", "node")
+    stays = F.when(root == F.col("node"), F.struct("doc_id", "text_hash")).alias("stays")
+    roots = reps.join(linked, F.col("node") == F.col("linked"), "left").select("fingerprint", root.alias("root"), stays)
+    alone = F.col("doc_id").isNull() | F.col("root").isNull()
+    return known.join(roots, "fingerprint", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"),
+        (alone | F.struct("doc_id", "text_hash").eqNullSafe(F.col("stays"))).alias("kept"), "text_hash",
+    )
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -224,27 +266,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     ``percent`` / 100 or more; component_id is the smallest doc_id reachable over links, and that
     document is kept. A pair exactly at the threshold is overlooked with a chance of 2e-5, a closer one
     with less. Texts that are null or have no words are linked with nothing. Rows that repeat a doc_id
-    with one text share their verdict; a document without a doc_id links to nothing and is kept. An
-    empty table gives no rows; columns other than doc_id and text are ignored.
+    with one text share their verdict. Different texts under one doc_id are judged each for itself, and
+    component_id may then be a number above 2**62 that is no doc_id. A document without a doc_id links to
+    nothing and is kept. An empty table gives no rows; columns other than doc_id and text are ignored.
     """
-    known = stored(summaries(docs, words), "signatures")
-    sets = known.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
-    reps = sets.agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("signature").alias("signature"))
-    reps = stored(reps, "representatives")
-    near = connected_components(candidate_links(reps, match_threshold(percent / 100)))
-    near = near.select(F.col("node").alias("doc_id"), F.col("root").alias("family")).join(reps.select("doc_id", "n_shingles"), "doc_id")
-    blocks = near.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    families = stored(near.drop("n_shingles").join(blocks, "family"), "families")
-    linked = connected_components(exact_links(docs, families, words, percent))
-    roots = reps.join(linked, reps["doc_id"] == linked["node"], "left").select(
-        "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
-    )
-    alone = F.coalesce("component_id", "doc_id")
-    out = known.join(roots, "fingerprint", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), alone).alias("component_id"))
-    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return judged(docs, words, percent).drop("text_hash")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near copies, with all its columns; see ``near_copies``."""
-    copies = near_copies(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    """One document of each group of near copies, with all its columns, and of rows that repeat both
+    doc_id and text one; see ``near_copies``."""
+    return without_rows(docs, judged(docs, words, percent).where("not kept"), "text_hash", text_hash(F.col("text")))

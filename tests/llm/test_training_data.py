@@ -191,6 +191,20 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch):
     assert [(r.n_shingles, r.component_id, r.kept) for r in found] == [(len(s), r, r == i) for i, (s, r) in enumerate(zip(sets, root))]
 
 
+def test_texts_that_share_a_doc_id_are_judged_alone(spark):
+    long = made_up(9, 12)
+    near = [f"{t} {' '.join(made_up(1, i))[:5]}" for i, t in enumerate(x * 9 for x in long)]
+    same, other, close = long[0] * 9, long[1] * 9, near[1]
+    # made-up rows: doc_id 2 stands for a copy of 1 and for a text of its own, rows of 3 are repeated
+    docs = spark.createDataFrame([(1, same), (2, same), (2, other), (3, long[2]), (3, long[2]), (3, "x y"), (None, "n"), (None, "n")], "doc_id bigint, text string")
+    expected = rows(spark.createDataFrame([(1, same), (2, other), (3, long[2]), (3, "x y"), (None, "n")], docs.schema), "doc_id", "text")
+    assert rows(exact_dedup.drop_copies(docs), "doc_id", "text") == expected
+    assert rows(near_dedup.drop_near_copies(docs), "doc_id", "text") == expected
+    more = docs.unionByName(spark.createDataFrame([(4, close)], docs.schema))  # one of two near copies stays
+    left = rows(near_dedup.drop_near_copies(more), "doc_id", "text")
+    assert len(left) == len(expected) and len({(2, other), (4, close)} & set(left)) == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(3, 3), (90, 80), (80, 90)], "a bigint, b bigint")
     found = {r.node: r.root for r in connected_components(links).collect()}
