@@ -12,8 +12,9 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
@@ -29,19 +30,48 @@ LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнαεορτυικνχ",
 DISGUISES = str.maketrans("013457@$!|", "oieastasil")
 _FOLD = str.maketrans(LOOKALIKES)
 _DISGUISED = re.compile(r"(?<=[^\W\d_])[013457@$!|]+(?=[^\W\d_])|(?<!\S)[013457@$!|]+(?=[^\W\d_]{2})")
+_MIXED = re.compile(r"(?<![^\W_])(?<![@$!|])[^\W_013457]*+[013457@$!|](?:[^\W_]|[@$!|])*+")
+_LETTER = re.compile(r"[^\W\d_]")
 _GAPS = re.compile(r"[^\w]+|_+")
 
 #: Lengths of the word beginnings that may become entries.
 BEGINNINGS = (4, 5, 6, 7, 8)
 
 
-def fold(text: str | None) -> str:
-    """A text as its words in plain lower-case letters, each with a space on both sides; null is empty."""
+def undisguise(text: str) -> str:
+    """Letters for the digits and signs that are likely to stand for them in any text."""
+    return _DISGUISED.sub(lambda found: found[0].translate(DISGUISES), text)
+
+
+def fold(text: str | None, read: Callable[[str], str] | None = None) -> str:
+    """A text as its words in plain lower-case letters, each with a space on both sides; null is empty.
+
+    ``read`` decides on the words that hold digits or signs, if it is given; see ``known_spelling``.
+    """
     text = unicodedata.normalize("NFKC", text or "").lower().translate(_FOLD)
-    text = _DISGUISED.sub(lambda found: found[0].translate(DISGUISES), text)
+    text = _MIXED.sub(lambda found: read(found[0]), text) if read else undisguise(text)
     return f" {_GAPS.sub(' ', text).strip()} "
 
 
+def known_spelling(machine: ahocorasick.Automaton) -> Callable[[str], str]:
+    """Reads a word that holds digits or signs in the first way that meets an entry.
+
+    The likely reading comes first, then the word as written, then a letter for every digit and sign, with
+    and without exclamation marks around the word. If none meets an entry, the likely reading stands.
+    """
+
+    @lru_cache(100_000)
+    def read(word: str) -> str:
+        likely = undisguise(word)
+        if _LETTER.search(word) and len(machine):
+            for form in (likely, word, *(w.translate(DISGUISES) for w in (word, word.rstrip("!|"), word.strip("!|")))):
+                if any(weight for _, (_, weight) in machine.iter(f" {_GAPS.sub(' ', form).strip()} ")):
+                    return form
+        return likely
+
+    return read
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Entries with weights (" idiot " is a word, " idio" a beginning), exception phrases, and the
@@ -68,14 +98,14 @@ class Lexicon:
         @F.pandas_udf("array<double>")
         def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             machine = lexicon.automaton()
+            read = known_spelling(machine)
             for texts in batches:
-                yield pd.Series([lexicon.found(machine, t) for t in texts])
+                yield pd.Series([lexicon.found(machine, fold(t, read)) for t in texts])
 
         return measure(text.cast("string"))
 
     @staticmethod
-    def found(machine: ahocorasick.Automaton, text: str | None) -> list[float]:
-        folded = fold(text)
+    def found(machine: ahocorasick.Automaton, folded: str) -> list[float]:
         total, hits = 0.0, list(machine.iter(folded)) if len(machine) else []
         excused = [(end - length + 1, end) for end, (length, weight) in hits if not weight]
         last = {}

@@ -235,6 +235,11 @@ def test_lexicon_finds_disguised_words_and_spares_exceptions(spark):
     held = frame(spark, ["you grumblat", "you GRUMBL4T!", "on mount grumblat", *ODD])
     scores = [r.score for r in toxicity.score_toxicity(held, lexicon).orderBy("doc_id").collect()]
     assert min(scores[:2]) > 0.5 > max(scores[2:])
+    # made-up disguises: first, last and neighbouring letters, behind marks, and an exception in disguise
+    spelled = ["gru3bl47", "grumbla7", "you grumb1a7!", '("1nkb|47")', "grumb|@7!!", "on m0unt grumbla7", "grumbling 747 at 10 $5!", "z" * 200_000]
+    lexicon = toxicity.Lexicon({" grumblat ": 5.0, " grumbiat ": 5.0, " inkblat ": 5.0}, (" mount grumblat ",))
+    scores = [r.score > 0.5 for r in toxicity.score_toxicity(frame(spark, spelled), lexicon).orderBy("doc_id").collect()]
+    assert scores == [False, True, True, True, True, False, False, False]
     learned = toxicity.fit_lexicon(labelled.where("text not like '%mount%'"))
     assert any(entry.startswith(" grum") for entry in learned.weights)
     assert toxicity.keep_civil(held, learned).columns == held.columns
