@@ -48,9 +48,12 @@ def verdicts(scores: DataFrame, held_out: Column) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as unpadded training sequences of at most 2048 tokens, with checksums of their ids."""
+    """Write all documents as unpadded training sequences of at most 2048 tokens, in one bucket per length,
+    and list the sequences from there with checksums of their ids."""
     pieces = packing.pack(documents(spark, root), tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return pieces.select(
+    path = f"{run_folder(spark, 'sequences')}/buckets"
+    packing.write_buckets(pieces, path)
+    return spark.read.schema(pieces.schema).parquet(path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("bigint").alias("offset")
     )
 

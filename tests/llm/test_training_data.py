@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hoopline.llm import bit_packing, chat_format, chunk_encoder, distinct_word_bpe, exact_dedup, near_dedup, packing, rule_ensemble, token_totals, toxicity, va_file
+from hoopline.llm import bit_packing, chat_format, chunk_encoder, distinct_word_bpe, exact_dedup, near_dedup, packing, queries, rule_ensemble, token_totals, toxicity, va_file
 from hoopline.llm.components import connected_components
 from hoopline.llm.queries import SPLIT_PATTERN, tokenizer_file
 
@@ -67,6 +67,13 @@ def test_packing_cuts_every_document_into_powers_of_two(spark, texts):
         packing.pack(frame(spark, texts), "", 1, limit=100)
 
 
+def test_each_bucket_holds_one_length(spark, texts, tmp_path):
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.pack_documents(spark, str(tmp_path)).withColumn("bucket", F.regexp_extract(F.input_file_name(), r"/length=(\d+)/", 1)).collect()
+    assert {r.bucket for r in found} == {str(r.length) for r in found} and all(r.bucket == str(r.length) for r in found)
+    assert sum(r.length for r in found) == sum(len(whole_ids("word_bpe_49k.json", t)) + 1 for t in texts)
+
+
 @pytest.mark.parametrize("bits", [1, 5, 13, 16, 17, 31])
 def test_bit_packing_reads_any_run(bits):
     ids = np.random.default_rng(1).integers(0, 1 << bits, 1001).astype(np.uint32)
