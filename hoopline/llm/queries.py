@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.llm import bit_packing, distinct_word_bpe, exact_dedup, near_dedup, packing, rule_ensemble, token_totals, toxicity, va_file
+from hoopline.llm import bit_packing, distinct_word_bpe, embedding_dedup, exact_dedup, near_dedup, packing, rule_ensemble, token_totals, toxicity, va_file
 from hoopline.llm.staging import documents
 from hoopline.session import run_folder
 
@@ -109,3 +109,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, from a lexicon learned on the labels."""
     scores = toxicity.score_toxicity(documents(spark, root), toxicity_lexicon(spark, root))
     return verdicts(scores, text_hash(F.col("doc_id")) % 5 == 0)
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For every embedding its links to others of its label at a cosine of 0.98, and their component."""
+    return embedding_dedup.near_vectors(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"), cosine=0.98)
