@@ -40,7 +40,14 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def learn_rotations(units: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Directions (a column for each bit) and the cut on each that splits the sample in half."""
+    """Directions (a column for each bit) and the cut on each.
+
+    Near copies within the sample count once, and a cut lies in the widest gap between the quartiles, so
+    codes are balanced but no large family is cut in two.
+    """
+    places = np.arange(len(units))
+    first = [~((units[i : i + 1024] @ units.T >= 0.9) & (places < places[i : i + 1024, None])).any(1) for i in range(0, len(units), 1024)]
+    units = units[np.concatenate(first)]
     centred = units - units.mean(0)
     _, axes = np.linalg.eigh(centred.T @ centred)
     held, draw, found = centred @ axes, np.random.default_rng(5), []
@@ -52,7 +59,11 @@ def learn_rotations(units: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np
             turn = left @ right
         found.append((axes @ turn)[:, : KEYS * KEY_BITS])
     directions = np.hstack(found)
-    return directions, np.median(units @ directions, axis=0)
+    along = np.sort(np.vstack([units @ directions, np.zeros(directions.shape[1])]), axis=0)
+    low = len(along) // 4
+    at = low + np.diff(along, axis=0)[low : max(low + 1, 3 * len(along) // 4)].argmax(0)
+    every = np.arange(directions.shape[1])
+    return directions, (along[at, every] + along[at + 1, every]) / 2
 
 
 def table_keys(units: np.ndarray, directions: np.ndarray, cuts: np.ndarray) -> np.ndarray:
