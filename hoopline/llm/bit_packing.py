@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopline.llm.chunk_encoder import encoder
+from hoopline.llm.chunk_encoder import encoder, portions
 
 BLOCKS = (
     "shard int, block int, start bigint, n_ids bigint, bits int, doc_ids array<bigint>, "
@@ -71,10 +71,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, v
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], labels)
 
         held = 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for batch in portions(batches):
+            sizes, ids = tokens.encode_all(batch["text"], end)
+            ends = 4 * np.cumsum(sizes)
+            for doc_id, a, b in zip(batch["doc_id"].to_pylist(), (ends - 4 * sizes).tolist(), ends.tolist()):
                 names.append(doc_id)
-                parts.append(tokens.encode(text.as_py()) + end)
+                parts.append(ids[a:b])
                 held += len(parts[-1]) // 4
                 if held >= BLOCK_IDS:
                     yield close()

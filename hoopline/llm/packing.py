@@ -9,19 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.llm.chunk_encoder import encoder
+from hoopline.llm.chunk_encoder import encoder, portions
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
-def piece_lengths(n: int, limit: int) -> list[int]:
-    """Lengths of the pieces of ``n`` tokens in order: full sequences, then falling powers of two."""
-    rest = n % limit
-    return [limit] * (n // limit) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
+def piece_lengths(tokens: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the length of every piece, in order: full sequences, then falling powers of two."""
+    sizes = limit >> np.arange(limit.bit_length())
+    counts = np.column_stack([tokens // limit, tokens[:, None] & sizes[1:] > 0]).astype(np.int64)
+    return np.repeat(np.arange(len(tokens)), counts.sum(1)), np.repeat(np.tile(sizes, len(tokens)), counts.ravel())
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, limit: int = 2048) -> DataFrame:
@@ -38,26 +40,15 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, limit: int = 2048) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer_file)
-        end = end_id.to_bytes(4, "little")
-        for batch in batches:
-            rows, held = [], 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokens.encode(text.as_py()) + end
-                start, n = 0, len(ids) // 4
-                for length in piece_lengths(n, limit):
-                    rows.append((doc_id, start, length, n, ids[4 * start : 4 * (start + length)]))
-                    start += length
-                held += len(ids)
-                if held > 16_000_000:
-                    yield record_batch(rows)
-                    rows, held = [], 0
-            if rows:
-                yield record_batch(rows)
-
-    def record_batch(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = [pa.int64()] * 4 + [pa.binary()]
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+        for batch in portions(batches):
+            n, ids = tokens.encode_all(batch["text"], end_id.to_bytes(4, "little"))
+            document, length = piece_lengths(n, limit)
+            ends = np.cumsum(length)
+            start = ends - length - (np.cumsum(n) - n)[document]
+            cuts = pa.py_buffer(np.append(0, 4 * ends))  # pieces lie one behind the other, as the ids do
+            columns = [batch["doc_id"].take(pa.array(document)), pa.array(start), pa.array(length), pa.array(n[document])]
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(length), [None, cuts, pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([*columns, pieces.cast(pa.binary())], ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     pieces = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id())

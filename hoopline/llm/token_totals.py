@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.llm.chunk_encoder import encoder
+from hoopline.llm.chunk_encoder import encoder, portions
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "batch string, attempt string, source string, lang string, tokenizer string, documents bigint, tokens bigint"
@@ -29,8 +29,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, version: str) -> DataFram
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer_file)
-        for batch in batches:
-            counts = pa.array([len(tokens.encode(t.as_py())) // 4 for t in batch["text"]], pa.int64())
+        for batch in portions(batches):
+            counts = pa.array(tokens.encode_all(batch["text"])[0])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["source"], batch["lang"], counts], ["doc_id", "source", "lang", "n_tokens"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), *[F.col(c).cast("string") for c in ("source", "lang", "text")])
