@@ -80,16 +80,16 @@ def with_opponent(team_games_totals: DataFrame, cols: list[str]) -> DataFrame:
     """Attach the other team of the same game (``OPP_<col>``); null when there is none.
 
     A window over the game's rows (at most two teams) replaces a self-join:
-    the opponent's value is the game total minus the team's own. When the
-    game does not have exactly two teams, no opponent is set.
+    the opponent is the row before or behind. When the game does not have
+    exactly two teams, no opponent is set.
     """
     game = Window.partitionBy("game_id")
-    two = F.count(F.lit(1)).over(game) == 2
-    out = team_games_totals.withColumn("_two", two)
-    out = out.withColumn("opp_team_id", F.when(F.col("_two"), F.sum("team_id").over(game) - F.col("team_id")))
-    for c in cols:
-        out = out.withColumn(f"OPP_{c}", F.when(F.col("_two"), F.sum(c).over(game) - F.col(c)))
-    return out.drop("_two")
+    order = game.orderBy("team_id")
+    out = team_games_totals.withColumn("_two", F.count(F.lit(1)).over(game) == 2).withColumn("_first", F.row_number().over(order) == 1)
+    for c in ["team_id", *cols]:
+        other = F.when(F.col("_first"), F.lead(c).over(order)).otherwise(F.lag(c).over(order))
+        out = out.withColumn("opp_team_id" if c == "team_id" else f"OPP_{c}", F.when(F.col("_two"), other))
+    return out.drop("_two", "_first")
 
 
 def game_points(box_scores: DataFrame) -> DataFrame:

@@ -204,7 +204,8 @@ def on_court_stints(plays: DataFrame, box_scores: DataFrame, regular_only: bool
     scoring events, bounded lists of one game. Per team, the fives and the
     stint boundaries are folded in-row from the starters, and points are
     summed per stint in-row. Also carries ``clutch_for`` and
-    ``clutch_against``: points of clutch events inside the stint.
+    ``clutch_against``, the points of clutch events inside the stint, and the
+    events at its start and end.
     """
     ev = _stint_events(plays, regular_only)
     has_team = F.col("team_id").isNotNull()
@@ -236,6 +237,7 @@ def on_court_stints(plays: DataFrame, box_scores: DataFrame, regular_only: bool
         (F.col("z.e.elapsed_s") - F.col("z.s.elapsed_s")).alias("seconds"),
         F.col("z.p.pf").alias("pts_for"), F.col("z.p.pa").alias("pts_against"),
         F.col("z.p.cf").alias("clutch_for"), F.col("z.p.ca").alias("clutch_against"),
+        F.col("z.s.eventnum").alias("start_event"), F.col("z.e.eventnum").alias("end_event"),
     )
 
 

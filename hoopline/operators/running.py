@@ -57,3 +57,19 @@ def previous_row(df: DataFrame, keys: list[str], day: str, tie: str, carry: list
     for c in carry:
         out = out.withColumn(prefix + c, F.when(has_same, F.col(f"_same_{c}")).otherwise(F.col(f"_prev_day_last.{c}")))
     return out.drop(*[f"_same_{c}" for c in fields], "_prev_day_last")
+
+
+def latest_before(rows: DataFrame, time: str, states: DataFrame, since: str, keys: list[str]) -> DataFrame:
+    """For every distinct (``keys``, ``time``) of ``rows`` the latest of ``states`` with ``since`` on or before it.
+
+    An as-of join without a range condition: both sides are laid along the time of their key and the last
+    state is carried forward. Times count once each, so a busy key brings its days, never its rows; join the
+    result back on the keys and ``time``. Times without an earlier state have none in the result.
+    """
+    values = [c for c in states.columns if c not in (*keys, since)]
+    asked = rows.select(*keys, F.col(time).alias("_at"), F.lit(None).alias("_state")).distinct()
+    known = states.select(*keys, F.col(since).alias("_at"), F.struct(*values).alias("_state"))
+    along = Window.partitionBy(*keys).orderBy("_at", F.col("_state").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = known.withColumn("_asked", F.lit(False)).unionByName(asked.withColumn("_asked", F.lit(True)))
+    carried = both.withColumn("_state", F.last("_state", ignorenulls=True).over(along)).where(F.col("_asked") & F.col("_state").isNotNull())
+    return carried.select(*keys, F.col("_at").alias(time), "_state.*")

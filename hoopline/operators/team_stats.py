@@ -18,7 +18,8 @@ from hoopline.operators.facts import (
     team_game_totals,
     with_opponent,
 )
-from hoopline.operators.running import previous_row, running_sums
+from hoopline.operators.player_stats import game_leaders
+from hoopline.operators.running import latest_before, previous_row, running_sums
 from hoopline.sources.tables import BOX_COUNTS
 
 BOX_SCORE_COUNTS = [c for c in BOX_COUNTS]
@@ -294,6 +295,35 @@ def scoreboard(team_games: DataFrame, box_scores: DataFrame) -> DataFrame:
     )
 
 
+def leaders_wide(box_scores: DataFrame) -> DataFrame:
+    """Per (game, team): player and value of the leader in points, rebounds and assists."""
+    of = lambda stat, c: F.max(F.when(F.col("stat") == stat.upper(), F.col(c)))
+    columns = [of(stat, c).alias(f"{stat}_{name}") for stat in ("pts", "reb", "ast") for c, name in (("player_id", "leader"), ("value", "high"))]
+    return game_leaders(box_scores).groupBy("game_id", "team_id").agg(*columns)
+
+
+def scoreboard_leaders(team_games: DataFrame, box_scores: DataFrame, teams: DataFrame) -> DataFrame:
+    """The scoreboard with each side's leaders of the game and its conference standing as of that day."""
+    games = scoreboard(team_games, box_scores)
+    leaders = leaders_wide(box_scores)
+    standings = standings_by_date(team_games, teams).select(
+        "season", "team_id", "as_of", F.col("W").alias("w"), F.col("L").alias("l"), F.col("CONF_RANK").alias("conf_rank"))
+    sides = games.select("season", "game_date", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"))
+    days = latest_before(sides, "game_date", standings, "as_of", ["season", "team_id"])
+    columns = games.columns
+    for side in ("home", "away"):
+        game, team = F.col("game_id"), F.col(f"{side}_team_id")
+        found = leaders.select(F.col("game_id").alias("_g"), F.col("team_id").alias("_t"), *[F.col(c).alias(f"{side}_{c}") for c in leaders.columns[2:]])
+        games = games.join(found, (pad_game_id(game) == F.col("_g")) & (team == F.col("_t")), "left").drop("_g", "_t")
+        standing = days.select(F.col("season").alias("_s"), F.col("team_id").alias("_t"), F.col("game_date").alias("_d"),
+                               *[F.col(c).alias(f"{side}_{c}") for c in ("w", "l", "conf_rank")])
+        on_day = (F.col("season") == F.col("_s")) & (team == F.col("_t")) & (F.col("game_date") == F.col("_d"))
+        games = games.join(standing, on_day, "left").drop("_s", "_t", "_d")
+    shown = [f"{stat}_{c}" for stat in ("pts", "reb", "ast") for c in ("leader", "high")]
+    return games.select(*columns, *[f"{side}_{c}" for side in ("home", "away") for c in shown],
+                        *[f"{side}_{c}" for side in ("home", "away") for c in ("w", "l", "conf_rank")])
+
+
 def head_to_head(team_games: DataFrame, box_scores: DataFrame) -> DataFrame:
     """Season series per pair of teams that met: games, wins and points of each side."""
     g = scored_games(team_games, box_scores).where(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.functions import sql_text as sql
+from hoopline.operators import game_flow as flow
+from hoopline.operators import impact
 from hoopline.operators import plays as ops
 from hoopline.sources.tables import load
 
@@ -58,6 +60,21 @@ def approx_distinct_lineups(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_distinct_lineups(stints(spark, root))
 
 
+def possessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every game cut into possessions: team, points, length, and how each began and ended."""
+    return flow.possessions(load(spark, root, "plays"))
+
+
+def game_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Points by period, largest lead, time in front, longest run, lead changes and ties of both sides."""
+    return flow.game_flow(load(spark, root, "plays"))
+
+
+def player_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's effect on the margin, separated from team-mates and opponents."""
+    return impact.player_impact(load(spark, root, "plays"), load(spark, root, "box_scores"))
+
+
 # ------------------------------------------------------------ restated in SQL (DuckDB)
 
 _EVENTS = f"""SELECT * REPLACE ({sql.pad("game_id")} AS game_id) FROM (SELECT DISTINCT * FROM plays)
@@ -99,3 +116,16 @@ SELECT game_id, team_id, player_id, sum(pts) AS PTS, count(*) FILTER (WHERE kind
   count(*) FILTER (WHERE kind IN ('free_throw_made', 'free_throw_missed')) AS FTA
 FROM e GROUP BY GROUPING SETS ((game_id, team_id, player_id), (game_id, team_id))
 """
+
+POSSESSIONS_SQL = f"""
+WITH b AS (SELECT *, {sql.elapsed_tenths("period", "pctimestring")} / 10.0 AS sec FROM ({_EVENTS}) WHERE team_id IS NOT NULL
+  AND kind IN ('made_shot', 'missed_shot', 'free_throw_made', 'free_throw_missed', 'rebound', 'turnover')),
+p AS (SELECT *, lag(team_id) OVER w AS t0, lag(kind) OVER w AS k0, lag(sec) OVER w AS a0
+  FROM b WINDOW w AS (PARTITION BY game_id, period ORDER BY eventnum)),
+n AS (SELECT *, sum(CASE WHEN t0 = team_id THEN 0 ELSE 1 END) OVER (PARTITION BY game_id ORDER BY eventnum) AS possession FROM p)
+SELECT min(season) AS season, game_id, CAST(possession AS INTEGER) AS possession, min(period) AS period, min(team_id) AS team_id,
+  min(eventnum) AS first_eventnum, max(eventnum) AS last_eventnum, CAST(sum(pts) AS BIGINT) AS pts,
+  max(sec) - coalesce(arg_min({{'a': a0}}, eventnum).a, CASE WHEN min(period) <= 4 THEN (min(period) - 1) * 720 ELSE 2880 + (min(period) - 5) * 300 END) AS seconds,
+  coalesce(arg_min({{'k': k0}}, eventnum).k, 'period_start') AS began_after, arg_max(kind, eventnum) AS ended_by
+FROM n GROUP BY game_id, possession
+"""

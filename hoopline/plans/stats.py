@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.functions import sql_text as sql
-from hoopline.operators import facts, filters, player_stats, team_stats, tracking
+from hoopline.operators import facts, filters, player_stats, playoffs, team_stats, tracking
 from hoopline.sources.tables import load
 
 
@@ -129,6 +129,18 @@ def scoreboard(spark: SparkSession, root: str) -> DataFrame:
     return team_stats.scoreboard(sched, box)
 
 
+def scoreboard_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """The scoreboard with each side's game leaders and conference standing as of the day."""
+    sched, box, teams = _t(spark, root, "team_games", "box_scores", "teams")
+    return team_stats.scoreboard_leaders(sched, box, teams)
+
+
+def player_playoff_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Player statistics by playoff round; rounds follow from the order in which teams met."""
+    sched, box = _t(spark, root, "team_games", "box_scores")
+    return playoffs.player_playoff_rounds(sched, box)
+
+
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     sched, box = _t(spark, root, "team_games", "box_scores")
     return team_stats.head_to_head(sched, box)
@@ -608,3 +620,39 @@ SELECT p.*, d.game_date, t.team_name, pl.player_name
 FROM plays p LEFT JOIN d ON {sql.pad("p.game_id")} = d.game_id
 LEFT JOIN teams t ON p.team_id = t.team_id LEFT JOIN players pl ON p.player_id = pl.player_id
 """
+
+
+def _side_sql(side: str) -> tuple[str, str]:
+    """A side's leaders and standing: joins and columns."""
+    joins, shown = "", []
+    for stat in ("pts", "reb", "ast"):
+        a = f"{side}_{stat}"
+        joins += f" LEFT JOIN leaders {a} ON {a}.game_id = {sql.pad('g.game_id')} AND {a}.team_id = g.{side}_team_id AND {a}.stat = '{stat.upper()}'\n"
+        shown += [f"{a}.player_id AS {a}_leader", f"{a}.value AS {a}_high"]
+    joins += f" ASOF LEFT JOIN standings {side}_s ON {side}_s.season = g.season AND {side}_s.team_id = g.{side}_team_id AND {side}_s.as_of <= g.game_date\n"
+    return joins, ", ".join(shown)
+
+
+_HOME_SQL, _AWAY_SQL = _side_sql("home"), _side_sql("away")
+
+SCOREBOARD_LEADERS_SQL = f"""
+WITH games AS ({SCOREBOARD_SQL}), leaders AS ({GAME_LEADERS_SQL}), standings AS ({STANDINGS_BY_DATE_SQL})
+SELECT g.*, {_HOME_SQL[1]}, {_AWAY_SQL[1]}, home_s.W AS home_w, home_s.L AS home_l, home_s.CONF_RANK AS home_conf_rank,
+  away_s.W AS away_w, away_s.L AS away_l, away_s.CONF_RANK AS away_conf_rank
+FROM games g {_HOME_SQL[0]} {_AWAY_SQL[0]}
+"""
+
+PLAYER_PLAYOFF_ROUNDS_SQL = f"""
+WITH games AS (SELECT season, {sql.pad("game_id")} AS game_id, game_date, home_team_id AS h, away_team_id AS a FROM ({SCHEDULE_HOME_AWAY_SQL})
+  WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL AND substr({sql.pad("game_id")}, 3, 1) = '4'),
+sides AS (SELECT season, game_id, game_date, h AS team_id, a AS opponent FROM games UNION ALL SELECT season, game_id, game_date, a, h FROM games),
+series AS (SELECT season, team_id, opponent, row_number() OVER (PARTITION BY season, team_id ORDER BY min((game_date, game_id))) AS n
+  FROM sides GROUP BY season, team_id, opponent),
+rounds AS (SELECT s.season, s.team_id, s.opponent, CAST(greatest(s.n, o.n) AS INTEGER) AS round FROM series s
+  JOIN series o ON o.season = s.season AND o.team_id = s.opponent AND o.opponent = s.team_id)
+SELECT s.season, l.player_id, l.team_id, r.round, count(DISTINCT s.opponent) AS opponents, count(*) AS GP, sum({sql.minutes("l.min")}) AS MIN,
+  CAST(sum(l.pts) AS BIGINT) AS PTS, CAST(sum(l.reb) AS BIGINT) AS REB, CAST(sum(l.ast) AS BIGINT) AS AST, {sql.ratio("sum(l.fgm)", "sum(l.fga)")} AS FG_PCT
+FROM ({sql.BOX_LINES}) l JOIN sides s ON s.game_id = l.game_id AND s.team_id = l.team_id
+JOIN rounds r ON r.season = s.season AND r.team_id = s.team_id AND r.opponent = s.opponent
+WHERE l.min IS NOT NULL GROUP BY s.season, l.player_id, l.team_id, r.round
+"""
