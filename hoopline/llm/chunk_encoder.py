@@ -17,10 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Remembered words per worker; at about 200 bytes each this bounds the memory to 160 MB.
-REMEMBERED = 800_000
+#: Remembered words per worker; at about 200 bytes each this bounds the memory to 100 MB.
+REMEMBERED = 500_000
 #: Characters of text to work on at once; a longer text is worked on alone.
-AT_ONCE = 10_000_000
+AT_ONCE = 5_000_000
 
 #: A control character that parts the new words of a text; no other character's ids hold its id.
 MARK = "\x01"
