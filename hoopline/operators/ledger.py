@@ -66,6 +66,12 @@ def state(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("domain", "key").agg(F.max("completed_at").alias("completed_at"))
 
 
+def with_marks(ledger: DataFrame, new: DataFrame) -> DataFrame:
+    """The state of ``ledger`` once ``new`` marks are set: a marked key has the mark's time, even where the
+    ledger holds a later one."""
+    return state(ledger.join(new, ["domain", "key"], "left_anti")).unionByName(state(new))
+
+
 def forget(ledger: DataFrame, domain: str | None) -> DataFrame:
     """The ledger without ``domain``'s rows; ``None`` forgets every domain."""
     if domain is None:

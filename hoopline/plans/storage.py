@@ -45,10 +45,9 @@ def mark_completed(spark: SparkSession, root: str) -> DataFrame:
     """Mark every stored box-score game ID done in domain 'games'; returns the ledger state."""
     folder = run_folder(spark, "mark")
     ledger_path = f"{folder}/ledger"
-    load(spark, root, "ledger").write.mode("overwrite").parquet(ledger_path)
     marks = L.marks(load(spark, root, "box_scores"), "game_id", "games", MARK_TIME)
-    marks.write.mode("append").parquet(ledger_path)
-    return L.state(spark.read.schema(L.LEDGER_SCHEMA).parquet(ledger_path))
+    L.with_marks(load(spark, root, "ledger"), marks).write.parquet(ledger_path)
+    return spark.read.schema(L.LEDGER_SCHEMA).parquet(ledger_path)
 
 
 def reset_ledger(spark: SparkSession, root: str, domain: str | None = "games") -> DataFrame:
@@ -136,8 +135,9 @@ SELECT domain, key, completed_at FROM ledger WHERE domain != 'games'
 MARK_COMPLETED_SQL = """
 WITH marks AS (SELECT DISTINCT 'games' AS domain, game_id AS key, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS completed_at
   FROM box_scores WHERE game_id IS NOT NULL AND length(game_id) > 0)
-SELECT domain, key, max(completed_at) AS completed_at
-FROM (SELECT * FROM ledger UNION ALL SELECT * FROM marks) GROUP BY domain, key
+SELECT domain, key, max(completed_at) AS completed_at FROM ledger
+WHERE (domain, key) NOT IN (SELECT (domain, key) FROM marks) OR key IS NULL OR domain IS NULL GROUP BY domain, key
+UNION ALL SELECT * FROM marks
 """
 
 DROP_PENDING_ROWS_SQL = f"""

@@ -1,8 +1,12 @@
-"""Stamping key columns, padding IDs and stacking tables."""
+"""Stamping key columns, padding IDs, stacking tables, marks, and values taken from other rows."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from hoopline.operators import facts, ledger
 from hoopline.operators import tables as TB
+from hoopline.operators.running import latest_before
 
 
 def test_existing_columns_in_any_case_are_kept(spark):
@@ -37,3 +41,25 @@ def test_drop_pending_rows_finds_the_id_column_in_any_case(spark):
     pending = spark.createDataFrame([("0022400001",)], "game_id string")
     out = TB.drop_pending_rows(stored, pending)
     assert [tuple(r) for r in out.collect()] == [("0022400002", 2)]
+
+
+def test_a_mark_replaces_a_later_time(spark):
+    at = lambda year: datetime(year, 1, 1)
+    schema = "domain string, key string, completed_at timestamp"
+    kept = spark.createDataFrame([("games", "1", at(2026)), ("games", "2", at(2020)), ("games", "2", at(2021)), ("teams", "1", at(2019))], schema)
+    marked = ledger.with_marks(kept, spark.createDataFrame([("games", "1", at(2025)), ("games", "3", at(2025))], schema))
+    found = {(r.domain, r.key): r.completed_at.year for r in marked.collect()}
+    assert found == {("games", "1"): 2025, ("games", "2"): 2021, ("games", "3"): 2025, ("teams", "1"): 2019} and marked.count() == 4
+
+
+def test_an_opponents_unknown_value_stays_unknown(spark):
+    totals = spark.createDataFrame([("g", 1, 5), ("g", 2, None), ("h", 1, 7)], "game_id string, team_id bigint, DREB bigint")
+    found = {(r.game_id, r.team_id): (r.opp_team_id, r.OPP_DREB) for r in facts.with_opponent(totals, ["DREB"]).collect()}
+    assert found == {("g", 1): (2, None), ("g", 2): (1, 5), ("h", 1): (None, None)}
+
+
+def test_latest_before_takes_the_state_of_the_day_or_the_last_one(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 3), ("a", 3), ("a", 9), ("b", 5)], "team string, day int")
+    states = spark.createDataFrame([("a", 3, 10), ("a", 5, None), ("b", 6, 1)], "team string, since int, wins int")
+    found = latest_before(rows, "day", states, "since", ["team"]).collect()
+    assert sorted(map(tuple, found)) == [("a", 3, 10), ("a", 9, None)]
