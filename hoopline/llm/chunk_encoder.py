@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 #: Remembered words per worker; at about 200 bytes each this bounds the memory to 100 MB.
 REMEMBERED = 500_000
 #: Characters of text to work on at once; a longer text is worked on alone.
-AT_ONCE = 5_000_000
+AT_ONCE = 3_000_000
 
 #: A control character that parts the new words of a text; no other character's ids hold its id.
 MARK = "\x01"
@@ -145,3 +145,4 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = np.cumsum(sizes) // AT_ONCE
         starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         yield from (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if b > a)
+        pa.default_memory_pool().release_unused()  # the worker shares its executor's memory
