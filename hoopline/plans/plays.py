@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.functions import sql_text as sql
+from hoopline.operators import fives
 from hoopline.operators import game_flow as flow
 from hoopline.operators import impact
 from hoopline.operators import plays as ops
@@ -56,6 +57,16 @@ def on_off_splits(spark: SparkSession, root: str) -> DataFrame:
     return ops.on_off_splits(stints(spark, root, regular_only=True), load(spark, root, "box_scores"), load(spark, root, "plays"))
 
 
+def clutch_on_off_grid(spark: SparkSession, root: str) -> DataFrame:
+    """On/off splits over regular-season games for every time window, score state and point difference."""
+    return fives.clutch_on_off_grid(load(spark, root, "plays"), load(spark, root, "box_scores"), stints(spark, root, regular_only=True))
+
+
+def lineup_four_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Shooting, turnover, rebound and free-throw rates of every five-player group and its opponents."""
+    return fives.lineup_four_factors(load(spark, root, "plays"), stints(spark, root))
+
+
 def approx_distinct_lineups(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_distinct_lineups(stints(spark, root))
 
