@@ -48,6 +48,7 @@ SCHEMAS = {
         "envelope_id string, endpoint string, season string, game_id string, params string, "
         "fetched_at timestamp, body string"
     ),
+    "tracking_responses": "response_id string, params string, fetched_at timestamp, body string",
     "ledger": "domain string, key string, completed_at timestamp",
     "manifests": "path string, written_at timestamp, body string",
     "requests": (
