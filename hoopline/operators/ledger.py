@@ -13,8 +13,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.json_text import one_json_value
 from hoopline.functions.columns import pad_game_id
+from hoopline.functions.json_text import STRICT, is_one_json_value, one_json_value
+from hoopline.operators.envelopes import LARGE_BODY
 
 LEDGER_SCHEMA = "domain string, key string, completed_at timestamp"
 
@@ -79,21 +80,31 @@ def forget(ledger: DataFrame, domain: str | None) -> DataFrame:
     return ledger.where(F.col("domain") != domain)
 
 
-def manifest_rows(manifests: DataFrame) -> DataFrame:
+def manifest_rows(manifests: DataFrame, large: int = LARGE_BODY) -> DataFrame:
     """Ledger rows from manifest bodies of the form {domain: {key: ISO time}}.
 
     Bodies that are not JSON objects give nothing; domains whose value is not
     an object are dropped; a value that is not an ISO-8601 time gives a null
-    time.
+    time. A body of more than ``large`` bytes that one VARIANT cannot hold is
+    read as plain maps of text; there, a key written twice gives two rows.
     """
-    doc = manifests.select("path", one_json_value(manifests.sparkSession, "body").alias("doc"))
-    doc = doc.select("path", F.expr("try_variant_get(doc, '$', 'map<string,variant>')").alias("doms"))
-    doms = doc.where(F.col("doms").isNotNull()).select("path", F.explode("doms").alias("domain", "v"))
-    doms = doms.select("path", "domain", F.expr("try_variant_get(v, '$', 'map<string,variant>')").alias("keys"))
-    rows = doms.where(F.col("keys").isNotNull()).select("path", "domain", F.explode("keys").alias("key", "t"))
-    text = F.expr("CASE WHEN schema_of_variant(t) = 'STRING' THEN variant_get(t, '$', 'string') END")
+    doc = manifests.select("path", "body", one_json_value(manifests.sparkSession, "body").alias("doc"))
+    return _ledger_rows(doc, large)
+
+
+def _ledger_rows(doc: DataFrame, large: int) -> DataFrame:
+    """Ledger rows of manifests whose ``doc`` is the parsed body, or null where the body is invalid or too large."""
+    members = "map<string,variant>"
+    text = "CASE WHEN schema_of_variant(t) = 'STRING' THEN variant_get(t, '$', 'string') END"
+    parsed = f"""transform_values(try_variant_get(doc, '$', '{members}'),
+        (domain, v) -> transform_values(try_variant_get(v, '$', '{members}'), (key, t) -> {text}))"""
+    as_text = f"from_json({{}}, 'map<string,string>', {STRICT})"
+    in_parts = f"""CASE WHEN doc IS NULL AND octet_length(body) > {large} AND {is_one_json_value('body')}
+        THEN transform_values({as_text.format('body')}, (domain, v) -> {as_text.format('v')}) END"""
+    doms = doc.select("path", F.explode(F.expr(f"coalesce({parsed}, {in_parts})")).alias("domain", "keys"))
+    rows = doms.select("path", "domain", F.explode("keys").alias("key", "at"))
+    at = F.col("at")
     iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
     # A time without a zone designator is UTC, whatever the session time zone.
-    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
-    ts = F.when(text.rlike(iso), F.try_to_timestamp(zoned))
-    return rows.select("path", "domain", "key", ts.alias("completed_at"))
+    zoned = F.when(at.rlike(r"(Z|[+-]\d{2}:\d{2})$"), at).otherwise(F.concat(at, F.lit("Z")))
+    return rows.select("path", "domain", "key", F.when(at.rlike(iso), F.try_to_timestamp(zoned)).alias("completed_at"))
