@@ -7,7 +7,7 @@ that the marks stay unambiguous and the original can be read back exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,25 +27,20 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     are empty. Rows without a conv_id form one conversation. An empty table gives no rows; columns other
     than conv_id, turn, role and text are ignored. A conversation is one text and so one row.
     """
-    plain = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    rows = turns.select("conv_id", F.struct("turn", plain("role").alias("role"), plain("text").alias("text")).alias("said"))
-    talks = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("said")).alias("said"))
-    parts = F.transform("said", lambda t: F.struct(
-        t["role"].alias("role"), F.concat(F.lit("<turn>"), escape(t["role"]), F.lit("<text>")).alias("head"), escape(t["text"]).alias("text"),
-    ))
-    empty = F.lit(0).cast("bigint")
-    start = F.struct(empty.alias("length"), F.array().cast("array<bigint>").alias("starts"))
-    run = lambda seen, t: F.struct(
-        (seen["length"] + F.length(t["head"]) + F.length(t["text"]) + len("</turn>")).cast("bigint").alias("length"),
-        F.array_append(seen["starts"], (seen["length"] + F.length(t["head"])).cast("bigint")).alias("starts"),
+    plain = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    said = turns.select("conv_id", "turn", plain("role"), plain("text")).select(
+        "conv_id", "role", (F.row_number().over(order) - 1).alias("place"),
+        F.concat(F.lit("<turn>"), escape(F.col("role")), F.lit("<text>")).alias("head"), escape(F.col("text")).alias("reply"), "turn", "text",
     )
-    talks = talks.select("conv_id", parts.alias("parts")).withColumn("starts", F.aggregate("parts", start, run)["starts"])
-    numbered = F.zip_with("parts", "starts", lambda t, s: F.struct(t["role"].alias("role"), s.alias("start"), t["text"].alias("reply")))
-    placed = F.transform(numbered, lambda t, i: F.struct(t["role"].alias("role"), i.alias("place"), t["start"].alias("start"), t["reply"].alias("reply")))
+    length = F.length("head") + F.length("reply") + len("</turn>")
+    end = F.sum(length).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    said = said.withColumn("start", end - F.length("reply") - len("</turn>"))
+    talks = said.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("place", "start", "role", "head", "reply"))).alias("said"))
     return talks.select(
         "conv_id",
-        F.array_join(F.transform("parts", lambda t: F.concat(t["head"], t["text"], F.lit("</turn>"))), "").alias("formatted"),
-        F.filter(placed, lambda t: t["role"] == "assistant").alias("replies"),
+        F.array_join(F.transform("said", lambda t: F.concat(t["head"], t["reply"], F.lit("</turn>"))), "").alias("formatted"),
+        F.transform(F.filter("said", lambda t: t["role"] == "assistant"), lambda t: F.struct(t["place"].alias("place"), t["start"].alias("start"), t["reply"].alias("reply"))).alias("replies"),
     )
 
 
@@ -53,7 +48,7 @@ def reply_examples(formatted: DataFrame) -> DataFrame:
     """One row per assistant turn: conv_id, place, context and reply.
 
     An example's text is context + reply, and only the reply is trained. The context is the beginning
-    of the formatted conversation; a query that leaves it out never builds it.
+    of the formatted conversation.
     """
     replies = formatted.select("conv_id", "formatted", F.explode("replies").alias("r"))
     context = F.substring("formatted", F.lit(1), F.col("r.start").cast("int"))
@@ -70,21 +65,23 @@ def read_turns(formatted: Column) -> Column:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Checksums of every conversation, read back from its formatted text and its examples.
+    """Checksums of every conversation, read back from its examples.
 
     conv_id, n_turns, turns_sha256 (role and text of each turn, each followed by a line feed), loss_chars
-    and loss_sha256 (all trained replies in order) and formatted_chars.
+    and loss_sha256 (all trained replies in order) and formatted_chars. The turns are read from the text of
+    the last example, its context and reply, and from what follows it in the conversation.
     """
     talks = format_conversations(turns)
-    read = F.array_join(F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    whole = talks.select(
-        "conv_id", F.size(read_turns(F.col("formatted"))).cast("bigint").alias("n_turns"), F.sha2(read, 256).alias("turns_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
-    trained = reply_examples(talks).groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("place", "reply"))).alias("trained"))
-    loss = F.array_join(F.transform("trained", lambda t: unescape(t["reply"])), "")
-    trained = trained.select(F.col("conv_id").alias("of"), loss.alias("loss"))
-    text = F.coalesce("loss", F.lit(""))
-    return whole.join(trained, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
-        "conv_id", "n_turns", "turns_sha256", F.length(text).cast("bigint").alias("loss_chars"), F.sha2(text, 256).alias("loss_sha256"), "formatted_chars"
+    examples = reply_examples(talks).select(F.col("conv_id").alias("of"), "place", "reply", F.concat("context", "reply").alias("example"))
+    trained = examples.groupBy("of").agg(
+        F.array_sort(F.collect_list(F.struct("place", "reply"))).alias("trained"), F.max_by("example", "place").alias("last"))
+    both = talks.join(trained, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    last = F.coalesce("last", F.lit(""))
+    read = read_turns(F.concat(last, F.substring("formatted", F.length(last) + 1, F.length("formatted"))))
+    loss = F.coalesce(F.array_join(F.transform("trained", lambda t: unescape(t["reply"])), ""), F.lit(""))
+    both = both.select("conv_id", read.alias("read"), loss.alias("loss"), F.length("formatted").cast("bigint").alias("formatted_chars"))
+    plain = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return both.select(
+        "conv_id", F.size("read").cast("bigint").alias("n_turns"), F.sha2(plain, 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
     )
