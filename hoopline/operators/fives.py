@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from hoopline.functions.columns import clock_seconds, season_type_digit
 from hoopline.operators.facts import box_lines, played, ratio
+from hoopline.operators.game_flow import BALL_KINDS
 from hoopline.operators.plays import CLUTCH_PERIOD, CLUTCH_TIMES, clean_plays, group_id, with_score
 
 MISSES = ["missed_shot", "free_throw_missed"]
@@ -98,7 +99,8 @@ def lineup_four_factors(plays: DataFrame, stints: DataFrame) -> DataFrame:
         "FTA": kind.isin("free_throw_made", "free_throw_missed"), "TOV": kind == "turnover",
         "OREB": (kind == "rebound") & offensive, "DREB": (kind == "rebound") & ~offensive,
     }
-    ev = with_five(seen_by_both(ev.select("game_id", "eventnum", "team_id", *[c.alias(name) for name, c in counts.items()])), stints)
+    seen = seen_by_both(ev.select("game_id", "eventnum", "team_id", "kind", *[c.alias(name) for name, c in counts.items()]))
+    ev = with_five(seen.where(F.col("kind").isin(BALL_KINDS)), stints)
     # The season of a game is that of its stints, as in the other statistics of lineups.
     seasons = stints.select("game_id", "season").distinct()
     totals = [F.count_if(F.col(name) & (F.col("own") == own)).alias(f"{side}{name}") for side, own in (("", True), ("OPP_", False)) for name in counts]
