@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from hoopline.functions.columns import clock_seconds, elapsed_tenths, pad_game_id, season_type_digit
 from hoopline.operators.facts import box_lines, played, ratio
 from hoopline.operators.filters import filter_plays
+from hoopline.operators.tasks import task_count
 
 SHOT_KINDS = ["made_shot", "missed_shot", "free_throw_made", "free_throw_missed"]
 CLUTCH_PERIOD = 4
@@ -30,10 +31,11 @@ def clean_plays(plays: DataFrame) -> DataFrame:
 
     Rows sharing (game_id, eventnum) are copies, so a hash ``distinct`` over
     the (already narrowed) columns removes them; it needs no exchange beyond
-    the game partitioning that the per-game windows reuse.
+    the game partitioning that the per-game windows reuse. The number of
+    partitions follows the rows, so that a task's memory does not grow.
     """
     p = plays.withColumn("game_id", pad_game_id("game_id"))
-    return p.repartition("game_id").distinct()
+    return p.repartition(task_count(plays), "game_id").distinct()
 
 
 def _game_order(rows_before: bool = False):
