@@ -35,7 +35,7 @@ def dealt(df) -> set[int]:
 
 
 QUERIES = [
-    plays.possessions,
+    plays.possessions, plays.game_flow,
 ]
 
 
