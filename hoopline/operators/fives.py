@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hoopline.functions.columns import clock_seconds, season_type_digit
-from hoopline.operators.facts import box_lines, played, ratio
+from hoopline.operators.facts import played, ratio
 from hoopline.operators.game_flow import BALL_KINDS
 from hoopline.operators.plays import CLUTCH_PERIOD, CLUTCH_TIMES, clean_plays, group_id, with_score
 
@@ -25,16 +25,19 @@ def seen_by_both(events: DataFrame) -> DataFrame:
     return both.withColumn("side", F.explode("teams")).drop("teams").withColumn("own", F.col("side") == F.col("team_id"))
 
 
-def with_five(events: DataFrame, stints: DataFrame) -> DataFrame:
-    """Add ``five``, the players of ``side`` on court at each event, or null where they are unknown.
+def with_stint(events: DataFrame, stints: DataFrame, what: Column) -> DataFrame:
+    """Add ``stint`` and ``on``: ``what`` of the stint of ``side`` during which each event happens, null where it is unknown.
 
-    A stint holds what follows its first event, up to its last one. A team's stints in a game are one short
-    list, so the join matches a single row and multiplies nothing.
+    A stint holds what follows its first event, up to its last one. Stints stand among the events of their game
+    as rows of their own (``stint`` is 0 for events), and the latest one is carried along.
     """
-    spans = stints.groupBy("game_id", F.col("team_id").alias("side")).agg(
-        F.collect_list(F.struct("start_event", "end_event", "players")).alias("spans"))
-    at = F.filter("spans", lambda s: (s["start_event"] < F.col("eventnum")) & (F.col("eventnum") <= s["end_event"]))
-    return events.join(spans, ["game_id", "side"], "left").withColumn("five", F.get(at, F.lit(0))["players"]).drop("spans")
+    marks = stints.select("game_id", F.col("team_id").alias("side"), F.col("start_event").alias("eventnum"), "stint", what.alias("on"),
+                          (F.col("start_event").isNotNull() & F.col("end_event").isNotNull()).alias("bounded"))
+    rows = events.withColumn("stint", F.lit(0)).unionByName(marks, allowMissingColumns=True)
+    order = Window.partitionBy("game_id", "side").orderBy("eventnum", "stint").rowsBetween(Window.unboundedPreceding, 0)
+    mark = F.when(F.col("stint") > 0, F.struct(F.when(F.col("bounded"), F.col("on")).alias("on")))
+    latest = F.last(mark, ignorenulls=True).over(order)["on"]
+    return rows.withColumn("latest", latest).withColumn("on", F.when(F.col("stint") > 0, F.col("on")).otherwise(F.col("latest"))).drop("latest", "bounded")
 
 
 def clutch_on_off_grid(plays: DataFrame, box_scores: DataFrame, stints: DataFrame) -> DataFrame:
@@ -54,8 +57,8 @@ def clutch_on_off_grid(plays: DataFrame, box_scores: DataFrame, stints: DataFram
 
     windows = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(most).alias("most")) for name, most in CLUTCH_TIMES.items()])
     holding = F.transform(F.filter(windows, lambda w: F.col("left") <= w["most"]), lambda w: w["name"])
-    counted = F.concat(F.coalesce("five", F.array().cast("array<bigint>")), F.array(F.lit(None).cast("bigint")))
-    ev = with_five(ev, stints).withColumn("clutch_time", F.explode(holding)).withColumn("player_id", F.explode(counted))
+    counted = F.concat(F.coalesce("on", F.array().cast("array<bigint>")), F.array(F.lit(None).cast("bigint")))
+    ev = with_stint(ev, stints, F.col("players")).where("stint = 0").withColumn("clutch_time", F.explode(holding)).withColumn("player_id", F.explode(counted))
 
     settings = [(state, diff) for state in SCORE_STATES for diff in POINT_DIFFS]
 
@@ -69,7 +72,7 @@ def clutch_on_off_grid(plays: DataFrame, box_scores: DataFrame, stints: DataFram
     on = sums.where(F.col("player_id").isNotNull()).withColumnRenamed("sums", "on")
     team = sums.where(F.col("player_id").isNull()).drop("player_id").withColumnRenamed("sums", "team")
 
-    roster = played(box_lines(box_scores)).select("season", "team_id", "player_id").distinct()
+    roster = played(box_scores).select("season", "team_id", "player_id").distinct()
     grid = roster.withColumn("clutch_time", F.explode(F.array(*map(F.lit, CLUTCH_TIMES))))
     grid = grid.join(on, ["season", "team_id", "player_id", "clutch_time"], "left").join(team, ["season", "team_id", "clutch_time"], "left")
     names = F.array(*[F.struct(F.lit(state).alias("ahead_behind"), F.lit(diff).alias("point_diff")) for state, diff in settings])
@@ -100,16 +103,12 @@ def lineup_four_factors(plays: DataFrame, stints: DataFrame) -> DataFrame:
         "OREB": (kind == "rebound") & offensive, "DREB": (kind == "rebound") & ~offensive,
     }
     seen = seen_by_both(ev.select("game_id", "eventnum", "team_id", "kind", *[c.alias(name) for name, c in counts.items()]))
-    ev = with_five(seen.where(F.col("kind").isin(BALL_KINDS)), stints)
     # The season of a game is that of its stints, as in the other statistics of lineups.
-    seasons = stints.select("game_id", "season").distinct()
+    group = F.struct("season", group_id(F.col("players")).alias("group_id"))
+    ev = with_stint(seen.where(F.col("kind").isin(BALL_KINDS)), stints, group).where(F.col("on").isNotNull())
     totals = [F.count_if(F.col(name) & (F.col("own") == own)).alias(f"{side}{name}") for side, own in (("", True), ("OPP_", False)) for name in counts]
-    per_game = ev.where(F.col("five").isNotNull()).groupBy("game_id", F.col("side").alias("team_id"), group_id(F.col("five")).alias("group_id")).agg(*totals)
-    names = [c for c in per_game.columns if c not in ("game_id", "team_id", "group_id")]
+    both = ev.groupBy("on.season", F.col("side").alias("team_id"), "on.group_id").agg(*totals)
     keys = ["season", "team_id", "group_id"]
-    sums = per_game.join(seasons, "game_id").groupBy(*keys).agg(*[F.sum(c).alias(c) for c in names])
-    groups = stints.select("season", "team_id", group_id(F.col("players")).alias("group_id")).distinct()
-    both = groups.join(sums, keys, "left").fillna(0, names)
 
     def factors(own: str, other: str) -> list[Column]:
         of = lambda name: F.col(f"{own}{name}")

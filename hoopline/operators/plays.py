@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hoopline.functions.columns import clock_seconds, elapsed_tenths, pad_game_id, season_type_digit
-from hoopline.operators.facts import box_lines, played, ratio
+from hoopline.operators.facts import played, ratio
 from hoopline.operators.filters import filter_plays
 from hoopline.operators.tasks import task_count
 
@@ -147,8 +147,8 @@ def ranged_box_points(plays: DataFrame, start_period=1, end_period=10, range_typ
 
 def starters(box_scores: DataFrame) -> DataFrame:
     """Per (game, team): the sorted five starters; teams without exactly five are dropped."""
-    lines = box_lines(box_scores).where(F.coalesce(F.length("start_position"), F.lit(0)) > 0)
-    s = lines.groupBy("game_id", "team_id").agg(F.array_sort(F.collect_set("player_id")).alias("starters"))
+    lines = box_scores.where(F.coalesce(F.length("start_position"), F.lit(0)) > 0)
+    s = lines.withColumn("game_id", pad_game_id("game_id")).groupBy("game_id", "team_id").agg(F.array_sort(F.collect_set("player_id")).alias("starters"))
     return s.where(F.size("starters") == 5)
 
 
@@ -170,30 +170,38 @@ def _stint_events(plays: DataFrame, regular_only: bool = False) -> DataFrame:
 # player leaving is on court and the player entering is not; it closes the
 # current stint and opens the next with the new five.
 _FOLD = """aggregate(subs,
-    named_struct('fives', array(starters), 'cuts', CAST(array() AS array<struct<eventnum: bigint, elapsed_s: double>>)),
+    named_struct('fives', array(starters), 'cuts', slice(subs, 1, 0)),
     (acc, s) -> CASE
       WHEN array_contains(element_at(acc.fives, -1), s.out_id) AND s.in_id IS NOT NULL
            AND NOT array_contains(element_at(acc.fives, -1), s.in_id)
       THEN named_struct(
         'fives', concat(acc.fives, array(array_sort(concat(array_remove(element_at(acc.fives, -1), s.out_id), array(s.in_id))))),
-        'cuts', concat(acc.cuts, array(named_struct('eventnum', s.eventnum, 'elapsed_s', s.elapsed_s))))
+        'cuts', concat(acc.cuts, array(s)))
       ELSE acc END)"""
 
-# Scoring events after the game's first event, each tagged once with its
-# stint for this team: 1 + (the team's cuts before it).
-_TAGGED_SCORES = """transform(filter(scores, e -> e.eventnum > first_ev.eventnum), e -> named_struct(
-    'k', 1 + size(filter(fold.cuts, c -> c.eventnum < e.eventnum)),
-    'own', e.team_id = team_id, 'pts', e.pts, 'clutch', e.is_clutch))"""
-
-# Points for and against, and their clutch parts, per stint.
-_STINT_POINTS = """transform(sequence(1, size(fold.fives)), k -> aggregate(
-    filter(tagged, x -> x.k = k),
-    named_struct('pf', CAST(0 AS BIGINT), 'pa', CAST(0 AS BIGINT), 'cf', CAST(0 AS BIGINT), 'ca', CAST(0 AS BIGINT)),
-    (acc, x) -> named_struct(
-      'pf', acc.pf + IF(x.own, x.pts, 0),
-      'pa', acc.pa + IF(x.own, 0, x.pts),
-      'cf', acc.cf + IF(x.own AND x.clutch, x.pts, 0),
-      'ca', acc.ca + IF(NOT x.own AND x.clutch, x.pts, 0))))"""
+# A team's points so far at the start of each stint and, last, at the end of
+# the game. A substitution without an event number parts no points.
+_SO_FAR = """concat(
+    array(named_struct('pf', 0L, 'pa', 0L, 'cf', 0L, 'ca', 0L)),
+    transform(filter(fold.cuts, c -> c.eventnum IS NOT NULL), c -> c.so_far),
+    array_repeat(total, 1 + size(filter(fold.cuts, c -> c.eventnum IS NULL))))"""
+
+
+def _with_points_so_far(events: DataFrame) -> DataFrame:
+    """Add ``so_far``: points for and against the event's team, and their clutch parts, after the game's first event."""
+    first = F.min("eventnum").over(Window.partitionBy("game_id"))
+    counts = F.col("team_id").isNotNull() & (F.col("eventnum") > first)
+    ev = events.withColumn("_p", F.when(counts, F.col("pts")).otherwise(0))
+    ev = ev.withColumn("_c", F.when(F.col("is_clutch"), F.col("_p")).otherwise(0))
+    game = Window.partitionBy("game_id").orderBy("eventnum")
+    team = Window.partitionBy("game_id", "team_id").orderBy("eventnum")
+    so_far = lambda c, over: F.coalesce(F.sum(c).over(over), F.lit(0))
+    ev = ev.withColumn("_game_p", so_far("_p", game)).withColumn("_game_c", so_far("_c", game))
+    ev = ev.withColumn("_team_p", so_far("_p", team)).withColumn("_team_c", so_far("_c", team))
+    return ev.withColumn("so_far", F.struct(
+        F.col("_team_p").alias("pf"), (F.col("_game_p") - F.col("_team_p")).alias("pa"),
+        F.col("_team_c").alias("cf"), (F.col("_game_c") - F.col("_team_c")).alias("ca"),
+    ))
 
 
 def on_court_stints(plays: DataFrame, box_scores: DataFrame, regular_only: bool = False) -> DataFrame:
@@ -201,44 +209,49 @@ def on_court_stints(plays: DataFrame, box_scores: DataFrame, regular_only: bool
 
     A team's stint k runs from its (k-1)-th substitution (or the game's first
     event) to its k-th substitution (or the game's last event). Plays are
-    shuffled once, by game; one aggregation per game (on that same
-    partitioning) gathers its first and last event, its substitutions and its
-    scoring events, bounded lists of one game. Per team, the fives and the
-    stint boundaries are folded in-row from the starters, and points are
-    summed per stint in-row. Also carries ``clutch_for`` and
+    shuffled once, by game. Every event carries its team's points so far, so a
+    stint's points are the difference between two substitutions. Per game, the
+    first and last event and each team's points and substitutions, a bounded
+    list, are gathered; per team, the fives and the stint boundaries are folded
+    in-row from the starters. Also carries ``clutch_for`` and
     ``clutch_against``, the points of clutch events inside the stint, and the
     events at its start and end.
     """
-    ev = _stint_events(plays, regular_only)
-    has_team = F.col("team_id").isNotNull()
-    sub = F.when((F.col("kind") == "substitution") & has_team,
-                 F.struct("eventnum", "elapsed_s", "team_id", F.col("player_id").alias("out_id"),
-                          F.col("sub_in_id").alias("in_id")))
-    score = F.when(has_team & (F.col("pts") != 0), F.struct("eventnum", "team_id", "pts", "is_clutch"))
-    per_game = ev.groupBy("game_id").agg(
-        F.first("season").alias("season"),
-        F.min_by(F.struct("eventnum", "elapsed_s"), "eventnum").alias("first_ev"),
-        F.max_by(F.struct("eventnum", "elapsed_s"), "eventnum").alias("last_ev"),
-        F.array_sort(F.collect_list(sub)).alias("all_subs"),
-        F.collect_list(score).alias("scores"),
+    ev = _with_points_so_far(_stint_events(plays, regular_only))
+    sub = F.when((F.col("kind") == "substitution") & F.col("team_id").isNotNull(),
+                 F.struct("eventnum", "elapsed_s", F.col("player_id").alias("out_id"), F.col("sub_in_id").alias("in_id"), "so_far"))
+    at = F.struct("eventnum", "elapsed_s")
+    per_team = ev.groupBy("game_id", "team_id").agg(
+        F.first("season").alias("season"), F.min_by(at, "eventnum").alias("first_ev"), F.max_by(at, "eventnum").alias("last_ev"),
+        F.array_sort(F.collect_list(sub)).alias("subs"), F.coalesce(F.sum("_p"), F.lit(0)).alias("p"), F.coalesce(F.sum("_c"), F.lit(0)).alias("c"),
+    )
+    per_game = per_team.groupBy("game_id").agg(
+        F.first("season").alias("season"), F.min_by("first_ev", "first_ev.eventnum").alias("first_ev"),
+        F.max_by("last_ev", "last_ev.eventnum").alias("last_ev"),
+        F.collect_list(F.struct("team_id", "subs", "p", "c")).alias("sides"), F.sum("p").alias("game_p"), F.sum("c").alias("game_c"),
     )
     teams = starters(box_scores).join(per_game, "game_id", "inner")
-    teams = teams.withColumn("subs", F.filter("all_subs", lambda x: x["team_id"] == F.col("team_id"))).drop("all_subs")
-    teams = teams.withColumn("fold", F.expr(_FOLD)).withColumn("tagged", F.expr(_TAGGED_SCORES))
-    teams = teams.withColumn("points", F.expr(_STINT_POINTS))
-    bounds_start = F.concat(F.array(F.col("first_ev")), F.col("fold.cuts"))
-    bounds_end = F.concat(F.col("fold.cuts"), F.array(F.col("last_ev")))
+    own = F.get(F.filter("sides", lambda x: x["team_id"] == F.col("team_id")), F.lit(0))
+    teams = teams.withColumn("own", own).drop("sides")
+    p, c = F.coalesce("own.p", F.lit(0)), F.coalesce("own.c", F.lit(0))
+    total = F.struct(p.alias("pf"), (F.col("game_p") - p).alias("pa"), c.alias("cf"), (F.col("game_c") - c).alias("ca"))
+    teams = teams.withColumn("subs", F.coalesce("own.subs", F.array().cast(per_team.schema["subs"].dataType)))
+    teams = teams.withColumn("total", total).withColumn("fold", F.expr(_FOLD)).withColumn("so_far", F.expr(_SO_FAR))
+    bound = F.transform("fold.cuts", lambda x: F.struct(x["eventnum"].alias("eventnum"), x["elapsed_s"].alias("elapsed_s")))
     stints = teams.select(
         "season", "game_id", "team_id",
-        F.posexplode(F.arrays_zip(F.col("fold.fives").alias("players"), bounds_start.alias("s"), bounds_end.alias("e"),
-                                  F.col("points").alias("p"))).alias("i", "z"),
+        F.posexplode(F.arrays_zip(
+            F.col("fold.fives").alias("players"), F.concat(F.array("first_ev"), bound).alias("s"), F.concat(bound, F.array("last_ev")).alias("e"),
+            F.slice("so_far", F.lit(1), F.size("fold.fives")).alias("p"), F.slice("so_far", F.lit(2), F.size("fold.fives")).alias("q"),
+        )).alias("i", "z"),
     )
+    points = lambda name: F.col(f"z.q.{name}") - F.col(f"z.p.{name}")
     return stints.select(
         "season", "game_id", "team_id", (F.col("i") + 1).cast("int").alias("stint"),
         F.col("z.players").alias("players"),
         (F.col("z.e.elapsed_s") - F.col("z.s.elapsed_s")).alias("seconds"),
-        F.col("z.p.pf").alias("pts_for"), F.col("z.p.pa").alias("pts_against"),
-        F.col("z.p.cf").alias("clutch_for"), F.col("z.p.ca").alias("clutch_against"),
+        points("pf").alias("pts_for"), points("pa").alias("pts_against"),
+        points("cf").alias("clutch_for"), points("ca").alias("clutch_against"),
         F.col("z.s.eventnum").alias("start_event"), F.col("z.e.eventnum").alias("end_event"),
     )
 
@@ -304,7 +317,7 @@ def on_off_splits(stints: DataFrame, box_scores: DataFrame, plays: DataFrame) ->
     keys = ["season", "team_id", "player_id"]
     on = stints.select("season", "team_id", F.explode("players").alias("player_id"), "clutch_for", "clutch_against")
     on = on.groupBy(*keys).agg(F.sum("clutch_for").alias("on_for"), F.sum("clutch_against").alias("on_against"))
-    roster = played(box_lines(box_scores)).select(*keys).distinct()
+    roster = played(box_scores).select(*keys).distinct()
     both = roster.join(on, keys, "left").join(team_clutch_totals(plays), ["season", "team_id"], "left")
     both = both.fillna(0, ["on_for", "on_against", "team_for", "team_against"])
     split = lambda name, scored, allowed: [
