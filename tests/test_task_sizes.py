@@ -35,7 +35,7 @@ def dealt(df) -> set[int]:
 
 
 QUERIES = [
-    plays.possessions, plays.game_flow, plays.running_score, plays.lineup_four_factors, plays.player_impact,
+    plays.possessions, plays.game_flow, plays.running_score, plays.lineup_four_factors, plays.player_impact, plays.lineup_trios,
 ]
 
 
