@@ -7,7 +7,7 @@ import re
 import pytest
 
 from hoopline.operators import tasks
-from hoopline.plans import plays
+from hoopline.plans import models, plays
 from hoopline.sources.tables import SCHEMAS
 
 GAMES, EVENTS = 30, 20
@@ -37,7 +37,7 @@ def dealt(df) -> set[int]:
 QUERIES = [
     plays.possessions, plays.game_flow, plays.running_score, plays.lineup_four_factors, plays.player_impact, plays.lineup_trios,
     plays.lineup_quartets, plays.clutch_on_off_grid, plays.on_court_stints, plays.lineup_duos, plays.player_clutch_stats,
-    plays.approx_distinct_lineups, plays.on_off_splits, plays.lineup_stats,
+    plays.approx_distinct_lineups, plays.on_off_splits, plays.lineup_stats, models.win_probability,
 ]
 
 
