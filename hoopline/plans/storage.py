@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hoopline.functions import sql_text as sql
 from hoopline.operators import ledger as L
 from hoopline.operators import tables as TB
+from hoopline.operators.tasks import task_count
 from hoopline.session import run_folder
 from hoopline.sources import sinks
 from hoopline.sources.tables import SCHEMAS, load
@@ -105,8 +106,10 @@ def write_table(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "table")
     path = f"{folder}/play_by_play"
     plays = load(spark, root, "plays")
-    sinks.write_table(plays, path)
-    sinks.write_table(plays.where(F.col("season") == "2023-24"), path)
+    # A writing task sorts its rows by season, so rows are dealt in ranges of a fixed size: few files, bounded memory.
+    dealt = plays.repartitionByRange(task_count(plays), "season", "game_id")
+    sinks.write_table(dealt, path)
+    sinks.write_table(dealt.where(F.col("season") == "2023-24"), path)
     cols = plays.columns
     return sinks.read_table(spark, path, SCHEMAS["plays"]).select(*cols)
 

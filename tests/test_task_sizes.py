@@ -7,7 +7,7 @@ import re
 import pytest
 
 from hoopline.operators import tasks
-from hoopline.plans import models, plays
+from hoopline.plans import models, plays, storage
 from hoopline.sources.tables import SCHEMAS
 
 GAMES, EVENTS = 30, 20
@@ -45,3 +45,10 @@ QUERIES = [
 def test_events_of_more_games_get_more_tasks(spark, folder, monkeypatch, query):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
     assert GAMES * EVENTS // 50 in dealt(query(spark, folder))
+
+
+def test_written_rows_are_dealt_by_count(spark, folder, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    written = storage.write_table(spark, folder)
+    assert written.count() == GAMES * EVENTS
+    assert len(written.inputFiles()) >= GAMES * EVENTS // 50
