@@ -1,8 +1,8 @@
 """Live scores: the current score, clock and state of every game from a stream of play-by-play events.
 
-Events are read from Parquet files landing in a folder. De-duplication state keeps the event numbers seen
-of each game, and a running row per game is kept in the state store, so repeated and late events change
-nothing that they should not. A trigger writes only the games that its events touched, into a folder named
+Events are read from Parquet files landing in a folder. The state store keeps one row per game: its latest
+event, the event numbers seen and the scoring events, so repeated and late events change nothing that they
+should not, and the state takes a few bytes for an event instead of a row. A trigger writes only the games that its events touched, into a folder named
 by the batch; a batch that runs again after a restart replaces its own folder.
 """
 
@@ -21,12 +21,18 @@ SCORES = (
 
 
 def scores(events: DataFrame) -> DataFrame:
-    """One row per game from distinct events, streamed or stored."""
-    points = lambda home: F.coalesce(F.sum(F.when(F.col("is_home") == F.lit(home), F.col("pts"))), F.lit(0))
+    """One row per game from its events, streamed or stored; repeated events count once."""
+    scored = F.col("is_home").isNotNull() & (F.col("pts") != 0)
     games = events.groupBy("game_id").agg(
-        F.max("season").alias("season"), points(True).alias("home_score"), points(False).alias("away_score"), F.count("eventnum").alias("events"),
-        F.max(F.struct("eventnum", "period", "pctimestring", "kind")).alias("last"),
+        F.max("season").alias("season"), F.max(F.struct("eventnum", "period", "pctimestring", "kind")).alias("last"),
+        F.size(F.collect_set("eventnum")).cast("bigint").alias("events"),
+        F.array_sort(F.collect_set(F.when(scored, F.struct("eventnum", "is_home", "pts")))).alias("scored"),
     )
+    # Copies of an event that differ in their points stand side by side; the first one counts.
+    first = lambda e, i: (i == 0) | ~e["eventnum"].eqNullSafe(F.get("scored", i - 1)["eventnum"])
+    games = games.withColumn("points", F.filter("scored", first))
+    points = lambda home: F.aggregate("points", F.lit(0).cast("bigint"), lambda total, e: total + F.when(e["is_home"] == F.lit(home), e["pts"]).otherwise(0))
+    games = games.withColumn("home_score", points(True)).withColumn("away_score", points(False))
     ended = (F.col("last.kind") == "period_end") & (F.col("last.period") >= 4) & (F.col("home_score") != F.col("away_score"))
     return games.select("season", "game_id", "home_score", "away_score", "events", "last.period", "last.pctimestring", F.coalesce(ended, F.lit(False)).alias("is_final"))
 
@@ -35,7 +41,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
           available_now: bool = True) -> StreamingQuery:
     """Follow the events landing in ``source_dir``; restarted with its checkpoint, it goes on where it was."""
     plays = spark.readStream.schema(SCHEMAS["plays"]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    events = plays.withColumn("game_id", pad_game_id("game_id")).dropDuplicates(["game_id", "eventnum"])
+    events = plays.withColumn("game_id", pad_game_id("game_id"))
 
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{out_dir}/batch={batch}")

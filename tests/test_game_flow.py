@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hoopline.operators.impact import PENALTY
 from hoopline.plans.plays import game_flow, player_impact, running_score
-from hoopline.sources.tables import load
+from hoopline.sources.tables import SCHEMAS, load
 from hoopline.streaming import live_scores
 
 FOLDERS = pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
@@ -132,3 +132,16 @@ def test_live_scores_equal_the_running_score_after_a_restart(spark, odd_dir, tmp
     assert {g: (r.home_score, r.away_score, r.period, r.pctimestring) for g, r in found.items()} == {g: v[1:] for g, v in last.items()}
     assert {g: r.events for g, r in found.items()} == counts
     assert all(r.is_final == (r.period >= 4 and r.pctimestring == "0:00" and r.home_score != r.away_score) for r in found.values())
+
+
+def test_live_scores_keep_one_row_of_state_per_game(spark, tmp_path):
+    """Made-up events: the state must not hold a row for every event, and repeats count once."""
+    source, out, checkpoint = (str(tmp_path / p) for p in ("in", "out", "checkpoint"))
+    made = spark.range(200).selectExpr(
+        "'2023-24' season", "concat('002230000', id % 4) game_id", "id eventnum", "1L period", "'5:00' pctimestring", "id % 8 < 4 is_home", "'made_shot' kind", "2L pts")
+    events = spark.createDataFrame([], SCHEMAS["plays"]).unionByName(made, allowMissingColumns=True)
+    events.unionByName(events.where("eventnum < 50")).coalesce(1).write.parquet(source)
+    query = live_scores.start(spark, source, out, checkpoint)
+    query.awaitTermination()
+    assert sum(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) == 4
+    assert {(r.home_score, r.away_score, r.events) for r in live_scores.current(spark, out).collect()} == {(50, 50, 50)}
