@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from hoopline.functions.columns import elapsed_tenths
 from hoopline.operators.facts import regular_season
 from hoopline.operators.plays import clean_plays, on_court_stints
+from hoopline.operators.tasks import task_count
 
 PENALTY = 2000.0
 #: The place of the home edge among the players; no player has it.
@@ -34,7 +35,8 @@ def pieces(plays: DataFrame, box_scores: DataFrame) -> DataFrame:
     starts = stints.groupBy("game_id", F.col("start_event").alias("eventnum")).agg(F.collect_list(F.struct("team_id", "players")).alias("fives"))
     last = ev.groupBy("game_id").agg(F.max("eventnum").alias("eventnum")).withColumn("fives", F.array().cast(starts.schema["fives"].dataType))
     marks = starts.unionByName(last).groupBy("game_id", "eventnum").agg(F.flatten(F.collect_list("fives")).alias("fives"))
-    cut = ev.join(marks, ["game_id", "eventnum"])
+    # Dealt by rows again for the join, whose tasks would otherwise be sized by compressed bytes.
+    cut = ev.repartition(task_count(plays), "game_id", "eventnum").join(marks, ["game_id", "eventnum"])
     five = lambda home: F.get(F.filter("fives", lambda f: (f["team_id"] == F.col("home_team")) == F.lit(home)), F.lit(0))["players"]
     latest = lambda home: F.last(five(home), ignorenulls=True).over(order)
     cut = cut.select(

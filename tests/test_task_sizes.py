@@ -52,3 +52,10 @@ def test_written_rows_are_dealt_by_count(spark, folder, monkeypatch):
     written = storage.write_table(spark, folder)
     assert written.count() == GAMES * EVENTS
     assert len(written.inputFiles()) >= GAMES * EVENTS // 50
+
+
+def test_cuts_of_games_meet_their_events_in_tasks_of_a_fixed_size(spark, folder, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    plan = plays.player_impact(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    joined = re.findall(r"hashpartitioning\(game_id#\d+, eventnum#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert {int(n) for n in joined} == {GAMES * EVENTS // 50}
