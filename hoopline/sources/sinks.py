@@ -12,8 +12,10 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -61,17 +63,19 @@ def _jvm_fs(spark: SparkSession, path: str):
 def write_csv(df: DataFrame, folder: str, name: str) -> str:
     """Write ``df`` as ``<folder>/<name>.csv`` (one file), replacing an earlier one; returns its path.
 
-    A single file needs a single writer task; ``repartition(1)`` keeps every
-    upstream stage parallel and funnels only the final write. The commit
-    happens in a staging folder next to the target and the finished file is
-    renamed over the old one, so a failed write leaves no partial file.
+    A single file needs a single writer task. The rows are first stored in
+    parallel, by column, so that this task reads a fraction of what shuffled
+    rows would take. The commit happens in a staging folder next to the target
+    and the finished file is renamed over the old one, so a failed write leaves
+    no partial file.
     For large tables prefer ``write_table``, which writes in parallel.
     """
     check_name(name)
     check_flat(df, name)
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging_{name}"
-    df.repartition(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(staging)
+    rows = f"{staging}_{uuid.uuid4().hex[:12]}"
+    in_one_task(df, rows).write.mode("overwrite").options(**CSV_OPTIONS).csv(staging)
     fs, stage_path, jvm = _jvm_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.csv")
@@ -82,8 +86,9 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
         out.close()
     else:
         _replace(spark, parts[0], target)
-    # The staging folder was made by this call.
+    # Both folders were made by this call.
     fs.delete(stage_path, True)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(rows), True)
     return target.toString()
 
 
@@ -97,12 +102,28 @@ def _replace(spark: SparkSession, src, dst) -> None:
     ctx.rename(src, dst, opts)
 
 
+def lines_are_rows(spark: SparkSession, path: str) -> bool:
+    """Whether every line of a CSV is a row of its own, so that tasks may read parts of the file.
+
+    A row that goes on in the next line has an odd number of quotes in its first one. Carriage returns and
+    lines of blanks alone also mean something else to a reader that works line by line.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    unsafe = (quotes % 2 == 1) | F.contains(line, F.lit("\r")) | line.rlike(r"^[\x00-\x20]+$")
+    return not spark.read.text(path, lineSep="\n").agg(F.bool_or(unsafe)).first()[0]
+
+
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV written by ``write_csv`` with a declared schema; missing path gives no rows."""
+    """Read a CSV written by ``write_csv`` with a declared schema; missing path gives no rows.
+
+    The file is read in parallel unless a text in it holds a line break.
+    """
     fs, p, _ = _jvm_fs(spark, path)
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    options = CSV_OPTIONS | ({"multiLine": "false", "lineSep": "\n"} if lines_are_rows(spark, path) else {})
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -117,6 +138,11 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_one_task(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as a single partition, read from the new folder ``path``, where its rows are stored in parallel."""
+    return stored(df, path).coalesce(1)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str = "season") -> None:
     """Write partitioned by season; only the seasons present in ``df`` are replaced."""
     (

@@ -72,3 +72,28 @@ def test_partitioned_write_replaces_only_its_seasons(spark, small_dir):
     sinks.write_table(plays.where(F.col("season") == season), path)
     back = sinks.read_table(spark, path, SCHEMAS["plays"]).select(*plays.columns)
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in plays.collect())
+
+
+def test_the_writer_of_a_single_file_reads_stored_columns_not_shuffled_rows(spark, tmp_path):
+    df = spark.range(0, 1000, 1, 8).selectExpr("id", "concat('name ', id % 7) name")
+    one = sinks.in_one_task(df, str(tmp_path / "rows"))
+    assert one.rdd.getNumPartitions() == 1 and "Exchange" not in one._jdf.queryExecution().executedPlan().toString()
+    assert len(one.inputFiles()) == 8 and sorted(one.collect()) == sorted(df.collect())
+    sinks.write_csv(df, str(tmp_path / "out"), "names")
+    assert [p.name for p in (tmp_path / "out").iterdir() if not p.name.startswith(".")] == ["names.csv"]
+
+
+def test_a_large_csv_is_read_in_parts_unless_its_texts_hold_line_breaks(spark, tmp_path):
+    """Made-up texts with quotes, blanks and line breaks."""
+    plain = spark.range(2000).selectExpr("cast(id as string) id", """concat(' "', id, '", ') text""")
+    schema = "id string, text string"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        for name, extra, parts in (("plain", [], True), ("breaks", [("a", "one\ntwo"), ("b", "one\rtwo")], False)):
+            df = plain.unionByName(spark.createDataFrame(extra, schema))
+            back = sinks.read_csv_table(spark, sinks.write_csv(df, str(tmp_path), name), schema)
+            assert (back.rdd.getNumPartitions() > 1) == parts
+            assert sorted(map(tuple, back.where("text not like 'one%'").collect())) == sorted(map(tuple, plain.collect()))
+            assert back.where("text = 'one\\ntwo'").count() == (not parts)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
