@@ -10,6 +10,7 @@ from hoopline.functions.columns import clock_seconds, season_type_digit
 from hoopline.operators.facts import played, ratio
 from hoopline.operators.game_flow import BALL_KINDS
 from hoopline.operators.plays import CLUTCH_PERIOD, CLUTCH_TIMES, clean_plays, group_id, with_score
+from hoopline.operators.tasks import task_count
 
 MISSES = ["missed_shot", "free_throw_missed"]
 #: Whether the bounds below and above a tied score reach as far as the point difference.
@@ -25,15 +26,16 @@ def seen_by_both(events: DataFrame) -> DataFrame:
     return both.withColumn("side", F.explode("teams")).drop("teams").withColumn("own", F.col("side") == F.col("team_id"))
 
 
-def with_stint(events: DataFrame, stints: DataFrame, what: Column) -> DataFrame:
+def with_stint(events: DataFrame, stints: DataFrame, what: Column, tasks: int) -> DataFrame:
     """Add ``stint`` and ``on``: ``what`` of the stint of ``side`` during which each event happens, null where it is unknown.
 
     A stint holds what follows its first event, up to its last one. Stints stand among the events of their game
-    as rows of their own (``stint`` is 0 for events), and the latest one is carried along.
+    as rows of their own (``stint`` is 0 for events), and the latest one is carried along. Both are dealt
+    over ``tasks`` tasks of their own, so that their sorts do not add to the memory of the tasks that made them.
     """
     marks = stints.select("game_id", F.col("team_id").alias("side"), F.col("start_event").alias("eventnum"), "stint", what.alias("on"),
                           (F.col("start_event").isNotNull() & F.col("end_event").isNotNull()).alias("bounded"))
-    rows = events.withColumn("stint", F.lit(0)).unionByName(marks, allowMissingColumns=True)
+    rows = events.withColumn("stint", F.lit(0)).unionByName(marks, allowMissingColumns=True).repartition(tasks, "game_id", "side")
     order = Window.partitionBy("game_id", "side").orderBy("eventnum", "stint").rowsBetween(Window.unboundedPreceding, 0)
     mark = F.when(F.col("stint") > 0, F.struct(F.when(F.col("bounded"), F.col("on")).alias("on")))
     latest = F.last(mark, ignorenulls=True).over(order)["on"]
@@ -58,7 +60,7 @@ def clutch_on_off_grid(plays: DataFrame, box_scores: DataFrame, stints: DataFram
     windows = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(most).alias("most")) for name, most in CLUTCH_TIMES.items()])
     holding = F.transform(F.filter(windows, lambda w: F.col("left") <= w["most"]), lambda w: w["name"])
     counted = F.concat(F.coalesce("on", F.array().cast("array<bigint>")), F.array(F.lit(None).cast("bigint")))
-    ev = with_stint(ev, stints, F.col("players")).where("stint = 0").withColumn("clutch_time", F.explode(holding)).withColumn("player_id", F.explode(counted))
+    ev = with_stint(ev, stints, F.col("players"), task_count(plays)).where("stint = 0").withColumn("clutch_time", F.explode(holding)).withColumn("player_id", F.explode(counted))
 
     settings = [(state, diff) for state in SCORE_STATES for diff in POINT_DIFFS]
 
@@ -105,7 +107,7 @@ def lineup_four_factors(plays: DataFrame, stints: DataFrame) -> DataFrame:
     seen = seen_by_both(ev.select("game_id", "eventnum", "team_id", "kind", *[c.alias(name) for name, c in counts.items()]))
     # The season of a game is that of its stints, as in the other statistics of lineups.
     group = F.struct("season", group_id(F.col("players")).alias("group_id"))
-    ev = with_stint(seen.where(F.col("kind").isin(BALL_KINDS)), stints, group).where(F.col("on").isNotNull())
+    ev = with_stint(seen.where(F.col("kind").isin(BALL_KINDS)), stints, group, 2 * task_count(plays)).where(F.col("on").isNotNull())
     totals = [F.count_if(F.col(name) & (F.col("own") == own)).alias(f"{side}{name}") for side, own in (("", True), ("OPP_", False)) for name in counts]
     both = ev.groupBy("on.season", F.col("side").alias("team_id"), "on.group_id").agg(*totals)
     keys = ["season", "team_id", "group_id"]

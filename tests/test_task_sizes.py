@@ -59,3 +59,11 @@ def test_cuts_of_games_meet_their_events_in_tasks_of_a_fixed_size(spark, folder,
     plan = plays.player_impact(spark, folder)._jdf.queryExecution().executedPlan().toString()
     joined = re.findall(r"hashpartitioning\(game_id#\d+, eventnum#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)
     assert {int(n) for n in joined} == {GAMES * EVENTS // 50}
+
+
+@pytest.mark.parametrize("query, rows", [(plays.clutch_on_off_grid, 1), (plays.lineup_four_factors, 2)], ids=lambda q: getattr(q, "__name__", q))
+def test_stints_meet_their_events_in_tasks_of_a_fixed_size(spark, folder, monkeypatch, query, rows):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    sorted_in = re.findall(r"hashpartitioning\(game_id#\d+, side#\d+L, (\d+)\)", plan)
+    assert {int(n) for n in sorted_in} == {rows * GAMES * EVENTS // 50}
