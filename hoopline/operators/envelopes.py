@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hoopline.functions.json_text import STRICT, is_one_json_value, one_json_value
 from hoopline.functions.names import snake_case
@@ -28,9 +29,11 @@ KIND_NULL, KIND_INT, KIND_NUMBER, KIND_BOOL, KIND_STRING, KIND_NESTED = range(6)
 # Bytes from which a body may be more than one VARIANT holds (128 MiB in its binary form).
 LARGE_BODY = 16 * 1024 * 1024
 
-# Cell kind from the cell's schema text, computed once per cell.
+# Cell kind from the cell's schema text, computed once per cell; the most frequent kinds stand first.
 _KIND_OF_SCHEMA = """
 CASE
+  WHEN {t} = 'STRING' THEN 4
+  WHEN {t} = 'BIGINT' THEN 1
   WHEN {t} IS NULL OR {t} = 'VOID' THEN 0
   WHEN {t} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN 1
   WHEN {t} IN ('DOUBLE', 'FLOAT') OR {t} LIKE 'DECIMAL%' THEN 2
@@ -346,6 +349,21 @@ def nested_cells(parsed: DataFrame) -> DataFrame:
     )
 
 
+# SQL: which kinds of cells stand under the header at position ``p`` of set ``s``, a bit for each kind.
+_MASK = "aggregate(s.kinds, 0, (acc, k) -> acc | shiftleft(1, coalesce(k[p], 0)))"
+
+
+def first_set_as_text() -> Column:
+    """The first set with its cells as text and, in ``masks``, the kinds of cells under each header.
+
+    Together they say as much as the VARIANT cells, cost far less to store and to read, and give the types of
+    the columns without a look at any cell.
+    """
+    return F.expr(f"""get(transform(slice(sets, 1, 1), s -> named_struct(
+        'header_names', s.header_names, 'masks', transform(s.header_names, (h, p) -> {_MASK}),
+        'rows', CAST(s.rows AS array<array<string>>))), 0)""")
+
+
 def column_types(valid: DataFrame, pool: tuple[str, ...] = ("endpoint", "table_name", "header")) -> DataFrame:
     """Per (endpoint, table_name, header), or per ``pool``: the Spark type of its pooled cells.
 
@@ -356,9 +374,9 @@ def column_types(valid: DataFrame, pool: tuple[str, ...] = ("endpoint", "table_n
         "endpoint",
         F.explode(
             F.expr(
-                """flatten(transform(sets, s -> transform(s.header_names, (h, p) -> named_struct(
+                f"""flatten(transform(sets, s -> transform(s.header_names, (h, p) -> named_struct(
                      'table_name', NULL, 'name', s.name_text, 'header', h, 'pos', p,
-                     'mask', aggregate(s.kinds, 0, (acc, k) -> acc | shiftleft(1, coalesce(k[p], 0)))))))"""
+                     'mask', {_MASK}))))"""
             )
         ).alias("c"),
     )
@@ -369,6 +387,11 @@ def column_types(valid: DataFrame, pool: tuple[str, ...] = ("endpoint", "table_n
         F.col("c.pos").alias("pos"),
         F.col("c.mask").alias("mask"),
     )
+    return types_of_masks(per_header, pool)
+
+
+def types_of_masks(per_header: DataFrame, pool: tuple[str, ...]) -> DataFrame:
+    """The Spark type of each column, named by ``pool``, from rows of ``pos`` and ``mask``."""
     agg = per_header.groupBy(*pool).agg(
         F.bit_or("mask").alias("mask"), F.min("pos").alias("first_pos")
     )
@@ -400,14 +423,19 @@ def cell_value(row: Column, header_names: Column, header: str, spark_type: str)
 
 
 def bind_rows(sets_df: DataFrame, columns: list[tuple[str, str]], keep: list[str]) -> DataFrame:
-    """Explode struct ``s`` into one row per rowSet row, binding cells by header name.
+    """Explode struct ``s`` into one row per rowSet row, binding cells by header name as ``cell_value`` does.
 
     ``columns`` lists (header, spark type); ``keep`` lists columns copied
-    from the envelope. Adds ``row_pos``.
+    from the envelope. Adds ``row_pos``. Headers are looked up once per set.
+    Cells are VARIANT or, after ``first_set_as_text``, text.
     """
-    exploded = sets_df.select(*keep, F.col("s.header_names").alias("_names"), F.posexplode("s.rows").alias("row_pos", "_row"))
+    places = F.array(*[F.nullif(F.array_position("s.header_names", F.lit(h)), F.lit(0)).cast("int") for h, _ in columns])
+    exploded = sets_df.select(*keep, places.alias("_places"), F.posexplode("s.rows").alias("row_pos", "_row"))
+    as_text = exploded.schema["_row"].dataType.elementType == T.StringType()
     out = [F.col(k) for k in keep] + [F.col("row_pos").cast("bigint").alias("row_pos")]
-    out += [cell_value(F.col("_row"), F.col("_names"), h, t).alias(h) for h, t in columns]
+    for i, (header, spark_type) in enumerate(columns):
+        cell = F.try_element_at("_row", F.col("_places")[i])
+        out.append((cell.try_cast(spark_type) if as_text else F.try_variant_get(cell, "$", spark_type)).alias(header))
     return exploded.select(*out)
 
 

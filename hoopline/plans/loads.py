@@ -35,6 +35,8 @@ from hoopline.sources.tables import load
 BOX_ENDPOINT = "boxscoretraditionalv2"
 PLAYS_ENDPOINT = "playbyplayv2"
 SCHEDULE_ENDPOINT = "leaguegamefinder"
+# Columns of stored responses that hold the sets of either endpoint.
+SETS = {BOX_ENDPOINT: "box_set", PLAYS_ENDPOINT: "plays_set"}
 
 # Header order of each endpoint's primary result set, as the service lists them.
 HEADER_ORDER = {
@@ -132,9 +134,12 @@ def primary_schema(primary: DataFrame, endpoint: str) -> list[tuple[str, str]]:
 
     Only one small row per header reaches the driver.
     """
-    as_sets = primary.select("endpoint", F.array(F.col("s")).alias("sets"))
-    types = env.column_types(as_sets, pool=("header",)).collect()
-    found = {r["header"]: (r["spark_type"], r["first_pos"]) for r in types if r["header"] is not None}
+    if "masks" in primary.schema["s"].dataType.fieldNames():
+        headers = primary.select(F.posexplode(F.arrays_zip("s.header_names", "s.masks")).alias("pos", "h"))
+        types = env.types_of_masks(headers.select("pos", F.col("h.header_names").alias("header"), F.col("h.masks").alias("mask")), ("header",))
+    else:
+        types = env.column_types(primary.select("endpoint", F.array(F.col("s")).alias("sets")), pool=("header",))
+    found = {r["header"]: (r["spark_type"], r["first_pos"]) for r in types.collect() if r["header"] is not None}
     order = HEADER_ORDER.get(endpoint, [])
     known = [h for h in order if h in found]
     extra = sorted((h for h in found if h not in order), key=lambda h: found[h][1])
@@ -284,14 +289,16 @@ def listed_games(envelopes: DataFrame) -> DataFrame:
 def game_responses(envelopes: DataFrame) -> DataFrame:
     """Per-game responses, parsed and checked where they are read; repeated rows stay.
 
-    ``n`` counts the rows of the first result set, ``set`` holds that set (cells
-    as VARIANT) if the response is valid, and ``row_key`` names the row.
+    ``n`` counts the rows of the first result set and ``row_key`` names the row.
+    ``box_set`` or ``plays_set`` holds that set, its cells as text, if the response
+    is valid: a reader of one endpoint's sets reads nothing of the other's.
     """
     checked = env.with_validation(env.parse_envelopes(envelopes.where(F.col("endpoint").isin(BOX_ENDPOINT, PLAYS_ENDPOINT))))
     first = F.try_element_at("sets", F.lit(1))
+    held = lambda endpoint: F.when(F.col("valid") & (F.col("endpoint") == endpoint), env.first_set_as_text())
     return checked.select(
         "endpoint", F.col("season").alias("fetched_season"), pad_game_id("game_id").alias("game_id"), "envelope_id", "fetched_at",
-        "valid", F.size(first.getField("rows")).cast("bigint").alias("n"), F.when(F.col("valid"), first).alias("set"),
+        "valid", F.size(first.getField("rows")).cast("bigint").alias("n"), *[held(e).alias(c) for e, c in SETS.items()],
         F.expr("uuid()").alias("row_key"),
     )
 
@@ -346,7 +353,7 @@ def plan_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse) ->
 def _game_rows(plan: DataFrame, responses: DataFrame, key: str, endpoint: str) -> DataFrame:
     """Rows of the loaded games' first result sets, taken from the responses that ``key`` names."""
     taken = plan.where(F.col("status") == "loaded").select("season", F.col(key).alias("row_key"))
-    sets = responses.where(F.col("endpoint") == endpoint).select("row_key", "endpoint", F.col("set").alias("s"))
+    sets = responses.where(F.col("endpoint") == endpoint).select("row_key", F.col(SETS[endpoint]).alias("s"))
     prim = sets.join(taken, "row_key")
     columns = primary_schema(prim, endpoint)
     rows = env.bind_rows(prim, columns, ["season"]).drop("row_pos")
@@ -382,7 +389,8 @@ def common_types(stored: DataFrame, new: DataFrame) -> dict[str, str]:
     return {c: types[c] for c in [*old_types, *[c for c in new_types if c not in old_types]]}
 
 
-def merge_into_table(spark: SparkSession, wh: Warehouse, table: str, new_rows: DataFrame, reloaded: DataFrame | None = None) -> None:
+def merge_into_table(spark: SparkSession, wh: Warehouse, table: str, new_rows: DataFrame, reloaded: DataFrame | None = None,
+                     brought: list[str] | None = None) -> None:
     """Add rows to ``table``, replacing those of ``reloaded`` games or, without it, whole seasons.
 
     Rows of new games are appended. Only seasons that hold rows of reloaded
@@ -390,9 +398,11 @@ def merge_into_table(spark: SparkSession, wh: Warehouse, table: str, new_rows: D
     are, so that all files keep one schema. Merged seasons are staged in the
     work folder first, since a path cannot be overwritten while it is being
     read. A load that is repeated after a stop replaces what it had appended.
+    ``brought`` names the seasons of ``new_rows``, for callers that know them without making the rows.
     """
     path = wh.table(table)
-    brought = [r["season"] for r in new_rows.select("season").distinct().collect()]
+    if brought is None:
+        brought = [r["season"] for r in new_rows.select("season").distinct().collect()]
     if not sinks.exists(spark, path):
         if brought:
             sinks.write_table(new_rows, path)
@@ -428,8 +438,10 @@ def _with_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
 
 def write_games(spark: SparkSession, wh: Warehouse, plan: DataFrame, responses: DataFrame, replaced: DataFrame) -> None:
     """Write games and play_by_play rows of the loaded games of ``plan`` in place of those of ``replaced``."""
-    merge_into_table(spark, wh, "games", _game_rows(plan, responses, "box_key", BOX_ENDPOINT), replaced)
-    merge_into_table(spark, wh, "play_by_play", _game_rows(plan, responses, "plays_key", PLAYS_ENDPOINT), replaced)
+    filled = plan.where(F.col("status") == "loaded").groupBy("season").agg(F.sum("box_rows").alias("box"), F.sum("play_rows").alias("plays")).collect()
+    for table, half, endpoint in (("games", "box", BOX_ENDPOINT), ("play_by_play", "plays", PLAYS_ENDPOINT)):
+        seasons = [r["season"] for r in filled if r[half]]
+        merge_into_table(spark, wh, table, _game_rows(plan, responses, f"{half}_key", endpoint), replaced, seasons)
 
 
 def run_games_load(spark: SparkSession, envelopes: DataFrame, wh: Warehouse, seasons: list[str] | None = None,

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopline.operators import envelopes as env
+from hoopline.plans import loads
 from hoopline.plans.landing import game_listing
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -194,3 +195,18 @@ def test_latest_fetch_wins_even_when_invalid(spark):
     df = spark.createDataFrame(rows, "envelope_id string, endpoint string, season string, game_id string, fetched_at timestamp")
     out = env.latest_per_unit(df, ["endpoint", "season", "game_id"]).collect()
     assert [(r["envelope_id"], r["fetches"]) for r in out] == [("c", 3)]
+
+
+def test_cells_as_text_give_the_same_types_and_rows(spark):
+    """Cells made up for the test, of every kind and of mixed kinds."""
+    headers = ["I", "D", "B", "S", "N", "M", "L"]
+    a = body([rs("T", headers, [[1, 1.50, True, " x", None, 1, 12345678901234567890], [None, 1e-7, None, "", None, 2.0, 1]])])
+    b = body([rs("T", headers[::-1], [[3, "z", None, "é\"", False, 2, -2]])])
+    df = spark.createDataFrame([("a", a), ("b", b)], "envelope_id string, body string").withColumn("endpoint", F.lit("e"))
+    valid = env.with_validation(env.parse_envelopes(df)).where("valid")
+    cells, texts = env.primary_sets(valid), valid.select("endpoint", "envelope_id", env.first_set_as_text().alias("s"))
+    columns = loads.primary_schema(cells, "e")
+    assert columns == loads.primary_schema(texts, "e")
+    assert dict(columns) == {"I": "bigint", "D": "double", "B": "boolean", "S": "string", "N": "string", "M": "string", "L": "double"}
+    bound = [sorted(map(repr, env.bind_rows(sets, [*columns, ("NONE", "bigint")], ["envelope_id"]).collect())) for sets in (cells, texts)]
+    assert bound[0] == bound[1] and len(bound[0]) == 3
